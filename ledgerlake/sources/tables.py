@@ -107,6 +107,11 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
 }
 
 
+# Storage order of the ledger: household, then date, so that a household's
+# months sit together and date filters skip whole row groups.
+LEDGER_ORDER = ["household_id", "txn_date"]
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Select a table's columns by name and cast them to the expected types."""
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in SCHEMAS[name]])
