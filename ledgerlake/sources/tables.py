@@ -11,6 +11,19 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 # Column names and Spark types of every stored table.
 SCHEMAS: dict[str, list[tuple[str, str]]] = {
@@ -112,6 +125,30 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
 LEDGER_ORDER = ["household_id", "txn_date"]
 
 
+def spark_type(name: str) -> DataType:
+    """A Spark type from its SQL name (the few types the tables use)."""
+    simple = {
+        "bigint": LongType(), "int": IntegerType(), "string": StringType(), "date": DateType(),
+        "double": DoubleType(), "boolean": BooleanType(), "timestamp_ntz": TimestampNTZType(),
+    }
+    if name in simple:
+        return simple[name]
+    if name.startswith("decimal("):
+        precision, scale = name[len("decimal("):-1].split(",")
+        return DecimalType(int(precision), int(scale))
+    raise ValueError(f"unsupported type {name}")
+
+
+def struct_of(columns: list[tuple[str, str]]) -> StructType:
+    """A schema from (column, SQL type name) pairs."""
+    return StructType([StructField(c, spark_type(t)) for c, t in columns])
+
+
+def table_schema(name: str) -> StructType:
+    """The schema of a stored table."""
+    return struct_of(SCHEMAS[name])
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Select a table's columns by name and cast them to the expected types."""
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in SCHEMAS[name]])
