@@ -24,11 +24,20 @@ class CategoryDimension:
 
     @classmethod
     def from_frame(cls, categories: DataFrame) -> "CategoryDimension":
+        """Collect the dimension once per frame (repeated calls on the same frame reuse it)."""
+        cached = getattr(categories, "_category_dimension", None)
+        if cached is not None:
+            return cached
         rows = small_rows(categories.select("category", "category_group").where(F.col("category").isNotNull()))
         first: dict[str, str | None] = {}
         for r in rows:
             first.setdefault(r["category"], r["category_group"])
-        return cls(tuple(sorted(first.items())))
+        dim = cls(tuple(sorted(first.items())))
+        try:
+            categories._category_dimension = dim
+        except AttributeError:
+            pass
+        return dim
 
     @property
     def names(self) -> list[str]:

@@ -80,7 +80,7 @@ def net_income_by_month(rollup: DataFrame) -> DataFrame:
 
 def net_income(ledger: DataFrame) -> DataFrame:
     """Net income per household and month; unknown categories count, NULL ones do not."""
-    return net_income_by_month(monthly_rollup(ledger))
+    return net_income_by_month(monthly_rollup(ledger, materialize=True))
 
 
 def actual_spending(ledger: DataFrame, period) -> DataFrame:
@@ -186,7 +186,7 @@ def spending_trend(ledger: DataFrame, categories: DataFrame) -> DataFrame:
     calendar month.
     """
     dim = CategoryDimension.from_frame(categories)
-    rollup = monthly_rollup(ledger)
+    rollup = monthly_rollup(ledger, materialize=True)
     known = rollup.where(dim.is_known(F.col("category")))
     used = known.select("household_id", "category").distinct()
     grid = household_months(rollup).join(used, "household_id")
@@ -263,7 +263,7 @@ def budget_adherence_history(
     """
     dim = CategoryDimension.from_frame(categories)
     names = dim.names_except(exclude)
-    rollup = monthly_rollup(ledger)
+    rollup = monthly_rollup(ledger, materialize=True)
     months = household_months(rollup)
     kept = budgets.where(F.col("category").isin(names) if names else F.lit(False))
     versions = kept.groupBy(

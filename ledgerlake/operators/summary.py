@@ -16,6 +16,7 @@ from ledgerlake.functions.money import MONEY, cents, from_cents, to_money
 from ledgerlake.functions.stats import percentile_cents
 from ledgerlake.functions.text import budget_phrase
 from ledgerlake.operators.dimensions import CategoryDimension
+from ledgerlake.session import reliable_checkpoint
 
 STAT_COLUMNS = [
     "p50_monthly_sum",
@@ -27,17 +28,24 @@ STAT_COLUMNS = [
 ]
 
 
-def monthly_rollup(ledger: DataFrame) -> DataFrame:
+def monthly_rollup(ledger: DataFrame, materialize: bool = False) -> DataFrame:
     """Signed total and row count per (household, month, category as stored).
 
     The base aggregate of most reports. A NULL category and a NULL month are
     groups of their own. Spark combines rows map-side before the shuffle, so
     a merchant or household holding many rows shrinks to a few partial sums.
+
+    With ``materialize`` the aggregate is written once to the shared
+    checkpoint folder. Reports that use it in several branches then read
+    this small table instead of scanning the ledger once per branch (column
+    pruning makes the branches' aggregates differ, so Spark would not reuse
+    one shuffle for all of them).
     """
-    return ledger.groupBy("household_id", month_of(F.col("txn_date")).alias("month"), "category").agg(
+    out = ledger.groupBy("household_id", month_of(F.col("txn_date")).alias("month"), "category").agg(
         to_money(F.coalesce(F.sum("amount"), F.lit(0))).alias("total"),
         F.count(F.lit(1)).alias("rows"),
     )
+    return reliable_checkpoint(out) if materialize else out
 
 
 def latest_period(ledger: DataFrame) -> DataFrame:
@@ -55,7 +63,7 @@ def monthly_category_totals(ledger: DataFrame, categories: DataFrame, rollup: Da
     category.
     """
     dim = CategoryDimension.from_frame(categories)
-    rollup = monthly_rollup(ledger) if rollup is None else rollup
+    rollup = monthly_rollup(ledger, materialize=True) if rollup is None else rollup
     used = rollup.where(F.col("month").isNotNull() & dim.is_known(F.col("category"))).select(
         "household_id", "month", "category", F.col("total").alias("monthly_total")
     )
@@ -132,7 +140,7 @@ def _period_sums(rollup: DataFrame, dim: CategoryDimension, period) -> DataFrame
 def month_category_totals(ledger: DataFrame, categories: DataFrame, period, rollup: DataFrame | None = None) -> DataFrame:
     """abs(signed total) of every known category in the period, per household; 0 without rows."""
     dim = CategoryDimension.from_frame(categories)
-    rollup = monthly_rollup(ledger) if rollup is None else rollup
+    rollup = monthly_rollup(ledger, materialize=True) if rollup is None else rollup
     households = rollup.select("household_id").distinct()
     grid = dim.explode_for(households)
     sums = _period_sums(rollup, dim, period)
@@ -211,7 +219,7 @@ def month_summary(
     the budget status. NULL and unknown categories are ignored.
     """
     dim = CategoryDimension.from_frame(categories)
-    rollup = monthly_rollup(ledger)
+    rollup = monthly_rollup(ledger, materialize=True)
     stats = category_statistics(monthly_category_totals(ledger, categories, rollup))
     sums = _period_sums(rollup, dim, period)
     start, _ = month_bounds(period)
@@ -236,7 +244,7 @@ def month_summary_all_months(
     budget is the household's current one.
     """
     dim = CategoryDimension.from_frame(categories)
-    rollup = monthly_rollup(ledger)
+    rollup = monthly_rollup(ledger, materialize=True)
     stats = category_statistics(monthly_category_totals(ledger, categories, rollup))
     spans = (
         rollup.where(F.col("month").isNotNull())
