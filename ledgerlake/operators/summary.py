@@ -45,7 +45,7 @@ def monthly_rollup(ledger: DataFrame, materialize: bool = False) -> DataFrame:
         to_money(F.coalesce(F.sum("amount"), F.lit(0))).alias("total"),
         F.count(F.lit(1)).alias("rows"),
     )
-    return reliable_checkpoint(out) if materialize else out
+    return reliable_checkpoint(out, "monthly-rollup") if materialize else out
 
 
 def latest_period(ledger: DataFrame) -> DataFrame:

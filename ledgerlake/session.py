@@ -60,10 +60,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def reliable_checkpoint(df: DataFrame, purpose: str = "table") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
+
+    The plan above it runs exactly once; later steps (and recomputation
+    after a lost executor) read the written files, so the lineage is cut.
+    A table keeps column statistics for the readers' filters, unlike an RDD
+    checkpoint, and is written in a single pass.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def small_rows(df: DataFrame, limit: int = MAX_DIMENSION_ROWS) -> list:
