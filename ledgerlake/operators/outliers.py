@@ -15,10 +15,11 @@ from ledgerlake.operators.dimensions import CategoryDimension
 
 
 def category_percentile(ledger: DataFrame, period, p: float = 0.85) -> DataFrame:
-    """Continuous percentile of abs(amount) per (household, category) in the period, on cents."""
-    rows = ledger.where(
-        in_period(F.col("txn_date"), period) & F.col("category").isNotNull() & F.col("amount").isNotNull()
-    )
+    """Continuous percentile of abs(amount) per (household, category) in the period, on cents.
+
+    NULL amounts are ignored; a group whose amounts are all NULL gets NULL.
+    """
+    rows = ledger.where(in_period(F.col("txn_date"), period) & F.col("category").isNotNull())
     return rows.groupBy("household_id", "category").agg(
         percentile_cents(cents(F.abs("amount")), p).alias("p85")
     )
@@ -30,7 +31,6 @@ def overall_percentile(ledger: DataFrame, period, p: float = 0.90, exclude=ROUTI
         in_period(F.col("txn_date"), period)
         & F.col("category").isNotNull()
         & ~F.col("category").isin(list(exclude))
-        & F.col("amount").isNotNull()
     )
     return rows.groupBy("household_id").agg(percentile_cents(cents(F.abs("amount")), p).alias("p90"))
 
@@ -45,29 +45,40 @@ def transactions_above(ledger: DataFrame, period, p: float = 0.85) -> DataFrame:
     )
 
 
-def recurrence_counts(ledger: DataFrame, period) -> DataFrame:
-    """For each row of the period: rows of the household with the same description and size on another date.
+def recurrences_for(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """For each of ``rows`` (id, household_id, description, abs_amount, txn_date): the household's
+    ledger rows with the same description and size on another (non-NULL) date.
 
-    The ledger is aggregated once per (household, description, size, date);
-    the per-(household, description, size) counts come from that smaller
-    aggregate, and the period's rows look up both.
+    The history is first cut down to the keys the rows carry (a semi-join,
+    broadcast when the key set is small), then aggregated once per
+    (household, description, size, date); per-key totals come from that
+    smaller aggregate. Only ledger rows sharing a key are shuffled.
     """
+    keys = rows.where(F.col("description").isNotNull() & F.col("abs_amount").isNotNull()).select(
+        "household_id", "description", "abs_amount"
+    ).distinct()
     keyed = ledger.where(
         F.col("description").isNotNull() & F.col("amount").isNotNull() & F.col("txn_date").isNotNull()
     ).select("household_id", "description", F.abs("amount").alias("abs_amount"), "txn_date")
+    keyed = keyed.join(keys, ["household_id", "description", "abs_amount"], "left_semi")
     per_day = keyed.groupBy("household_id", "description", "abs_amount", "txn_date").agg(
         F.count(F.lit(1)).alias("same_day")
     )
     per_key = per_day.groupBy("household_id", "description", "abs_amount").agg(F.sum("same_day").alias("all_days"))
-    rows = ledger.where(in_period(F.col("txn_date"), period)).select(
-        "id", "household_id", "description", F.abs("amount").alias("abs_amount"), "txn_date"
-    )
     out = rows.join(per_key, ["household_id", "description", "abs_amount"], "left").join(
         per_day, ["household_id", "description", "abs_amount", "txn_date"], "left"
     )
     rec = F.coalesce(F.col("all_days"), F.lit(0)) - F.coalesce(F.col("same_day"), F.lit(0))
     rec = F.when(F.col("description").isNull() | F.col("abs_amount").isNull(), F.lit(0)).otherwise(rec)
-    return out.select("id", "household_id", "description", "abs_amount", rec.cast("bigint").alias("recurrences"))
+    return out.withColumn("recurrences", rec.cast("bigint")).drop("all_days", "same_day")
+
+
+def recurrence_counts(ledger: DataFrame, period) -> DataFrame:
+    """For each row of the period: rows of the household with the same description and size on another date."""
+    rows = ledger.where(in_period(F.col("txn_date"), period)).select(
+        "id", "household_id", "description", F.abs("amount").alias("abs_amount"), "txn_date"
+    )
+    return recurrences_for(rows, ledger).select("id", "household_id", "description", "abs_amount", "recurrences")
 
 
 def top_percentile_expenses(ledger: DataFrame, period, p: float = 0.95, exclude=FIXED_COSTS) -> DataFrame:
@@ -115,23 +126,22 @@ def extraordinary_spending(
     Kept when the category is known and not routine, the size is strictly
     above the category's P85 for the month, at least the month's overall
     P90, and the household has no row with the same description and size
-    on another date.
+    on another date. Recurrences are counted only for the rows that pass
+    the size tests, so the history scan keeps just their keys.
     """
     dim = CategoryDimension.from_frame(categories)
     names = dim.names_except(exclude)
     p85 = category_percentile(ledger, period, p_category)
     p90 = overall_percentile(ledger, period, p_overall, exclude)
-    rec = recurrence_counts(ledger, period).select("id", "recurrences")
     rows = ledger.where(
         in_period(F.col("txn_date"), period) & (F.col("category").isin(names) if names else F.lit(False))
     ).select("id", "household_id", "category", "txn_date", "description", F.abs("amount").alias("abs_amount"))
-    out = (
+    large = (
         rows.join(p85, ["household_id", "category"])
         .join(p90, "household_id")
         .where((F.col("abs_amount") > F.col("p85")) & (F.col("abs_amount") >= F.col("p90")))
-        .join(rec, "id")
-        .where(F.col("recurrences") == 0)
     )
+    out = recurrences_for(large, ledger).where(F.col("recurrences") == 0)
     return out.select("household_id", "id", "category", "txn_date", "description", "abs_amount", "p90")
 
 

@@ -27,7 +27,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.session import small_rows
+from ledgerlake.session import reliable_checkpoint, small_rows
 
 # Additive smoothing of word counts.
 SMOOTHING = 1.0
@@ -44,8 +44,13 @@ def _words(df: DataFrame) -> DataFrame:
     return df.withColumn("word", F.explode(F.array_distinct(F.split(F.col("key"), " ")))).where(F.col("word") != "")
 
 
-def train(labelled: DataFrame) -> dict[str, DataFrame]:
-    """Model tables from rows with a ``description`` and a known ``category``."""
+def train(labelled: DataFrame, materialize: bool = True) -> dict[str, DataFrame]:
+    """Model tables from rows with a ``description`` and a known ``category``.
+
+    With ``materialize`` (the default) the word counts, per-category counts
+    and exact-description table are written once to the shared checkpoint
+    folder, so scoring reads them instead of re-aggregating the history.
+    """
     rows = labelled.select(description_key(F.col("description")).alias("key"), "category")
     words = _words(rows).groupBy("word", "category").agg(F.count(F.lit(1)).alias("n"))
     vocab = words.select("word").distinct().agg(F.count(F.lit(1)).alias("v"))
@@ -58,6 +63,11 @@ def train(labelled: DataFrame) -> dict[str, DataFrame]:
         .groupBy("key", "category").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("key").agg(F.max_by("category", F.struct("n", "category")).alias("exact_category"))
     )
+    if materialize:
+        words = reliable_checkpoint(words, "model-words")
+        vocab = words.select("word").distinct().agg(F.count(F.lit(1)).alias("v"))
+        per_category = reliable_checkpoint(per_category, "model-categories")
+        exact = reliable_checkpoint(exact, "model-exact")
     return {"words": words, "vocab": vocab, "categories": per_category, "exact": exact}
 
 
