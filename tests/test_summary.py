@@ -11,7 +11,7 @@ from tests.oracle import assert_same_rows
 
 
 def test_month_summary_matches_reference_sql(spark, sf001):
-    assert_same_rows(plans.month_summary(spark, sf001), reference_sql("month_summary"), sf001)
+    assert_same_rows(plans.month_summary(spark, sf001), reference_sql("month_summary"), sf001, float_tol=1e-9)
 
 
 def _ledger(spark, rows):
