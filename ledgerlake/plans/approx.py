@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlake.operators import approx, categorize, predict
 from ledgerlake.operators.dimensions import CategoryDimension

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlake.operators import quality
 from ledgerlake.plans import quality as plans

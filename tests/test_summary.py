@@ -2,7 +2,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import Row
 
 from ledgerlake.operators import summary
 from ledgerlake.plans import summary as plans
