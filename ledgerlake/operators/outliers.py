@@ -81,38 +81,55 @@ def recurrence_counts(ledger: DataFrame, period) -> DataFrame:
     return recurrences_for(rows, ledger).select("id", "household_id", "description", "abs_amount", "recurrences")
 
 
+# Size bins per doubling of an expense's size, for locating a rank without one big window.
+BINS_PER_DOUBLING = 32
+
+
+def _size_bin(size_cents):
+    """Monotone log-scale bin of a positive size in cents (about 2% wide)."""
+    return F.floor(F.log2(size_cents.cast("double")) * F.lit(BINS_PER_DOUBLING)).cast("int")
+
+
 def top_percentile_expenses(ledger: DataFrame, period, p: float = 0.95, exclude=FIXED_COSTS) -> DataFrame:
     """The period's expenses whose percent rank by amount (descending) is at least ``p``.
 
-    Percent rank = (rank - 1) / (rows - 1), ties sharing the lower rank.
-    Rows are first reduced to counts per (household, amount); the number of
-    rows with a larger amount then comes from a running sum over those
-    distinct amounts, and the kept amounts are joined back to their rows.
+    Percent rank = (rank - 1) / (rows - 1), ties sharing the lower rank, so a
+    row is kept exactly when at least K = ceil(p * (rows - 1)) rows have a
+    smaller expense, i.e. when its size exceeds the K-th smallest size. That
+    size is found without ranking a household's rows in one task: sizes are
+    counted per (household, log-scale bin), a running count over the (at
+    most about a thousand) bins of a household finds the bin holding rank K,
+    and only the distinct sizes inside that bin, a narrow range, are ranked.
+    A household-month with a single expense returns nothing.
     """
     rows = ledger.where(
         in_period(F.col("txn_date"), period)
         & (F.col("amount") < 0)
         & F.col("category").isNotNull()
         & ~F.col("category").isin(list(exclude))
-    )
-    counts = rows.groupBy("household_id", "amount").agg(F.count(F.lit(1)).alias("c"))
-    w_all = Window.partitionBy("household_id")
-    w_run = (
-        Window.partitionBy("household_id")
-        .orderBy(F.desc("amount"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    ranked = counts.select(
-        "household_id",
-        "amount",
-        F.sum("c").over(w_all).alias("n"),
-        F.coalesce(F.sum("c").over(w_run), F.lit(0)).alias("greater"),
-    )
+    ).withColumn("_size", -cents(F.col("amount"))).withColumn("_bin", _size_bin(F.col("_size")))
+    per_size = rows.groupBy("household_id", "_bin", "_size").agg(F.count(F.lit(1)).alias("c"))
+    per_bin = per_size.groupBy("household_id", "_bin").agg(F.sum("c").alias("c"))
+    by_bin = Window.partitionBy("household_id").orderBy("_bin")
     share = F.lit(Decimal(str(p)))
-    kept = ranked.where((F.col("n") >= 2) & (F.col("greater") >= share * (F.col("n") - 1))).select(
-        "household_id", "amount"
+    bins = per_bin.select(
+        "household_id", "_bin",
+        (F.sum("c").over(by_bin.rowsBetween(Window.unboundedPreceding, 0)) - F.col("c")).alias("before"),
+        F.sum("c").over(by_bin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n"),
+        "c",
+    ).withColumn("k", F.ceil(share * (F.col("n") - 1)).cast("long"))
+    target = bins.where((F.col("n") >= 2) & (F.col("before") < F.col("k")) & (F.col("k") <= F.col("before") + F.col("c")))
+    inside = per_size.join(target.select("household_id", "_bin", "before", "k"), ["household_id", "_bin"])
+    by_size = Window.partitionBy("household_id").orderBy("_size").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.withColumn("_through", F.col("before") + F.sum("c").over(by_size))
+    threshold = ranked.where(F.col("_through") >= F.col("k")).groupBy("household_id").agg(
+        F.min("_size").alias("_kth")
+    )
+    everything = bins.where((F.col("n") >= 2) & (F.col("k") == 0)).select("household_id").distinct().withColumn(
+        "_kth", F.lit(0).cast("long")
     )
-    out = rows.join(kept, ["household_id", "amount"])
+    cut = threshold.unionByName(everything)
+    out = rows.join(cut, "household_id").where(F.col("_size") > F.col("_kth"))
     return out.select(
         "household_id", "id", "description", F.abs("amount").alias("abs_amount"), "txn_date", "category"
     )

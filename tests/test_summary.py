@@ -92,3 +92,15 @@ def test_latest_period_null_dates(spark):
     got = {r.household_id: r for r in summary.latest_period(ledger).collect()}
     assert got[5].latest_date is None and got[5].latest_month is None
     assert got[6].latest_month == dt.date(2024, 5, 1)
+
+
+def test_top_percentile_ties_and_single_rows(spark):
+    from ledgerlake.operators.outliers import top_percentile_expenses
+
+    D = dt.date
+    rows = [_row(k, D(2024, 3, 1 + k % 20), "Shopping", f"-{k}.00") for k in range(1, 22)]
+    rows.append(_row(30, D(2024, 3, 2), "Drink", "-5.00", h=2))
+    rows += [_row(40 + i, D(2024, 3, 3), "Drink", "-7.00", h=3) for i in range(3)]
+    got = sorted((r.household_id, r.abs_amount) for r in top_percentile_expenses(_ledger(spark, rows), "2024-03").collect())
+    # 21 rows: ranks 0.95 and 1.0 are kept (20.00 and 21.00); one row and all-tied rows give nothing.
+    assert got == [(1, Decimal("20.00")), (1, Decimal("21.00"))]
