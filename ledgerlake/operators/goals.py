@@ -333,3 +333,48 @@ def goal_balance_history(goal_items: DataFrame, goals: DataFrame, last_month="20
     return filled.select(
         "household_id", "target", "month", "contribution", (F.pow(growth, k + 1) * discounted).alias("balance")
     )
+
+
+def add_goals(goals: DataFrame, requests: DataFrame, categories: DataFrame, now=None) -> tuple[DataFrame, DataFrame]:
+    """Create goals from requests: (accepted goal rows with new ids, refused requests with reasons).
+
+    ``requests`` has request_id, household_id, description, breakdown (JSON
+    text) and effective_date (a DATE, or ISO ``yyyy-mm-dd`` text). A request
+    is accepted when its breakdown is valid, its date reads, and no stored
+    goal or earlier request has the same description. Accepted goals are
+    open (no terminal date); their breakdown is stored as normalized JSON
+    without zero shares.
+    """
+    from ledgerlake.operators.ids import next_id_base, number_rows
+
+    as_goals = requests.select(
+        F.col("request_id").alias("id"), "household_id", "description", "breakdown",
+        F.lit(None).cast("date").alias("effective_date"), F.lit(None).cast("date").alias("terminal_date"),
+        F.lit(None).cast("timestamp_ntz").alias("created_at"),
+    )
+    validity = goal_weights(as_goals, categories).groupBy("goal_id").agg(F.bool_and("valid").alias("valid"))
+    date_value = requests.schema["effective_date"].dataType.simpleString()
+    start = F.col("effective_date") if date_value == "date" else F.try_to_date(F.trim("effective_date"), "yyyy-M-d")
+    req = requests.withColumn("_start", start).join(validity, requests.request_id == validity.goal_id, "left")
+    taken = goals.select("description").distinct().withColumn("_taken", F.lit(True))
+    firsts = requests.groupBy("description").agg(F.min("request_id").alias("_first"))
+    req = req.join(taken, "description", "left").join(firsts, "description", "left")
+    reason = (
+        F.when(~F.coalesce(F.col("valid"), F.lit(False)), F.lit("bad breakdown"))
+        .when(F.col("_start").isNull(), F.lit("no start date"))
+        .when(F.coalesce(F.col("_taken"), F.lit(False)) | (F.col("request_id") != F.col("_first")),
+              F.lit("duplicate description"))
+    )
+    req = req.withColumn("reason", reason)
+    refused = req.where(F.col("reason").isNotNull()).select("request_id", "household_id", "description", "reason")
+    accepted = req.where(F.col("reason").isNull())
+    shares = F.map_filter(parse_breakdown(F.col("breakdown")), lambda k, v: v != 0)
+    normalized = F.to_json(F.transform_values(shares, lambda k, v: v.cast("double")))
+    created = F.lit(now).cast("timestamp_ntz") if now else F.localtimestamp()
+    rows = accepted.select(
+        "request_id", "household_id", "description", normalized.alias("breakdown"),
+        F.col("_start").alias("effective_date"), F.lit(None).cast("date").alias("terminal_date"),
+        created.alias("created_at"),
+    )
+    numbered = number_rows(rows, ["request_id"], "id", next_id_base(goals))
+    return numbered.select(*goals.columns, "request_id"), refused

@@ -101,3 +101,23 @@ def test_projection_matches_month_by_month_schedule(spark):
         assert abs(proj[target] - b) < 1e-6
         last = [r.balance for r in sched.collect() if r.target == target and r.k == 120][0]
         assert abs(last - b) < 1e-6
+
+
+def test_add_goals_validates_and_numbers(spark, cats):
+    stored = spark.createDataFrame(
+        [(7, 1, "trip", '{"Savings": 1}', dt.date(2024, 1, 1), None, dt.datetime(2024, 1, 1))], GOALS)
+    req = spark.createDataFrame(
+        [(1, 1, "house", '{"Savings": 0.5, "Category1": 0.5, "Zero": 0}', "2024-03-01"),
+         (2, 1, "trip", '{"Savings": 0.5}', "2024-03-01"),
+         (3, 1, "car", '{"Savings": 1.5}', "2024-03-01"),
+         (4, 1, "boat", '{"Savings": 0.5}', "2024-02-30"),
+         (5, 1, "house", '{"Savings": 0.5}', "2024-04-01"),
+         (6, 2, "school", '{"Investment": 0.25}', "2024-5-1")],
+        "request_id bigint, household_id bigint, description string, breakdown string, effective_date string")
+    added, refused = goals.add_goals(stored, req, cats, now="2024-06-01 00:00:00")
+    got = {r.description: r for r in added.collect()}
+    assert set(got) == {"house", "school"}
+    assert sorted(r.id for r in got.values()) == [8, 9]
+    assert '"Zero"' not in got["house"].breakdown and got["school"].effective_date == dt.date(2024, 5, 1)
+    reasons = {r.request_id: r.reason for r in refused.collect()}
+    assert reasons == {2: "duplicate description", 3: "bad breakdown", 4: "no start date", 5: "duplicate description"}

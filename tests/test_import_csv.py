@@ -103,3 +103,29 @@ def test_ids_are_repeatable_and_gap_free(spark, statement_files, dims):
     second = {(r.source_path, r.line_no): r.id for r in ingest.assign_ids(card, bank, ledger).collect()}
     assert first == second
     assert sorted(first.values()) == list(range(42, 42 + len(first)))
+
+
+LEDGER_CSV = """Card,Transaction Date,Description,Household,Category,Type,Amount,Memo
+Card1,1/5/2024,CORNER SHOP,1,Groceries,Sale,-12.00,
+Card1,1/5/2024,CORNER SHOP,1,Groceries,Sale,-12.00,second copy
+,2/1/2024,manual fix,1,Home,,-5.00,
+,2/1/2024,manual fix,1,Home,,-5.00,
+Card1,13/1/2024,BAD DATE,1,Home,Sale,-1.00,
+Card1,1/6/2024,BAD AMOUNT,1,Home,Sale,"1,000.00",
+"""
+
+
+def test_ledger_csv_bulk_load(spark):
+    from ledgerlake.sources.ledger_text import parse_ledger_text, read_ledger_csv
+
+    folder = tempfile.mkdtemp(prefix="export-")
+    path = os.path.join(folder, "ledger.csv")
+    with open(path, "w") as f:
+        f.write(LEDGER_CSV)
+    parsed = parse_ledger_text(read_ledger_csv(spark, [path]))
+    loaded = ingest.bulk_load(parsed, ["source_path", "line_no"]).collect()
+    # One of the two complete-key copies, both rows with a NULL card, no invalid rows.
+    assert sorted((r.description, r.memo) for r in loaded) == [("CORNER SHOP", None), ("manual fix", None), ("manual fix", None)]
+    assert sorted(r.id for r in loaded) == [1, 2, 3]
+    report = {r.status: r.rows for r in ingest.bulk_load_report(parsed, ["source_path", "line_no"]).collect()}
+    assert report == {"inserted": 3, "duplicate": 1, "invalid": 2}
