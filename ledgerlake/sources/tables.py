@@ -120,9 +120,10 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
 }
 
 
-# Storage order of the ledger: household, then date, so that a household's
-# months sit together and date filters skip whole row groups.
-LEDGER_ORDER = ["household_id", "txn_date"]
+# Storage order of written ledger versions: by date, then household. Each
+# file and row group then covers a narrow date range, so the period filters
+# of the monthly reports skip most of the table.
+LEDGER_ORDER = ["txn_date", "household_id"]
 
 
 def spark_type(name: str) -> DataType:
