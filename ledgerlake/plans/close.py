@@ -13,7 +13,7 @@ from ledgerlake.functions.money import MONEY, to_money
 from ledgerlake.operators import goals, ingest, outliers, reports, summary
 from ledgerlake.operators.edit_queue import EditResult
 from ledgerlake.operators.edit_queue import apply_edit_requests as apply_queue
-from ledgerlake.sources.tables import LEDGER_ORDER, Tables
+from ledgerlake.sources.tables import Tables, write_ledger
 
 
 def edit_queue(spark: SparkSession, data_dir: str) -> EditResult:
@@ -30,7 +30,7 @@ def apply_edit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_edit_queue(result: EditResult, out_dir: str) -> dict[str, str]:
     """Write the next versions of ledger, flags, vendor map and budgets, and the outcomes."""
     paths = {name: f"{out_dir}/{name}" for name in ("ledger", "flags", "vendor_map", "budgets", "outcomes")}
-    result.ledger.repartitionByRange(*LEDGER_ORDER).write.mode("errorifexists").parquet(paths["ledger"])
+    write_ledger(result.ledger, paths["ledger"])
     result.flags.write.mode("errorifexists").parquet(paths["flags"])
     result.vendor_map.write.mode("errorifexists").parquet(paths["vendor_map"])
     result.budgets.write.mode("errorifexists").parquet(paths["budgets"])
@@ -140,7 +140,7 @@ def close_month(spark: SparkSession, data_dir: str, out_dir: str, period=DEFAULT
     _, end = month_bounds(period)
     appended, ledger, month_summary, extraordinary, top, backfill = _close_parts(t, period, end)
     paths = {name: f"{out_dir}/{name}" for name in ("ledger", "month_summary", "extraordinary", "top_percentile", "goal_items_new")}
-    ledger.repartitionByRange(*LEDGER_ORDER).write.mode("errorifexists").parquet(paths["ledger"])
+    write_ledger(ledger, paths["ledger"])
     month_summary.write.mode("errorifexists").parquet(paths["month_summary"])
     extraordinary.write.mode("errorifexists").parquet(paths["extraordinary"])
     top.write.mode("errorifexists").parquet(paths["top_percentile"])

@@ -126,6 +126,12 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
 LEDGER_ORDER = ["txn_date", "household_id"]
 
 
+def write_ledger(ledger: DataFrame, path: str) -> None:
+    """Write a ledger version in storage order; refuses an existing path."""
+    ordered = ledger.repartitionByRange(*LEDGER_ORDER).sortWithinPartitions(*LEDGER_ORDER)
+    ordered.write.mode("errorifexists").parquet(path)
+
+
 def spark_type(name: str) -> DataType:
     """A Spark type from its SQL name (the few types the tables use)."""
     simple = {
