@@ -7,11 +7,12 @@ name, so their order in a file does not matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import parse_mdy
 from ledgerlake.functions.money import parse_plain_decimal
+from ledgerlake.sources.statements import read_csv_lines
 
 # Header names of the ledger layout, mapped to text columns.
 LEDGER_HEADER = {
@@ -29,21 +30,9 @@ LEDGER_HEADER = {
 def read_ledger_csv(spark: SparkSession, paths) -> DataFrame:
     """Ledger-layout CSV files as text rows with ``source_path`` and ``line_no``.
 
-    Empty cells read as NULL.
+    Columns bind by each file's header; empty cells read as NULL.
     """
-    raw = (
-        spark.read.option("header", True).option("escape", '"').option("enforceSchema", False)
-        .option("inferSchema", False).csv(paths)
-    )
-    present = [c for c in raw.columns if c in LEDGER_HEADER]
-    cols = [F.col(f"`{c}`").cast("string").alias(LEDGER_HEADER[c]) for c in present]
-    missing = [F.lit(None).cast("string").alias(v) for k, v in LEDGER_HEADER.items() if k not in present]
-    df = raw.select(
-        *cols, *missing, F.col("_metadata.file_path").alias("source_path"),
-        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_mid"),
-    )
-    order = Window.partitionBy("source_path").orderBy("_block", "_mid")
-    return df.withColumn("line_no", (F.row_number().over(order) + 1).cast("int")).drop("_block", "_mid")
+    return read_csv_lines(spark, paths, LEDGER_HEADER).drop("household_id")
 
 
 def parse_ledger_text(rows: DataFrame) -> DataFrame:

@@ -52,54 +52,83 @@ def card_label(path):
     return F.substring_index(file_name(path), "_", 1)
 
 
-def _read_csv_lines(spark: SparkSession, paths, header_map: dict[str, str], household_from_path: bool) -> DataFrame:
-    """Statement CSV files as text lines, bound to columns by header name.
+# Widest CSV layout read, in fields per line.
+MAX_CSV_FIELDS = 32
 
-    Every cell stays text. ``line_no`` is the line's position in its file
-    (2 for the first line after the header), from the split offset and the
-    order of rows within the split.
+
+# A comma outside double quotes: followed by an even number of quote characters.
+FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def with_csv_fields(df: DataFrame, line: str, out: str) -> DataFrame:
+    """Add ``out``: the CSV line's fields as an array of text.
+
+    Commas inside double quotes do not separate fields; surrounding quotes
+    are removed and doubled quotes read as one; blank cells are NULL; a
+    trailing carriage return is ignored.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("enforceSchema", False)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-    )
-    present = [c for c in raw.columns if c in header_map]
-    cols = [F.col(f"`{c}`").cast("string").alias(header_map[c]) for c in present]
-    missing = [F.lit(None).cast("string").alias(v) for k, v in header_map.items() if k not in present]
-    with_meta = raw.select(
-        *cols,
-        *missing,
+    text = F.regexp_replace(F.col(line), "\r$", "")
+    parts = F.split(text, FIELD_SEPARATOR, -1)
+
+    def clean(field):
+        unquoted = F.when(
+            field.rlike('^".*"$'), F.regexp_replace(F.regexp_replace(field, '^"|"$', ""), '""', '"')
+        ).otherwise(field)
+        return F.when(F.trim(field) == "", F.lit(None).cast("string")).otherwise(unquoted)
+
+    return df.withColumn(out, F.slice(F.transform(parts, clean), 1, MAX_CSV_FIELDS))
+
+
+def read_csv_lines(spark: SparkSession, paths, header_map: dict[str, str]) -> DataFrame:
+    """CSV files as text lines, each bound to columns by its own file's header.
+
+    Files may order their columns differently; each line's fields are
+    matched to the names in the first line of the same file. Columns a file
+    lacks are NULL. ``line_no`` is the physical line number (2 for the first
+    line after the header), from the split offset and the order of lines
+    within the split. A file that cannot be read is skipped; quoted fields
+    must not span lines.
+    """
+    text = spark.read.option("ignoreCorruptFiles", True).text(paths)
+    lines = text.select(
+        F.col("value"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
     )
     order = Window.partitionBy("_path").orderBy("_block", "_mid")
-    out = with_meta.withColumn("line_no", (F.row_number().over(order) + 1).cast("int"))
+    lines = lines.withColumn("line_no", F.row_number().over(order).cast("int"))
+    first = lines.where(F.col("line_no") == 1).select(
+        "_path", F.regexp_replace("value", "^\ufeff", "").alias("_header")
+    )
+    headers = with_csv_fields(first, "_header", "_names").select("_path", "_names")
+    body = lines.where((F.col("line_no") > 1) & (F.trim("value") != "")).join(headers, "_path")
+    body = with_csv_fields(body, "value", "_fields")
+    cols = []
+    for header, name in header_map.items():
+        pos = F.array_position(F.col("_names"), F.lit(header)).cast("int")
+        cols.append(F.when(pos > 0, F.element_at(F.col("_fields"), pos)).alias(name))
     source_path = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
-    out = out.withColumn("source_path", source_path)
-    if household_from_path:
-        hh = F.regexp_extract(F.col("source_path"), r"/h([0-9]+)/", 1)
-        out = out.withColumn("household_id", F.when(hh != "", hh.cast("bigint")))
-    return out.drop("_path", "_block", "_mid")
+    hh = F.regexp_extract(source_path, r"/h([0-9]+)/", 1)
+    return body.select(
+        source_path.alias("source_path"),
+        "line_no",
+        F.when(hh != "", hh.cast("bigint")).alias("household_id"),
+        *cols,
+    )
 
 
 def read_card_csv(spark: SparkSession, paths) -> DataFrame:
-    """Card statement CSV files (header row, any column order) in the ``card_lines`` layout.
+    """Card statement CSV files (header row, any column order per file) in the ``card_lines`` layout.
 
     The household comes from an ``h<id>`` folder in the path.
     """
-    lines = _read_csv_lines(spark, paths, CARD_HEADER, True)
-    return lines.select("source_path", "line_no", "household_id", *CARD_HEADER.values())
+    return read_csv_lines(spark, paths, CARD_HEADER)
 
 
 def read_bank_csv(spark: SparkSession, paths) -> DataFrame:
     """Bank statement CSV files in the ``bank_lines`` layout."""
-    lines = _read_csv_lines(spark, paths, BANK_HEADER, True)
-    return lines.select("source_path", "line_no", "household_id", *BANK_HEADER.values())
+    return read_csv_lines(spark, paths, BANK_HEADER)
 
 
 def not_card_payment(description):

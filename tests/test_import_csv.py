@@ -129,3 +129,23 @@ def test_ledger_csv_bulk_load(spark):
     assert sorted(r.id for r in loaded) == [1, 2, 3]
     report = {r.status: r.rows for r in ingest.bulk_load_report(parsed, ["source_path", "line_no"]).collect()}
     assert report == {"inserted": 3, "duplicate": 1, "invalid": 2}
+
+
+def test_card_label_from_file_name_with_space(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="landing-"), "b001", "h7")
+    os.makedirs(folder)
+    path = os.path.join(folder, "Card 3487_statement.csv")
+    with open(path, "w") as f:
+        f.write("Transaction Date,Description,Category,Type,Amount,Memo\n11/01/2024,PIXEL PIZZA CO #8739,Food & Drink,Sale,-53.89,\n")
+    bare = os.path.join(folder, "Card9999.csv")
+    with open(bare, "w") as f:
+        f.write("Description,Amount,Transaction Date,Type,Category\nTAPHOUSE,-4.00,1/2/2024,Sale,\n")
+    from ledgerlake.sources.statements import parse_card_lines
+
+    rows = {r.description: r for r in parse_card_lines(read_card_csv(spark, [path, bare])).collect()}
+    assert rows["PIXEL PIZZA CO #8739"].card == "Card 3487"
+    assert rows["PIXEL PIZZA CO #8739"].household_id == 7
+    assert rows["PIXEL PIZZA CO #8739"].source_path.endswith("Card 3487_statement.csv")
+    # Columns bind by header name; a file without '_' keeps its whole name; a missing memo reads as ''.
+    assert rows["TAPHOUSE"].card == "Card9999.csv" and rows["TAPHOUSE"].amount == Decimal("-4.00")
+    assert rows["TAPHOUSE"].memo == "" and rows["TAPHOUSE"].txn_date == dt.date(2024, 1, 2)
