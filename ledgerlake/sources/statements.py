@@ -193,33 +193,37 @@ def parse_bank_lines(bank_lines: DataFrame) -> DataFrame:
     ).withColumn("valid", F.col("txn_date").isNotNull() & F.col("amount").isNotNull())
 
 
-def invalid_reason(date_text, amount_ok, date_ok):
-    """Why a line cannot be imported."""
+def invalid_reason(date_text, date_ok, amount_text, amount_ok):
+    """Why a line cannot be imported, quoting the text that did not read."""
+    shown_date = F.coalesce(date_text, F.lit("NULL"))
+    shown_amount = F.coalesce(amount_text, F.lit("NULL"))
     return (
-        F.when(~date_ok & ~amount_ok, F.lit("unreadable date and amount"))
-        .when(~date_ok, F.concat(F.lit("unreadable date: "), F.coalesce(date_text, F.lit("NULL"))))
-        .when(~amount_ok, F.lit("unreadable amount"))
+        F.when(~date_ok & ~amount_ok,
+               F.concat(F.lit("unreadable date "), shown_date, F.lit(" and amount "), shown_amount))
+        .when(~date_ok, F.concat(F.lit("unreadable date "), shown_date))
+        .when(~amount_ok, F.concat(F.lit("unreadable amount "), shown_amount))
     )
 
 
 def quarantine_card_lines(card_lines: DataFrame) -> DataFrame:
     """Card lines that cannot be imported, with the reason."""
-    parsed = parse_card_lines(card_lines).join(
-        card_lines.select("source_path", "line_no", "transaction_date", F.col("amount").alias("amount_text")),
-        ["source_path", "line_no"],
-    )
-    reason = invalid_reason(
-        F.col("transaction_date"), F.col("amount").isNotNull(), F.col("txn_date").isNotNull()
-    )
-    reason = F.when(F.col("amount").isNull() & F.col("txn_date").isNotNull(),
-                    F.concat(F.lit("unreadable amount: "), F.coalesce(F.col("amount_text"), F.lit("NULL")))).otherwise(reason)
-    return parsed.where(~F.col("valid")).select("source_path", "line_no", "household_id", reason.alias("reason"))
+    parsed = parse_card_lines(card_lines)
+    raw = card_lines.select("source_path", "line_no", F.col("transaction_date").alias("_date_text"),
+                            F.col("amount").alias("_amount_text"))
+    bad = parsed.where(~F.col("valid")).join(raw, ["source_path", "line_no"])
+    reason = invalid_reason(F.col("_date_text"), F.col("txn_date").isNotNull(), F.col("_amount_text"),
+                            F.col("amount").isNotNull())
+    return bad.select("source_path", "line_no", "household_id", reason.alias("reason"))
 
 
 def quarantine_bank_lines(bank_lines: DataFrame) -> DataFrame:
     """Bank lines that cannot be imported, with the reason."""
-    parsed = parse_bank_lines(bank_lines).join(
-        bank_lines.select("source_path", "line_no", F.col("date").alias("date_text")), ["source_path", "line_no"]
+    parsed = parse_bank_lines(bank_lines)
+    raw = bank_lines.select(
+        "source_path", "line_no", F.col("date").alias("_date_text"),
+        F.concat_ws(" / ", F.coalesce("withdrawal", F.lit("")), F.coalesce("deposit", F.lit(""))).alias("_amount_text"),
     )
-    reason = invalid_reason(F.col("date_text"), F.col("amount").isNotNull(), F.col("txn_date").isNotNull())
-    return parsed.where(~F.col("valid")).select("source_path", "line_no", "household_id", reason.alias("reason"))
+    bad = parsed.where(~F.col("valid")).join(raw, ["source_path", "line_no"])
+    reason = invalid_reason(F.col("_date_text"), F.col("txn_date").isNotNull(), F.col("_amount_text"),
+                            F.col("amount").isNotNull())
+    return bad.select("source_path", "line_no", "household_id", reason.alias("reason"))

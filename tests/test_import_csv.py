@@ -149,3 +149,12 @@ def test_card_label_from_file_name_with_space(spark):
     # Columns bind by header name; a file without '_' keeps its whole name; a missing memo reads as ''.
     assert rows["TAPHOUSE"].card == "Card9999.csv" and rows["TAPHOUSE"].amount == Decimal("-4.00")
     assert rows["TAPHOUSE"].memo == "" and rows["TAPHOUSE"].txn_date == dt.date(2024, 1, 2)
+
+
+def test_quarantine_reasons(spark, statement_files):
+    from ledgerlake.sources.statements import quarantine_bank_lines, quarantine_card_lines
+
+    card_path, bank_path = statement_files
+    bad = quarantine_card_lines(read_card_csv(spark, [card_path])).collect()
+    assert [(r.line_no, r.reason) for r in bad] == [(9, "unreadable date 02/30/2024")]
+    assert quarantine_bank_lines(read_bank_csv(spark, [bank_path])).count() == 0
