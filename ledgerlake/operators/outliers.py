@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 from ledgerlake.constants import FIXED_COSTS, ROUTINE
 from ledgerlake.functions.dates import in_period
 from ledgerlake.functions.money import cents, to_money
-from ledgerlake.functions.stats import percentile_cents
 from ledgerlake.operators.dimensions import CategoryDimension
+from ledgerlake.operators.percentiles import exact_percentiles
 
 
 def category_percentile(ledger: DataFrame, period, p: float = 0.85) -> DataFrame:
     """Continuous percentile of abs(amount) per (household, category) in the period, on cents.
 
-    NULL amounts are ignored; a group whose amounts are all NULL gets NULL.
+    Exact, rounded half-up to the cent, computed without gathering a
+    group's amounts in one task (``operators/percentiles.py``). NULL amounts
+    are ignored; a group whose amounts are all NULL gets NULL.
     """
     rows = ledger.where(in_period(F.col("txn_date"), period) & F.col("category").isNotNull())
-    return rows.groupBy("household_id", "category").agg(
-        percentile_cents(cents(F.abs("amount")), p).alias("p85")
-    )
+    rows = rows.select("household_id", "category", cents(F.abs("amount")).alias("_cents"))
+    return exact_percentiles(rows, ["household_id", "category"], "_cents", {"p85": p})
 
 
 def overall_percentile(ledger: DataFrame, period, p: float = 0.90, exclude=ROUTINE) -> DataFrame:
@@ -31,8 +32,8 @@ def overall_percentile(ledger: DataFrame, period, p: float = 0.90, exclude=ROUTI
         in_period(F.col("txn_date"), period)
         & F.col("category").isNotNull()
         & ~F.col("category").isin(list(exclude))
-    )
-    return rows.groupBy("household_id").agg(percentile_cents(cents(F.abs("amount")), p).alias("p90"))
+    ).select("household_id", cents(F.abs("amount")).alias("_cents"))
+    return exact_percentiles(rows, ["household_id"], "_cents", {"p90": p})
 
 
 def transactions_above(ledger: DataFrame, period, p: float = 0.85) -> DataFrame:
