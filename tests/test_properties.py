@@ -53,3 +53,18 @@ def test_amortization_total_within_half_cents(spark, cents, months, day):
     total = sum(r.amount for r in rows)
     assert abs(total - amount) <= Decimal(months) * Decimal("0.005")
     assert all(r.txn_date.day <= start.day for r in rows)
+
+
+def test_actual_spending_adds_up_to_net_income(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.operators import reports
+    from ledgerlake.sources.tables import Tables
+
+    ledger = Tables(spark, sf001).ledger
+    net = {r.household_id: r.net_income for r in reports.net_income(ledger).where("month = DATE'2024-12-01'").collect()}
+    spent = reports.actual_spending(ledger, "2024-12").where(F.col("category").isNotNull()).groupBy("household_id").agg(
+        F.sum("actual_amount").alias("s"))
+    got = {r.household_id: r.s for r in spent.collect()}
+    assert got and all(net[h] == s for h, s in got.items())
+    assert all(v == 0 for h, v in net.items() if h not in got)
