@@ -137,21 +137,29 @@ def active_goals(goals: DataFrame, first_month="2019-01-01", last_month="2024-12
     )
 
 
-def allocate_surplus(ledger: DataFrame, goals: DataFrame, categories: DataFrame, today=None) -> DataFrame:
+def allocate_surplus(
+    ledger: DataFrame, goals: DataFrame, categories: DataFrame, today=None, rollup: DataFrame | None = None
+) -> DataFrame:
     """Each finished month's net income split over each valid goal's targets.
 
     Months run from the goal's first active month to its household's latest
     ledger month, ending at the last month that finished on or before
     ``today``. amount = net income x fraction, rounded half-up to cents.
+    ``rollup`` may pass an existing ``monthly_rollup(ledger)``.
     """
     today = to_date_value(today or "2025-01-01")
     last_finished = F.add_months(F.trunc(F.lit(today), "month"), -1)
     weights = goal_weights(goals, categories).where(F.col("valid") & F.col("target").isNotNull())
-    latest = latest_period(ledger).select("household_id", "latest_month")
+    if rollup is None:
+        latest = latest_period(ledger).select("household_id", "latest_month")
+    else:
+        latest = rollup.groupBy("household_id").agg(F.max("month").alias("latest_month"))
     valid_goals = goals.join(weights.select(F.col("goal_id").alias("id")).distinct(), "id", "left_semi")
     with_latest = valid_goals.join(latest, "household_id")
-    months = active_months(with_latest, None, F.least(F.col("latest_month"), last_finished))
-    rollup = monthly_rollup(ledger.join(goals.select("household_id").distinct(), "household_id", "left_semi"))
+    last = F.when(F.col("latest_month").isNotNull(), F.least(F.col("latest_month"), last_finished))
+    months = active_months(with_latest, None, last)
+    if rollup is None:
+        rollup = monthly_rollup(ledger.join(goals.select("household_id").distinct(), "household_id", "left_semi"))
     net = rollup.where(F.col("category").isNotNull() & F.col("month").isNotNull()).groupBy(
         "household_id", "month"
     ).agg(F.sum("total").alias("net"))
@@ -170,9 +178,12 @@ def allocate_surplus(ledger: DataFrame, goals: DataFrame, categories: DataFrame,
     )
 
 
-def goal_backfill(ledger: DataFrame, goals: DataFrame, goal_items: DataFrame, categories: DataFrame, today=None) -> DataFrame:
+def goal_backfill(
+    ledger: DataFrame, goals: DataFrame, goal_items: DataFrame, categories: DataFrame, today=None,
+    rollup: DataFrame | None = None,
+) -> DataFrame:
     """Allocations not stored yet: no item of the same goal, target and month exists."""
-    alloc = allocate_surplus(ledger, goals, categories, today).withColumn("_m", F.col("date"))
+    alloc = allocate_surplus(ledger, goals, categories, today, rollup).withColumn("_m", F.col("date"))
     stored = goal_items.select("goal_id", "description", month_of(F.col("date")).alias("_m")).distinct()
     return alloc.join(stored, ["goal_id", "description", "_m"], "left_anti").drop("_m")
 

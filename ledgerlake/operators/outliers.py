@@ -137,7 +137,8 @@ def top_percentile_expenses(ledger: DataFrame, period, p: float = 0.95, exclude=
 
 
 def extraordinary_spending(
-    ledger: DataFrame, categories: DataFrame, period, exclude=ROUTINE, p_category: float = 0.85, p_overall: float = 0.90
+    ledger: DataFrame, categories: DataFrame, period, exclude=ROUTINE, p_category: float = 0.85,
+    p_overall: float = 0.90, month_rows: DataFrame | None = None,
 ) -> DataFrame:
     """One-off rows of the period, large for their category and overall, that never recur.
 
@@ -145,13 +146,15 @@ def extraordinary_spending(
     above the category's P85 for the month, at least the month's overall
     P90, and the household has no row with the same description and size
     on another date. Recurrences are counted only for the rows that pass
-    the size tests, so the history scan keeps just their keys.
+    the size tests, so the history scan keeps just their keys. ``month_rows``
+    may pass the period's ledger rows when the caller already holds them.
     """
     dim = CategoryDimension.from_frame(categories)
     names = dim.names_except(exclude)
-    p85 = category_percentile(ledger, period, p_category)
-    p90 = overall_percentile(ledger, period, p_overall, exclude)
-    rows = ledger.where(
+    month = ledger if month_rows is None else month_rows
+    p85 = category_percentile(month, period, p_category)
+    p90 = overall_percentile(month, period, p_overall, exclude)
+    rows = month.where(
         in_period(F.col("txn_date"), period) & (F.col("category").isin(names) if names else F.lit(False))
     ).select("id", "household_id", "category", "txn_date", "description", F.abs("amount").alias("abs_amount"))
     large = (

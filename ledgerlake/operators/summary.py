@@ -210,16 +210,18 @@ def month_summary(
     budgets: DataFrame,
     period,
     exclude_budgets=NO_BUDGET,
+    rollup: DataFrame | None = None,
 ) -> DataFrame:
     """The flagship report for one month.
 
     One row per (household in the ledger, known category): statistics of
     its absolute monthly totals over the whole history, the period's
     absolute total, the current budget (never for ``exclude_budgets``) and
-    the budget status. NULL and unknown categories are ignored.
+    the budget status. NULL and unknown categories are ignored. A caller
+    that already holds ``monthly_rollup(ledger)`` can pass it as ``rollup``.
     """
     dim = CategoryDimension.from_frame(categories)
-    rollup = monthly_rollup(ledger, materialize=True)
+    rollup = monthly_rollup(ledger, materialize=True) if rollup is None else rollup
     stats = category_statistics(monthly_category_totals(ledger, categories, rollup))
     sums = _period_sums(rollup, dim, period)
     start, _ = month_bounds(period)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.constants import DEFAULT_PERIOD
-from ledgerlake.functions.dates import month_bounds
+from ledgerlake.functions.dates import in_period, month_bounds
 from ledgerlake.functions.money import MONEY, to_money
 from ledgerlake.operators import goals, ingest, outliers, reports, summary
 from ledgerlake.operators.edit_queue import EditResult
 from ledgerlake.operators.edit_queue import apply_edit_requests as apply_queue
+from ledgerlake.session import reliable_checkpoint
 from ledgerlake.sources.tables import Tables, write_ledger
 
 
@@ -39,14 +40,23 @@ def write_edit_queue(result: EditResult, out_dir: str) -> dict[str, str]:
 
 
 def _close_parts(t: Tables, period, today):
+    """The month close's pieces over the ledger after import.
+
+    The new ledger is aggregated once into the monthly rollup (shared by the
+    summary, the allocation and the close figures), and the month's rows are
+    written once for both outlier reports, so the ledger is not rescanned
+    for every report.
+    """
     appended = ingest.ingest_statements(t.card_lines, t.bank_lines, t.rules, t.overrides, t.ledger)
     cols = ["id", "household_id", "card", "txn_date", "description", "category", "type", "amount", "memo"]
     ledger = t.ledger.unionByName(appended.select(*cols))
-    month_summary = summary.month_summary(ledger, t.categories, t.budgets, period)
-    extraordinary = outliers.extraordinary_spending(ledger, t.categories, period)
-    top = outliers.top_percentile_expenses(ledger, period)
-    backfill = goals.goal_backfill(ledger, t.goals, t.goal_items, t.categories, today)
-    return appended, ledger, month_summary, extraordinary, top, backfill
+    rollup = summary.monthly_rollup(ledger, materialize=True)
+    month_summary = summary.month_summary(ledger, t.categories, t.budgets, period, rollup=rollup)
+    month_rows = reliable_checkpoint(ledger.where(in_period(F.col("txn_date"), period)), "close-month-rows")
+    extraordinary = outliers.extraordinary_spending(ledger, t.categories, period, month_rows=month_rows)
+    top = outliers.top_percentile_expenses(month_rows, period)
+    backfill = goals.goal_backfill(ledger, t.goals, t.goal_items, t.categories, today, rollup=rollup)
+    return appended, ledger, rollup, month_summary, extraordinary, top, backfill
 
 
 def monthly_close(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD, today=None) -> DataFrame:
@@ -59,10 +69,10 @@ def monthly_close(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD, tod
     t = Tables(spark, data_dir)
     start, end = month_bounds(period)
     today = today or end
-    appended, ledger, month_summary, extraordinary, top, backfill = _close_parts(t, period, today)
+    appended, ledger, rollup, month_summary, extraordinary, top, backfill = _close_parts(t, period, today)
     imported = appended.groupBy("household_id").agg(F.count(F.lit(1)).alias("rows_imported"))
-    net = ledger.where((F.col("txn_date") >= F.lit(start)) & (F.col("txn_date") < F.lit(end)) & F.col("category").isNotNull()) \
-        .groupBy("household_id").agg(to_money(F.sum("amount")).alias("net_income"))
+    net = rollup.where((F.col("month") == F.lit(start)) & F.col("category").isNotNull()) \
+        .groupBy("household_id").agg(to_money(F.sum("total")).alias("net_income"))
     totals = outliers.outlier_total(extraordinary, top).groupBy("household_id").agg(
         to_money(F.sum(F.when(F.col("report") == "extraordinary", F.col("total")))).alias("extraordinary_total"),
         to_money(F.sum(F.when(F.col("report") == "top_percentile", F.col("total")))).alias("top_percentile_total"),
@@ -72,7 +82,7 @@ def monthly_close(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD, tod
     over = month_summary.where(F.col("budget_status").startswith("Over")).groupBy("household_id").agg(
         F.count(F.lit(1)).alias("categories_over_budget")
     )
-    households = ledger.select("household_id").distinct()
+    households = rollup.select("household_id").distinct()
     out = households
     for part in (imported, net, totals, items, over):
         out = out.join(part, "household_id", "left")
@@ -138,7 +148,7 @@ def close_month(spark: SparkSession, data_dir: str, out_dir: str, period=DEFAULT
     """Run the month close and write its outputs: new ledger, summary, outliers and new goal items."""
     t = Tables(spark, data_dir)
     _, end = month_bounds(period)
-    appended, ledger, month_summary, extraordinary, top, backfill = _close_parts(t, period, end)
+    appended, ledger, _, month_summary, extraordinary, top, backfill = _close_parts(t, period, end)
     paths = {name: f"{out_dir}/{name}" for name in ("ledger", "month_summary", "extraordinary", "top_percentile", "goal_items_new")}
     write_ledger(ledger, paths["ledger"])
     month_summary.write.mode("errorifexists").parquet(paths["month_summary"])

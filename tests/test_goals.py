@@ -121,3 +121,10 @@ def test_add_goals_validates_and_numbers(spark, cats):
     assert '"Zero"' not in got["house"].breakdown and got["school"].effective_date == dt.date(2024, 5, 1)
     reasons = {r.request_id: r.reason for r in refused.collect()}
     assert reasons == {2: "duplicate description", 3: "bad breakdown", 4: "no start date", 5: "duplicate description"}
+
+
+def test_household_without_dated_rows_gets_no_allocation(spark, cats):
+    ledger = spark.createDataFrame([(1, 5, "C", None, "PAY", "Category1", "Sale", Decimal("10.00"), None)], LEDGER)
+    g = spark.createDataFrame(
+        [(1, 5, "g", '{"Category1": 1}', dt.date(2023, 1, 1), None, dt.datetime(2023, 1, 1))], GOALS)
+    assert goals.allocate_surplus(ledger, g, cats, "2024-01-01").count() == 0
