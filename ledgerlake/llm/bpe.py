@@ -17,7 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-KNOWN_PIECES = 1_000_000  # pieces remembered per worker before starting afresh; bounds memory, not results
+KNOWN_PIECES = 600_000  # pieces remembered per worker before starting afresh; bounds memory, not results
 NOT_SPACE = re.compile("[\x1c-\x1f]")  # str.split cuts at these, Unicode's white space has them not
 
 

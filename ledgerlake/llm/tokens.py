@@ -11,7 +11,7 @@ from array import array
 from ledgerlake.llm.bpe import split_at_white_space
 
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-KNOWN_PIECES = 1_000_000  # pieces remembered per worker before starting afresh; bounds memory, not results
+KNOWN_PIECES = 600_000  # pieces remembered per worker before starting afresh; bounds memory, not results
 
 
 class PieceTokenizer:
