@@ -17,7 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-KNOWN_PIECES = 600_000  # pieces remembered per worker before starting afresh; bounds memory, not results
+KNOWN_PIECES = 800_000  # pieces remembered per worker, the first that it meets; bounds memory, not results
 NOT_SPACE = re.compile("[\x1c-\x1f]")  # str.split cuts at these, Unicode's white space has them not
 
 
@@ -87,7 +87,9 @@ class WordBpe:
         plain = piece.lower() if piece.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", piece)))
         for word in self.words.findall(plain):
             if (ids := self.known_words.get(word)) is None:
-                ids = self.known_words[word] = b"".join(i.to_bytes(4, "little") for i in self.merge(word))
+                ids = b"".join(i.to_bytes(4, "little") for i in self.merge(word))
+                if len(self.known_words) < KNOWN_PIECES:
+                    self.known_words[word] = ids
             found.append(ids)
         return b"".join(found)
 
@@ -99,14 +101,11 @@ class WordBpe:
         pieces = split_at_white_space(text)
         found = list(map(known.get, pieces))
         if None in found:
-            if len(known) > KNOWN_PIECES:
-                known.clear()
-                self.known_words.clear()
             for k, ids in enumerate(found):
                 if ids is None:
-                    if (ids := known.get(pieces[k])) is None:
-                        ids = known[pieces[k]] = self._piece(pieces[k])
-                    found[k] = ids
+                    found[k] = ids = self._piece(pieces[k])
+                    if len(known) < KNOWN_PIECES:
+                        known[pieces[k]] = ids
         return b"".join(found)
 
     def decode(self, ids: bytes) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.tables import stored
-from ledgerlake.llm.tokens import piece_tokenizer, read_spec
+from ledgerlake.llm.tokens import text_tokenizer, read_spec
 
 CAPACITY = 1024
 GROUPS = 1000  # rounded lengths; more of them waste less and take longer to plan
@@ -155,7 +155,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     spec = read_spec(tokenizer_file)
 
     def run(batches):
-        tokenizer, end = piece_tokenizer(spec), end_id.to_bytes(4, "little")
+        tokenizer, end = text_tokenizer(spec), end_id.to_bytes(4, "little")
         seen, part = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
             rows = []

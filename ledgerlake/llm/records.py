@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.tables import stored
-from ledgerlake.llm.tokens import piece_tokenizer, read_spec
+from ledgerlake.llm.tokens import text_tokenizer, read_spec
 from ledgerlake.session import scratch_path
 
 TEXT_BYTES_PER_FILE = 32 << 20  # a file must fit in memory when it is read back
@@ -76,8 +76,8 @@ def write_records(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str
     spec = read_spec(tokenizer_file)
 
     def run(batches):
-        tokenizer = piece_tokenizer(spec)
-        width = "<u2" if max(tokenizer.library.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+        tokenizer = text_tokenizer(spec)
+        width = "<u2" if max(tokenizer.largest_id, end_id) < 1 << 16 else "<u4"
         for batch in batches:
             found = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):

@@ -116,7 +116,7 @@ def next_chances(levels: list[Level], words: list[np.ndarray], chances: np.ndarr
 
 
 def _count_sequences(coded: DataFrame, n: int, frequent: np.ndarray, shorter: np.ndarray) -> DataFrame:
-    """Sequences of n words outside of held-out documents of which all words, and all shorter sequences, are frequent: key, words, count."""
+    """Sequences of n words outside of held-out documents of which all words, and all shorter sequences, are frequent."""
 
     def run(batches):
         for batch in batches:
@@ -134,12 +134,12 @@ def _count_sequences(coded: DataFrame, n: int, frequent: np.ndarray, shorter: np
                 if n > 2:
                     both = (_find(shorter, sequence_keys(*parts[1:])) >= 0) & (_find(shorter, sequence_keys(*parts[:-1])) >= 0)
                     parts = [x[both] for x in parts]
-                keys, first, counts = np.unique(sequence_keys(*parts), return_index=True, return_counts=True)
-                columns = [pa.array(keys.view(np.int64)), pa.array([*np.stack([x[first] for x in parts], 1).view(np.int64)], pa.list_(pa.int64())), pa.array(counts)]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "words", "count"])
+                _, first, counts = np.unique(sequence_keys(*parts), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([*(pa.array(x[first].view(np.int64)) for x in parts), pa.array(counts)], [*names, "count"])
 
-    found = coded.select("words", "codes", "lengths", "held_out").mapInArrow(run, "key long, words array<long>, count long")
-    return found.groupBy("key").agg(F.first("words").alias("words"), F.sum("count").alias("count"))
+    names = [f"word{k}" for k in range(n)]
+    found = coded.select("words", "codes", "lengths", "held_out").mapInArrow(run, ", ".join(f"{x} long" for x in [*names, "count"]))
+    return found.groupBy(*names).agg(F.sum("count").alias("count"))
 
 
 def fit_tree(coded: DataFrame, totals: DataFrame, n_tokens: int, n_words: int, depth: int = 2) -> list[Level]:
@@ -154,7 +154,7 @@ def fit_tree(coded: DataFrame, totals: DataFrame, n_tokens: int, n_words: int, d
         found = _count_sequences(coded, n, keys, shorter).where(F.col("count") >= floor).toPandas()
         if not len(found):
             break
-        parts = [*np.array(found["words"].tolist(), np.int64).view(np.uint64).T.copy()]
+        parts = [found[f"word{k}"].to_numpy(np.int64).view(np.uint64) for k in range(n)]
         contexts = sequence_keys(*parts[:-1])
         suffix = next_chances(levels, parts[1:], chance(parts[-1]))
         levels.append(fit_level(sequence_keys(*parts), found["count"].to_numpy(float), contexts, shorter_counts[_find(shorter, contexts)], suffix))

@@ -1,4 +1,10 @@
-"""Token ids of whole texts by the tokenizers library, with pieces that repeat encoded once."""
+"""Token ids of whole texts as the tokenizers library gives them, at the speed of a rank-based encoder.
+
+The merges of a BPE vocabulary run in the order of its ids, so an encoder that
+knows each token's bytes and rank finds the same ids. Texts with characters on
+whose classes the two libraries' Unicode tables might differ go to the
+tokenizers library itself.
+"""
 
 from __future__ import annotations
 
@@ -8,61 +14,71 @@ import os
 import re
 from array import array
 
-from ledgerlake.llm.bpe import split_at_white_space
+import tiktoken
+
+from ledgerlake.llm.bpe import WordBpe, byte_characters
+
+# How byte-level vocabularies of this family cut a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+UNUSUAL = re.compile("[^\x00-ɏ -⁯]")
+_END_BYTE = b"\xff"  # is in no UTF-8 text, so it can mark the end of a word
 
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-KNOWN_PIECES = 600_000  # pieces remembered per worker before starting afresh; bounds memory, not results
 
+def _ranks(vocab: dict[str, int], end: str | None, specials: dict[str, int]) -> dict[bytes, int]:
+    """The rank of each token's bytes."""
+    values = {character: value for value, character in enumerate(byte_characters())}
+    found = {}
+    for token, rank in vocab.items():
+        if token not in specials:
+            ends = bool(end) and token.endswith(end)
+            found[bytes(values[c] for c in (token[: -len(end)] if ends else token)) + _END_BYTE * ends] = rank
+    return found
 
-class PieceTokenizer:
-    """Encodes a text piece by piece.
 
-    A piece is a run of characters other than white space, with the white space
-    before it unless the vocabulary drops that. The split patterns look at nothing
-    outside of such a piece, so the pieces' ids, joined, are the text's ids. Texts
-    that hold a special token go to the library whole.
-    """
+class TextTokenizer:
+    """Encodes with a byte-level vocabulary."""
 
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
+        parsed = json.loads(spec)
+        specials = {x["content"]: x["id"] for x in parsed["added_tokens"]}
         self.library = Tokenizer.from_str(spec)
         self.library.no_truncation()
         self.library.no_padding()
-        parsed = json.loads(spec)
-        self.specials = [x["content"] for x in parsed["added_tokens"]]
-        drops_space = bool(parsed["model"]["end_of_word_suffix"])
-        self.pieces = split_at_white_space if drops_space else re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        self.ranked = tiktoken.Encoding("ranked", pat_str=SPLIT, mergeable_ranks=_ranks(parsed["model"]["vocab"], None, specials), special_tokens=specials)
+        self.largest_id = self.library.get_vocab_size() - 1
 
     def encode(self, text: str) -> bytes:
         """The text's token ids as little-endian unsigned 32-bit integers."""
-        if any(x in text for x in self.specials):
-            return self._encode([text])[0]
-        pieces, known = self.pieces(text), self.known
-        found = list(map(known.get, pieces))
-        if None in found:
-            if len(known) > KNOWN_PIECES:
-                known.clear()
-                found = [None] * len(pieces)
-            new = list({p for p, ids in zip(pieces, found) if ids is None})
-            known.update(zip(new, self._encode(new)))
-            found = map(known.__getitem__, pieces)
-        return b"".join(found)
+        if UNUSUAL.search(text):
+            return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
+        return self.ranked.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+
+
+class WordTokenizer(WordBpe):
+    """Encodes with a vocabulary of marked word ends."""
+
+    def __init__(self, spec: str):
+        super().__init__(spec)
+        specials = {x["content"]: x["id"] for x in json.loads(spec)["added_tokens"]}
+        self.ranked = tiktoken.Encoding("ranked", pat_str=r"[\s\S]+", mergeable_ranks=_ranks(self.vocab, self.end, specials), special_tokens={})
+        self.largest_id = max(self.tokens)
+
+    def merge(self, word: str) -> list[int]:
+        return self.ranked._core_bpe.encode_single_piece(word.encode() + _END_BYTE)
 
 
-_tokenizers: dict[str, PieceTokenizer] = {}
+_tokenizers: dict[str, TextTokenizer | WordTokenizer] = {}
 
 
-def piece_tokenizer(spec: str) -> PieceTokenizer:
-    """One tokenizer per Python worker and vocabulary, so that pieces stay known between batches."""
+def text_tokenizer(spec: str) -> TextTokenizer | WordTokenizer:
+    """One tokenizer per Python worker and vocabulary."""
     key = hashlib.sha256(spec.encode()).hexdigest()
     if key not in _tokenizers:
-        _tokenizers[key] = PieceTokenizer(spec)
+        marked = json.loads(spec)["model"]["end_of_word_suffix"]
+        _tokenizers[key] = (WordTokenizer if marked else TextTokenizer)(spec)
     return _tokenizers[key]
 
 
