@@ -64,6 +64,3 @@ DEFAULT_PERIOD = "2024-12"
 
 # Allocation clock used when a caller names none.
 DEFAULT_TODAY = "2025-01-01"
-
-# Largest dimension (categories, rules) turned into in-plan literals.
-MAX_DIMENSION_ROWS = 5000

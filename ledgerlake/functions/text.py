@@ -17,8 +17,8 @@ def contains_literal(text: Column, needle: Column) -> Column:
 
 
 def normalize_description(text: Column) -> Column:
-    """Trim, collapse runs of white space to one space, and lower-case."""
-    return F.lower(F.regexp_replace(F.trim(text), r"\s+", " "))
+    """Collapse runs of white space to one space, trim, and lower-case."""
+    return F.lower(F.trim(F.regexp_replace(text, r"\s+", " ")))
 
 
 def text_or_none(c: Column) -> Column:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.session import small_rows
+from ledgerlake.session import dimension_rows
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,7 @@ class CategoryDimension:
         cached = getattr(categories, "_category_dimension", None)
         if cached is not None:
             return cached
-        rows = small_rows(categories.select("category", "category_group").where(F.col("category").isNotNull()))
+        rows = dimension_rows(categories.select("category", "category_group").where(F.col("category").isNotNull()))
         first: dict[str, str | None] = {}
         for r in rows:
             first.setdefault(r["category"], r["category_group"])

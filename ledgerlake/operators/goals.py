@@ -28,12 +28,16 @@ SLACK = 1e-9
 def parse_breakdown(breakdown: Column) -> Column:
     """A breakdown's JSON object as a map target -> exact fraction; NULL if it is not such an object.
 
-    Strict JSON: single-quoted (Python-style) text does not parse, and a
-    non-numeric value makes the whole text NULL.
+    Strict JSON: single-quoted (Python-style) text and text after the object
+    do not parse, and a value of another type than number or null, such as a
+    number in quotes, makes the whole text NULL.
     """
-    return F.from_json(
-        breakdown, f"map<string,{FRACTION}>", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
-    )
+    # The parser stops after the first value, so text after the object shows only within brackets.
+    objects = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), breakdown, F.lit("]"))), "$", "array<map<string,variant>>")
+    number = lambda v: F.schema_of_variant(v).rlike("^(BIGINT|DECIMAL|DOUBLE|VOID)")
+    numbers = (F.size(objects) == 1) & F.forall(F.map_values(F.get(objects, F.lit(0))), number)
+    parsed = F.from_json(breakdown, f"map<string,{FRACTION}>", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    return F.when(numbers, parsed)
 
 
 def goal_weights(goals: DataFrame, categories: DataFrame) -> DataFrame:
@@ -119,13 +123,15 @@ def active_months(goals: DataFrame, first_month, last_month: Column | dt.date) -
     """One row per (goal, month) in which the goal is active, between the two months.
 
     Active in m: effective_date <= day 1 of m and (no terminal date or day 1
-    of m <= terminal_date). ``last_month`` may be a column (per household).
+    of m <= terminal_date). ``last_month`` may be a column (per household);
+    where it is NULL there are no months.
     """
     lo = first_active_month(F.col("effective_date"))
     if first_month is not None:
         lo = F.greatest(lo, F.lit(to_date_value(first_month)))
     last = last_month if isinstance(last_month, Column) else F.lit(to_date_value(last_month))
-    hi = F.when(F.col("terminal_date").isNull(), last).otherwise(F.least(last, month_of(F.col("terminal_date"))))
+    # least() passes over NULL, so a missing last month must be kept apart.
+    hi = F.when(F.col("terminal_date").isNull() | last.isNull(), last).otherwise(F.least(last, month_of(F.col("terminal_date"))))
     months = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).otherwise(F.array())
     return goals.where(F.col("effective_date").isNotNull()).withColumn("month", F.explode(months))
 

@@ -1,7 +1,7 @@
 -- Rows equal to another of the household up to description case and spacing, or card.
 WITH r AS (
     SELECT id, household_id, txn_date, amount,
-           lower(regexp_replace(trim(description), '\s+', ' ', 'g')) AS norm
+           lower(trim(regexp_replace(description, '\s+', ' ', 'g'))) AS norm
     FROM ledger WHERE txn_date IS NOT NULL AND amount IS NOT NULL AND description IS NOT NULL
 ),
 g AS (

@@ -27,7 +27,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.session import reliable_checkpoint, small_rows
+from ledgerlake.session import reliable_checkpoint, dimension_rows
 
 # Additive smoothing of word counts.
 SMOOTHING = 1.0
@@ -83,7 +83,7 @@ def predict(model: dict[str, DataFrame], queries: DataFrame) -> DataFrame:
     )
     # Per-category constants: one row per known category, a small bounded table.
     v = model["vocab"].first()["v"] or 0
-    stats = small_rows(model["categories"])
+    stats = dimension_rows(model["categories"])
     log_docs, log_denominator = [], []
     for r in stats:
         log_docs += [F.lit(r["category"]), F.lit(math.log(r["docs"]))]

@@ -108,14 +108,14 @@ def load_dimension(existing: DataFrame, batch: DataFrame, key: str, value: str,
     one for a rejected row). Existing rows are never updated.
     """
     firsts = batch.groupBy(key).agg(F.min(order).alias("_first"))
-    held = existing.groupBy(key).agg(F.first(value).alias("_existing"))
+    held = existing.groupBy(key).agg(F.first(value).alias("_existing"), F.lit(True).alias("_held"))
     df = batch.join(firsts, key).join(held, key, "left")
-    added = F.col("_existing").isNull() & (F.col(order) == F.col("_first"))
+    added = F.col("_held").isNull() & (F.col(order) == F.col("_first"))
     batch_first = batch.join(firsts, key).where(F.col(order) == F.col("_first")).select(
         key, F.col(value).alias("_batch_value")
     )
     df = df.join(batch_first, key, "left")
-    stored = F.when(F.col("_existing").isNotNull(), F.col("_existing")).otherwise(F.col("_batch_value"))
+    stored = F.when(F.col("_held"), F.col("_existing")).otherwise(F.col("_batch_value"))
     return df.select(
         *batch.columns,
         F.when(added, F.lit("added")).otherwise(F.lit("rejected")).alias("status"),

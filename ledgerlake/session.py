@@ -1,14 +1,11 @@
-"""Session settings, shared scratch space and small-dimension checks."""
+"""Session settings, shared scratch space and dimension rows."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.constants import MAX_DIMENSION_ROWS
-
 # Settings the jobs are tuned for. Adaptive execution coalesces small
 # shuffle partitions, splits skewed join partitions (one household or one
 # merchant can hold a large share of all rows) and switches joins to
@@ -38,18 +35,15 @@ def build_session(master: str | None = None, app_name: str = "ledgerlake", **con
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this folder must be set to shared storage. Only a session
-    with a local master and no setting gets a fresh temporary folder, so
-    that single-machine runs work out of the box.
+    Without that setting, a folder within the session's warehouse, which all
+    executors share as well.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running ledger jobs")
-    folder = tempfile.mkdtemp(prefix="ledgerlake-checkpoints-")
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
@@ -74,13 +68,6 @@ def reliable_checkpoint(df: DataFrame, purpose: str = "table") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def small_rows(df: DataFrame, limit: int = MAX_DIMENSION_ROWS) -> list:
-    """Collect a small dimension table, refusing one larger than ``limit`` rows.
-
-    Used for the category and rule dimensions, which are fixed in size; the
-    check keeps an unexpectedly large table from being pulled to the driver.
-    """
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"dimension has more than {limit} rows; it cannot be inlined into a plan")
-    return rows
+def dimension_rows(df: DataFrame) -> list:
+    """All rows of a dimension that users write by hand (categories or keyword rules), to be put into a plan."""
+    return df.collect()
