@@ -178,14 +178,46 @@ def _finer_segments(segments: DataFrame, gram: int) -> DataFrame:
     return found.join(shared, "gram")
 
 
-def _find_repeats(rows: pd.DataFrame) -> pd.DataFrame:
-    """The strings of a shard's segments that repeat: starts and ends of their runs, in turn."""
-    found = []
-    for segment, copies, flags in zip(rows["segment"], rows["copies"], repeated_strings(list(rows["bytes"]))):
-        runs = np.array([0, len(flags)]) if copies > 1 else _runs(flags).ravel()
-        if len(runs):
-            found.append((segment, runs))
-    return pd.DataFrame(found, columns=["segment", "runs"])
+def _alone(texts: list[bytes], grams: np.ndarray, gram: int) -> np.ndarray:
+    """Which of several different segments surely share no string with another and hold their gram once.
+
+    A string reaches at least half of what a gram leaves of its length to one side
+    of the gram, so two segments that share one agree on that side.
+    """
+    sizes = np.array([len(x) for x in texts])
+    starts = np.cumsum(sizes) - sizes
+    data, owner = np.frombuffer(b"".join(texts), np.uint8), np.repeat(np.arange(len(texts)), sizes)
+    at = np.flatnonzero(gram_hashes(data, gram) == grams.view(np.uint64)[owner[: len(data) - gram + 1]])
+    at = at[at + gram <= (starts + sizes)[owner[at]]]
+    side = (LENGTH - gram + 1) // 2
+    wider = gram_hashes(data, gram + side)
+    alone = np.bincount(owner[at], minlength=len(texts)) == 1
+    for first in (at, at - side):
+        inside = (first >= starts[owner[at]]) & (first + gram + side <= (starts + sizes)[owner[at]])
+        _, which, times = np.unique(wider[first[inside]], return_inverse=True, return_counts=True)
+        alone[owner[at[inside]][times[which] > 1]] = False
+    return alone
+
+
+def _find_repeats(gram: int):
+    """A function from a shard's segments to their strings that repeat: starts and ends of the runs, in turn.
+
+    Segments that several texts hold repeat as a whole. The others are sorted with
+    all segments of their gram, but for those that share nothing.
+    """
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        whole = rows[rows["copies"] > 1]
+        found = [(segment, np.array([0, len(data) - LENGTH + 1])) for segment, data in zip(whole["segment"], whole["bytes"])]
+        rest = rows[~_alone(list(rows["bytes"]), rows["gram"].to_numpy(), gram)]
+        rest = rest[rest["gram"].isin(rest.loc[rest["copies"] == 1, "gram"])]
+        if len(rest):
+            for segment, copies, flags in zip(rest["segment"], rest["copies"], repeated_strings(list(rest["bytes"]))):
+                if copies == 1 and flags.any():
+                    found.append((segment, _runs(flags).ravel()))
+        return pd.DataFrame(found, columns=["segment", "runs"])
+
+    return run
 
 
 def _repeats_of(segments: DataFrame, level: int) -> DataFrame:
@@ -205,7 +237,7 @@ def _repeats_of(segments: DataFrame, level: int) -> DataFrame:
         few = distinct.join(crowded, "gram", "left_anti") if finer else distinct
         size = few.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
         shard = F.pmod(F.xxhash64("gram"), F.lit(size // SHARD_BYTES + 1)).alias("shard")
-        runs = few.groupBy(shard).applyInPandas(_find_repeats, "segment long, runs array<long>")
+        runs = few.groupBy(shard).applyInPandas(_find_repeats(GRAMS[level]), "segment long, runs array<long>")
         if finer:
             again = _finer_segments(distinct.join(crowded, "gram", "left_semi"), GRAMS[level + 1])
             runs = runs.unionByName(_repeats_of(again, level + 1).select(F.col("id").alias("segment"), "runs"))
