@@ -50,8 +50,7 @@ def month_of(date_col: Column) -> Column:
 
 def parse_mdy(text: Column) -> Column:
     """month/day/year text as a DATE; NULL for any other shape or an impossible date."""
-    t = F.trim(text)
-    return F.when(t.rlike(MDY_TEXT), F.try_to_date(t, "M/d/yyyy"))
+    return F.when(text.rlike(MDY_TEXT), F.try_to_date(text, "M/d/yyyy"))
 
 
 def to_date_value(value) -> dt.date:

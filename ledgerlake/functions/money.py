@@ -33,9 +33,8 @@ def from_cents(c: Column) -> Column:
 def parse_plain_decimal(text: Column) -> Column:
     """Amount text as DECIMAL(10,2), or NULL unless it is a plain decimal.
 
-    Surrounding white space is ignored; thousands separators, currency
-    symbols, parentheses and more than two decimals make the value NULL, as
-    does a value too large for the stored type.
+    White space, thousands separators, currency symbols, parentheses and more
+    than two decimals make the value NULL, as does a value too large for the
+    stored type.
     """
-    t = F.trim(text)
-    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(STORED_MONEY))
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(STORED_MONEY))

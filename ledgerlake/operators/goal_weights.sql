@@ -12,7 +12,7 @@ e AS (
 parsed AS (
     SELECT g.id, g.household_id,
            g.is_object AND NOT EXISTS (
-               SELECT 1 FROM e WHERE e.id = g.id AND e.t NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT', 'NULL')
+               SELECT 1 FROM e WHERE e.id = g.id AND e.t NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
            ) AS parses
     FROM g
 ),
@@ -22,7 +22,7 @@ stats AS (
            COALESCE(SUM(CAST(e.v AS DOUBLE)) FILTER (WHERE e.t <> 'NULL'), 0) AS total,
            COUNT(*) FILTER (WHERE e.t = 'NULL') AS nulls,
            COUNT(*) FILTER (WHERE e.t <> 'NULL' AND CAST(e.v AS DOUBLE) < 0) AS negatives,
-           COUNT(*) FILTER (WHERE e.t <> 'NULL' AND CAST(e.v AS DOUBLE) <> 0) AS nonzero
+           COUNT(*) FILTER (WHERE TRY_CAST(e.v AS DOUBLE) <> 0) AS nonzero
     FROM parsed p LEFT JOIN e ON e.id = p.id
     GROUP BY p.id, p.household_id, p.parses
 ),
@@ -37,4 +37,4 @@ SELECT f.id AS goal_id, f.household_id, e.target, CASE WHEN e.t = 'NULL' THEN NU
 FROM flags f JOIN e ON e.id = f.id
 WHERE f.parses AND f.entries > 0 AND (e.t = 'NULL' OR CAST(e.v AS DOUBLE) <> 0)
 UNION ALL
-SELECT id, household_id, NULL, NULL, NULL, valid, unallocated FROM flags WHERE NOT parses OR entries = 0
+SELECT id, household_id, NULL, NULL, NULL, valid, unallocated FROM flags WHERE NOT parses OR nonzero = 0

@@ -29,12 +29,12 @@ def parse_breakdown(breakdown: Column) -> Column:
     """A breakdown's JSON object as a map target -> exact fraction; NULL if it is not such an object.
 
     Strict JSON: single-quoted (Python-style) text and text after the object
-    do not parse, and a value of another type than number or null, such as a
-    number in quotes, makes the whole text NULL.
+    do not parse, and a value of another type than number, such as a number in
+    quotes, makes the whole text NULL.
     """
     # The parser stops after the first value, so text after the object shows only within brackets.
     objects = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), breakdown, F.lit("]"))), "$", "array<map<string,variant>>")
-    number = lambda v: F.schema_of_variant(v).rlike("^(BIGINT|DECIMAL|DOUBLE|VOID)")
+    number = lambda v: F.schema_of_variant(v).rlike("^(BIGINT|DECIMAL|DOUBLE)")
     numbers = (F.size(objects) == 1) & F.forall(F.map_values(F.get(objects, F.lit(0))), number)
     parsed = F.from_json(breakdown, f"map<string,{FRACTION}>", {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
     return F.when(numbers, parsed)
@@ -45,8 +45,8 @@ def goal_weights(goals: DataFrame, categories: DataFrame) -> DataFrame:
 
     ``valid`` holds when the breakdown is a JSON object of numbers, none
     negative, at least one non-zero, summing to at most 1. ``unallocated``
-    is 1 minus the sum. A text that does not parse, or an empty object,
-    gives one row with a NULL target.
+    is 1 minus the sum. A text that does not parse, or that has no non-zero
+    fraction, gives one row with a NULL target.
     """
     dim = CategoryDimension.from_frame(categories)
     parsed = goals.select("id", "household_id", parse_breakdown(F.col("breakdown")).alias("w"))
@@ -72,7 +72,7 @@ def goal_weights(goals: DataFrame, categories: DataFrame) -> DataFrame:
     entries = with_flags.select(
         "id", "household_id", "valid", "unallocated", F.explode_outer(F.map_entries(F.col("w"))).alias("e")
     ).where(F.col("e").isNull() | (F.col("e.value") != 0) | F.col("e.value").isNull())
-    no_rows = with_flags.where(F.col("w").isNull() | (F.size("w") == 0)).select(
+    no_rows = with_flags.where(F.col("w").isNull() | ~F.exists(F.map_values("w"), lambda x: x != 0)).select(
         "id", "household_id", "valid", "unallocated", F.lit(None).cast(f"struct<key:string,value:{FRACTION}>").alias("e")
     )
     rows = entries.where(F.col("e").isNotNull()).unionByName(no_rows)
@@ -353,6 +353,53 @@ def goal_balance_history(goal_items: DataFrame, goals: DataFrame, last_month="20
     )
 
 
+def judge_requests(goals: DataFrame, requests: DataFrame, categories: DataFrame) -> DataFrame:
+    """Goal requests with ``_start``, the date that they ask for, and ``reason``, why they are refused (NULL if accepted)."""
+    as_goals = requests.select(
+        F.col("request_id").alias("id"), "household_id", "description", "breakdown",
+        F.lit(None).cast("date").alias("effective_date"), F.lit(None).cast("date").alias("terminal_date"),
+        F.lit(None).cast("timestamp_ntz").alias("created_at"),
+    )
+    validity = goal_weights(as_goals, categories).groupBy(F.col("goal_id").alias("request_id")).agg(F.bool_and("valid").alias("_valid"))
+    text = F.col("effective_date").cast("string")
+    start = F.when(text.rlike("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(text, "yyyy-M-d"))
+    req = requests.withColumn("_start", start).join(validity, "request_id")
+    taken = goals.select("description").distinct().withColumn("_taken", F.lit(True))
+    # Only a request that is fit otherwise can take a description.
+    firsts = req.where(F.col("_valid") & F.col("_start").isNotNull()).groupBy("description").agg(F.min("request_id").alias("_first"))
+    req = req.join(taken, "description", "left").join(firsts, "description", "left")
+    return req.withColumn(
+        "reason",
+        F.when(~F.col("_valid"), F.lit("bad breakdown"))
+        .when(F.col("_start").isNull(), F.lit("no start date"))
+        .when(F.coalesce("_taken", F.lit(False)) | (F.col("request_id") != F.col("_first")), F.lit("duplicate description")),
+    )
+
+
+def goal_creation_report(requests: DataFrame, added: DataFrame, refused: DataFrame, allocations: DataFrame) -> DataFrame:
+    """What became of each goal request: status, new goal's id and start, and its allocations' number and sum."""
+    sums = allocations.groupBy("goal_id").agg(F.count(F.lit(1)).alias("items"), F.sum("amount").alias("allocated"))
+    created = added.select("request_id", F.col("id").alias("goal_id"), F.col("effective_date").alias("start_date"))
+    found = requests.select("request_id").join(refused.select("request_id", "reason"), "request_id", "left")
+    found = found.join(created, "request_id", "left").join(sums, "goal_id", "left")
+    return found.select(
+        "request_id", F.coalesce("reason", F.lit("created")).alias("status"), "goal_id", "start_date",
+        F.coalesce("items", F.lit(0)).cast("bigint").alias("items"), to_money(F.coalesce("allocated", F.lit(0))).alias("allocated"),
+    )
+
+
+def stale_goal_items(
+    ledger: DataFrame, goals: DataFrame, goal_items: DataFrame, categories: DataFrame, today=None
+) -> DataFrame:
+    """Stored allocations, by goal, target and month, whose sum is no longer what the month's net income gives."""
+    month = month_of(F.col("date")).alias("month")
+    stored = goal_items.groupBy("goal_id", "description", month).agg(to_money(F.sum("amount")).alias("stored"))
+    due = allocate_surplus(ledger, goals, categories, today).select("goal_id", "description", F.col("date").alias("month"), "amount")
+    found = stored.join(due, ["goal_id", "description", "month"], "left")
+    found = found.withColumn("due", to_money(F.coalesce("amount", F.lit(0)))).where("stored <> due")
+    return found.select("goal_id", "description", "month", "stored", "due", to_money(F.col("due") - F.col("stored")).alias("difference"))
+
+
 def add_goals(goals: DataFrame, requests: DataFrame, categories: DataFrame, now=None) -> tuple[DataFrame, DataFrame]:
     """Create goals from requests: (accepted goal rows with new ids, refused requests with reasons).
 
@@ -363,25 +410,7 @@ def add_goals(goals: DataFrame, requests: DataFrame, categories: DataFrame, now=
     open (no terminal date); their breakdown is stored as normalized JSON
     without zero shares.
     """
-    as_goals = requests.select(
-        F.col("request_id").alias("id"), "household_id", "description", "breakdown",
-        F.lit(None).cast("date").alias("effective_date"), F.lit(None).cast("date").alias("terminal_date"),
-        F.lit(None).cast("timestamp_ntz").alias("created_at"),
-    )
-    validity = goal_weights(as_goals, categories).groupBy("goal_id").agg(F.bool_and("valid").alias("valid"))
-    date_value = requests.schema["effective_date"].dataType.simpleString()
-    start = F.col("effective_date") if date_value == "date" else F.try_to_date(F.trim("effective_date"), "yyyy-M-d")
-    req = requests.withColumn("_start", start).join(validity, requests.request_id == validity.goal_id, "left")
-    taken = goals.select("description").distinct().withColumn("_taken", F.lit(True))
-    firsts = requests.groupBy("description").agg(F.min("request_id").alias("_first"))
-    req = req.join(taken, "description", "left").join(firsts, "description", "left")
-    reason = (
-        F.when(~F.coalesce(F.col("valid"), F.lit(False)), F.lit("bad breakdown"))
-        .when(F.col("_start").isNull(), F.lit("no start date"))
-        .when(F.coalesce(F.col("_taken"), F.lit(False)) | (F.col("request_id") != F.col("_first")),
-              F.lit("duplicate description"))
-    )
-    req = req.withColumn("reason", reason)
+    req = judge_requests(goals, requests, categories)
     refused = req.where(F.col("reason").isNotNull()).select("request_id", "household_id", "description", "reason")
     accepted = req.where(F.col("reason").isNull())
     shares = F.map_filter(parse_breakdown(F.col("breakdown")), lambda k, v: v != 0)

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import month_of
-from ledgerlake.functions.money import to_money
+from ledgerlake.constants import NO_BUDGET
+from ledgerlake.functions.dates import month_bounds, month_of, parse_mdy
+from ledgerlake.functions.money import MONEY, PLAIN_DECIMAL, cents, from_cents, to_money
+from ledgerlake.operators.categorize import rule_category, rule_list
 from ledgerlake.operators.dimensions import CategoryDimension
 from ledgerlake.operators.predict import description_key
 from ledgerlake.operators.reports import household_months
@@ -87,3 +89,77 @@ def subscription_price_changes(ledger: DataFrame, min_months: int = 3) -> DataFr
         "household_id", "description", "month",
         F.col("prev_price").cast("decimal(10,2)").alias("old_price"), F.col("price").cast("decimal(10,2)").alias("new_price"),
     )
+
+
+def budget_suggestions(ledger: DataFrame, categories: DataFrame, period) -> DataFrame:
+    """A budget per household and budgetable category: the P85 of its totals in the twelve months up to the period.
+
+    Months without rows of the category are left out. The percentile interpolates
+    between exact cents; the suggestion drops the cents.
+    """
+    _, end = month_bounds(period)
+    recent = ledger.where((F.col("txn_date") >= F.add_months(F.lit(end), -12)) & (F.col("txn_date") < F.lit(end)))
+    budgetable = categories.select("category").where(~F.col("category").isin(*NO_BUDGET)).distinct()
+    totals = monthly_rollup(recent.join(budgetable, "category", "left_semi"))
+    # At most twelve values for each household and category.
+    sizes = totals.groupBy("household_id", "category").agg(F.array_sort(F.collect_list(F.abs(cents(F.col("total"))))).alias("x"))
+    place = (F.size("x") - 1) * 85
+    low = F.get("x", F.floor(place / 100).cast("int"))
+    high = F.coalesce(F.get("x", F.floor(place / 100).cast("int") + 1), low)
+    hundredths = low * (100 - place % 100) + high * (place % 100)
+    p85 = from_cents(F.floor((hundredths + 50) / 100))
+    return sizes.select("household_id", "category", p85.alias("p85_monthly_sum"), F.floor(p85).cast("bigint").alias("suggested_budget"))
+
+
+def rule_audit(ledger: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each keyword rule: the ledger rows that it matches, those that it decides, and those of them stored with its category."""
+    listed = rule_list(rules)
+    text = F.lower("description")
+    hits = F.array_compact(F.array(*[F.when(F.contains(text, F.lower(F.lit(k))), F.lit(p)) for p, k, _ in listed]))
+    matched = ledger.select("category", hits.alias("hits")).where(F.size("hits") > 0)
+    each = matched.select("category", F.array_min("hits").alias("first"), F.explode("hits").alias("priority"))
+    decides = F.col("priority") == F.col("first")
+    counts = each.groupBy("priority").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(decides).alias("decides"),
+        F.count_if(decides & (F.col("category") == rule_category(F.col("priority"), listed))).alias("agrees"),
+    )
+    found = rules.select("priority", "keyword", "category").join(counts, "priority", "left")
+    return found.select("priority", "keyword", "category", *[F.coalesce(x, F.lit(0)).cast("bigint").alias(x) for x in ("matches", "decides", "agrees")])
+
+
+def cash_flow_calendar(ledger: DataFrame, bank_lines: DataFrame, period, floor=0) -> DataFrame:
+    """The charges that each household can expect in the period by date, and whether they push its balance below ``floor``.
+
+    A charge is expected if it came in at least three of the six months before,
+    the last one included, and on the day that it came on most often. The balance
+    starts from the newest readable bank line before the period; without one the
+    balance is NULL.
+    """
+    start, end = month_bounds(period)
+    key = ["household_id", "description", "amount"]
+    before = ledger.where((F.col("txn_date") >= F.add_months(F.lit(start), -6)) & (F.col("txn_date") < F.lit(start)))
+    charges = before.where((F.col("amount") < 0) & F.col("description").isNotNull() & F.col("household_id").isNotNull())
+    days = charges.groupBy(*key, F.dayofmonth("txn_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("times"), F.collect_set(month_of(F.col("txn_date"))).alias("months")
+    )
+    usual = days.groupBy(*key).agg(
+        F.max_by("day", F.struct("times", -F.col("day"))).alias("day"), F.array_distinct(F.flatten(F.collect_list("months"))).alias("months")
+    )
+    expected = usual.where((F.size("months") >= 3) & F.array_contains("months", F.add_months(F.lit(start), -1))).select(
+        "household_id", "description", (-F.col("amount")).cast("decimal(10,2)").alias("amount"),
+        F.least(F.date_add(F.lit(start), F.col("day") - 1), F.date_sub(F.lit(end), 1)).alias("expected_date"),
+    )
+    balance = F.translate("running_balance", "$,", "")
+    lines = bank_lines.select(
+        "household_id", "source_path", "line_no", parse_mdy(F.col("date")).alias("on"),
+        F.when(balance.rlike(PLAIN_DECIMAL), balance.try_cast(MONEY)).alias("balance"),
+    ).where(F.col("balance").isNotNull() & (F.col("on") < F.lit(start)))
+    age = F.date_diff(F.lit(start), F.col("on"))
+    opening = lines.groupBy("household_id").agg(F.min_by("balance", F.struct(age, "source_path", "line_no")).alias("opening"))
+    by_day = expected.groupBy("household_id", "expected_date").agg(F.sum("amount").alias("due"))
+    so_far = F.sum("due").over(Window.partitionBy("household_id").orderBy("expected_date"))
+    after = by_day.select("household_id", "expected_date", so_far.alias("so_far")).join(opening, "household_id", "left")
+    after = after.select("household_id", "expected_date", to_money(F.col("opening") - F.col("so_far")).alias("balance_after"))
+    found = expected.join(after, ["household_id", "expected_date"])
+    return found.select("household_id", "description", "amount", "expected_date", "balance_after", (F.col("balance_after") < floor).alias("low_balance"))

@@ -7,12 +7,13 @@ name, so their order in a file does not matter.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import parse_mdy
 from ledgerlake.functions.money import parse_plain_decimal
-from ledgerlake.sources.statements import read_csv_lines
 
 # Header names of the ledger layout, mapped to text columns.
 LEDGER_HEADER = {
@@ -27,20 +28,38 @@ LEDGER_HEADER = {
 }
 
 
-def read_ledger_csv(spark: SparkSession, paths) -> DataFrame:
-    """Ledger-layout CSV files as text rows with ``source_path`` and ``line_no``.
+def read_ledger_csv(spark: SparkSession, paths, line_breaks: bool = False) -> DataFrame:
+    """Ledger-layout CSV files as text rows with ``source_path`` and ``position``, which orders a file's rows.
 
-    Columns bind by each file's header; empty cells read as NULL.
+    Columns bind by each file's header; empty cells, and columns that a file
+    lacks, read as NULL. Large files are read by several tasks, unless
+    ``line_breaks`` says that quoted fields may hold line breaks.
     """
-    return read_csv_lines(spark, paths, LEDGER_HEADER).drop("household_id")
+    starts = spark.read.text(paths).where("_metadata.file_block_start = 0")
+    headers = starts.select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("row"))
+    headers = headers.groupBy("path").agg(F.min_by("value", "row").alias("header")).groupBy("header").agg(F.collect_list("path").alias("paths"))
+    position = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    source_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    found = spark.createDataFrame([], "source_path string, position struct<block: bigint, row: bigint>, " + ", ".join(f"{x} string" for x in LEDGER_HEADER.values()))
+    for _, same in headers.collect():  # one entry for each order of columns; Spark's driver lists the files anyway
+        rows = spark.read.csv([unquote(x) for x in same], header=True, escape='"', multiLine=line_breaks)
+        cols = [(F.col(f"`{h}`") if h in rows.columns else F.lit(None).cast("string")).alias(c) for h, c in LEDGER_HEADER.items()]
+        found = found.unionByName(rows.select(source_path.alias("source_path"), position.alias("position"), *cols))
+    return found
 
 
 def parse_ledger_text(rows: DataFrame) -> DataFrame:
-    """Typed ledger rows from ledger-layout text; ``valid`` is false when the date or amount is unreadable.
+    """Typed ledger rows from ledger-layout text; ``valid`` is false when a date or amount does not parse.
+
+    A missing date or amount is NULL and valid.
 
     Other columns of ``rows`` (such as an order or a source id) are kept.
     """
     extra = [c for c in rows.columns if c not in LEDGER_HEADER.values()]
+
+    def reads(text, parse):
+        return text.isNull() | parse(text).isNotNull()
+
     return rows.select(
         *extra,
         F.col("household").try_cast("bigint").alias("household_id"),
@@ -51,7 +70,8 @@ def parse_ledger_text(rows: DataFrame) -> DataFrame:
         "type",
         parse_plain_decimal(F.col("amount")).alias("amount"),
         "memo",
-    ).withColumn("valid", F.col("txn_date").isNotNull() & F.col("amount").isNotNull())
+        (reads(F.col("transaction_date"), parse_mdy) & reads(F.col("amount"), parse_plain_decimal)).alias("valid"),
+    )
 
 
 def render_ledger_text(ledger: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ be set aside with a reason instead of stopping an import.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.constants import (
@@ -34,7 +34,7 @@ BANK_HEADER = {
     "Date": "date",
     "Status": "status",
     "Type": "type",
-    "Check Number": "check_number",
+    "CheckNumber": "check_number",
     "Description": "description",
     "Withdrawal": "withdrawal",
     "Deposit": "deposit",
@@ -52,83 +52,105 @@ def card_label(path):
     return F.substring_index(file_name(path), "_", 1)
 
 
-# Widest CSV layout read, in fields per line.
-MAX_CSV_FIELDS = 32
-
-
-# A comma outside double quotes: followed by an even number of quote characters.
-FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Columns that a statement file needs for its lines to become ledger rows.
+NEEDED_COLUMNS = {
+    "card": ["Transaction Date", "Description", "Category", "Type", "Amount"],
+    "bank": ["Date", "Description", "Type", "Withdrawal", "Deposit"],
+}
+HEADERS = {"card": CARD_HEADER, "bank": BANK_HEADER}
 
+# A record: everything up to a line break outside quotes.
+CSV_RECORD = r'(?:[^"\n]++|"[^"]*+")++'
+CSV_OPTIONS = {"escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
 
-def with_csv_fields(df: DataFrame, line: str, out: str) -> DataFrame:
-    """Add ``out``: the CSV line's fields as an array of text.
 
-    Commas inside double quotes do not separate fields; surrounding quotes
-    are removed and doubled quotes read as one; blank cells are NULL; a
-    trailing carriage return is ignored.
-    """
-    text = F.regexp_replace(F.col(line), "\r$", "")
-    parts = F.split(text, FIELD_SEPARATOR, -1)
+def field_count(record: Column) -> Column:
+    """Number of fields of a CSV record: the commas outside quotes, and one."""
+    return F.length(F.regexp_replace(record, r'"[^"]*+"|[^",]++', "")) + 1
 
-    def clean(field):
-        unquoted = F.when(
-            field.rlike('^".*"$'), F.regexp_replace(F.regexp_replace(field, '^"|"$', ""), '""', '"')
-        ).otherwise(field)
-        return F.when(F.trim(field) == "", F.lit(None).cast("string")).otherwise(unquoted)
 
-    return df.withColumn(out, F.slice(F.transform(parts, clean), 1, MAX_CSV_FIELDS))
+def csv_fields(record: Column, width: int) -> Column:
+    """The first ``width`` fields of a CSV record as an array; empty and missing ones are NULL."""
+    schema = ", ".join(f"f{i} string" for i in range(width))
+    # Within transform() the record is parsed once, not once for each field.
+    parsed = F.array(F.from_csv(record, schema, CSV_OPTIONS))
+    return F.get(F.transform(parsed, lambda x: F.array(*[x.getField(f"f{i}") for i in range(width)])), F.lit(0))
 
 
-def read_csv_lines(spark: SparkSession, paths, header_map: dict[str, str]) -> DataFrame:
-    """CSV files as text lines, each bound to columns by its own file's header.
+def open_statement_files(files: DataFrame) -> DataFrame:
+    """Whole statement files (path, household_id, layout, content) split into records, with a reason if unreadable.
 
-    Files may order their columns differently; each line's fields are
-    matched to the names in the first line of the same file. Columns a file
-    lacks are NULL. ``line_no`` is the physical line number (2 for the first
-    line after the header), from the split offset and the order of lines
-    within the split. A file that cannot be read is skipped; quoted fields
-    must not span lines.
+    ``records`` holds the file's records as text, the header first, without empty
+    lines. ``reason`` is NULL for a readable file, else the first that applies of
+    ``empty`` (no header), ``open quote`` (a quoted field never ends), ``missing
+    column`` and ``too many fields`` (a record has more of them than the header).
     """
-    text = spark.read.option("ignoreCorruptFiles", True).text(paths)
-    lines = text.select(
-        F.col("value"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_mid"),
+    content = F.regexp_replace(F.coalesce("content", F.lit("")), "^\ufeff", "")
+    quotes = F.length("content") - F.length(F.replace(F.col("content"), F.lit('"'), F.lit("")))
+    lines = F.transform(F.regexp_extract_all("content", F.lit(CSV_RECORD), F.lit(0)), lambda x: F.regexp_replace(x, "\r$", ""))
+    split = files.select("path", "household_id", "layout", content.alias("content")).select(
+        "path", "household_id", "layout",
+        (quotes % 2 == 1).alias("open"),
+        F.rlike("content", F.lit(r"[^\r\n]")).alias("filled"),
+        F.when(quotes % 2 == 0, F.filter(lines, lambda x: x != "")).alias("records"),
     )
-    order = Window.partitionBy("_path").orderBy("_block", "_mid")
-    lines = lines.withColumn("line_no", F.row_number().over(order).cast("int"))
-    first = lines.where(F.col("line_no") == 1).select(
-        "_path", F.regexp_replace("value", "^\ufeff", "").alias("_header")
+    split = split.withColumn("header", F.get("records", F.lit(0)))
+    width = split.agg(F.max(field_count(F.col("header")))).first()[0] or 1
+    names = split.withColumn("names", csv_fields(F.col("header"), width))
+    lacks = F.lit(False)
+    for layout, needed in NEEDED_COLUMNS.items():
+        known = F.size(F.array_intersect("names", F.array(*map(F.lit, needed)))) == len(needed)
+        lacks = lacks | ((F.col("layout") == layout) & ~known)
+    wide = F.exists("records", lambda x: field_count(x) > field_count(F.col("header")))
+    reason = (
+        F.when(~F.col("filled"), "empty")
+        .when(F.col("open"), "open quote")
+        .when(lacks, "missing column")
+        .when(wide, "too many fields")
     )
-    headers = with_csv_fields(first, "_header", "_names").select("_path", "_names")
-    body = lines.where((F.col("line_no") > 1) & (F.trim("value") != "")).join(headers, "_path")
-    body = with_csv_fields(body, "value", "_fields")
+    return names.select("path", "household_id", "layout", "names", "records", reason.alias("reason"))
+
+
+def statement_lines(opened: DataFrame, layout: str) -> DataFrame:
+    """The records of the readable files of a layout as statement lines, bound to columns by each file's header.
+
+    ``line_no`` numbers a file's records from 1, the header not counted. Columns
+    that a file lacks are NULL.
+    """
+    good = opened.where((F.col("layout") == layout) & F.col("reason").isNull())
+    width = good.agg(F.max(F.size("names"))).first()[0] or 1
+    records = good.select("path", "household_id", "names", F.posexplode("records").alias("line_no", "record")).where("line_no > 0")
+    fields = records.withColumn("fields", csv_fields(F.col("record"), width))
     cols = []
-    for header, name in header_map.items():
-        pos = F.array_position(F.col("_names"), F.lit(header)).cast("int")
-        cols.append(F.when(pos > 0, F.element_at(F.col("_fields"), pos)).alias(name))
-    source_path = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
-    hh = F.regexp_extract(source_path, r"/h([0-9]+)/", 1)
-    return body.select(
-        source_path.alias("source_path"),
-        "line_no",
-        F.when(hh != "", hh.cast("bigint")).alias("household_id"),
-        *cols,
-    )
+    for header, name in HEADERS[layout].items():
+        at = F.array_position("names", F.lit(header)).cast("int")
+        cols.append(F.get("fields", at - 1).alias(name))
+    return fields.select(F.col("path").alias("source_path"), "line_no", "household_id", *cols)
 
 
-def read_card_csv(spark: SparkSession, paths) -> DataFrame:
-    """Card statement CSV files (header row, any column order per file) in the ``card_lines`` layout.
+def read_statement_files(spark: SparkSession, paths, layout: str) -> DataFrame:
+    """Statement files from storage, whole, for ``open_statement_files``.
 
     The household comes from an ``h<id>`` folder in the path.
     """
-    return read_csv_lines(spark, paths, CARD_HEADER)
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    household = F.regexp_extract(path, r"/h([0-9]+)/", 1)
+    return spark.read.text(paths, wholetext=True).select(
+        path.alias("path"), F.when(household != "", household.cast("bigint")).alias("household_id"),
+        F.lit(layout).alias("layout"), F.col("value").alias("content"),
+    )
+
+
+def read_card_csv(spark: SparkSession, paths) -> DataFrame:
+    """The lines of readable card statement files in the ``card_lines`` layout; ``line_no`` 2 is the first after the header."""
+    opened = open_statement_files(read_statement_files(spark, paths, "card"))
+    return statement_lines(opened, "card").withColumn("line_no", F.col("line_no") + 1)
 
 
 def read_bank_csv(spark: SparkSession, paths) -> DataFrame:
-    """Bank statement CSV files in the ``bank_lines`` layout."""
-    return read_csv_lines(spark, paths, BANK_HEADER)
+    """The lines of readable bank statement files in the ``bank_lines`` layout."""
+    opened = open_statement_files(read_statement_files(spark, paths, "bank"))
+    return statement_lines(opened, "bank").withColumn("line_no", F.col("line_no") + 1)
 
 
 def not_card_payment(description):
@@ -165,8 +187,8 @@ def parse_card_lines(card_lines: DataFrame) -> DataFrame:
 
 
 def _bank_side(text):
-    cleaned = F.trim(F.translate(text, "$,", ""))
-    blank = text.isNull() | (cleaned == "")
+    cleaned = F.translate(text, "$,", "")
+    blank = text.isNull() | (F.trim(cleaned) == "")
     value = F.when(cleaned.rlike(PLAIN_DECIMAL), cleaned.try_cast(STORED_MONEY))
     return F.when(blank, F.lit(0).cast(STORED_MONEY)).otherwise(value)
 

@@ -63,6 +63,15 @@ SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("deposit", "string"),
         ("running_balance", "string"),
     ],
+    "statement_files": [("path", "string"), ("household_id", "bigint"), ("layout", "string"), ("content", "string")],
+    "goal_requests": [
+        ("request_id", "bigint"),
+        ("requested_at", "timestamp_ntz"),
+        ("household_id", "bigint"),
+        ("description", "string"),
+        ("breakdown", "string"),
+        ("effective_date", "string"),
+    ],
     "categories": [("category", "string"), ("category_group", "string")],
     "rules": [("priority", "int"), ("keyword", "string"), ("category", "string")],
     "overrides": [

@@ -20,7 +20,7 @@ CARD_CSV = """Transaction Date,Post Date,Description,Category,Type,Amount,Memo
 03/06/2024,03/06/2024,AUTOMATIC PAYMENT - THANK,,Payment,500.00,
 02/30/2024,03/01/2024,CORNER SHOP,Groceries,Sale,-1.00,
 """
-BANK_CSV = """Date,Status,Type,Check Number,Description,Withdrawal,Deposit,RunningBalance
+BANK_CSV = """Date,Status,Type,CheckNumber,Description,Withdrawal,Deposit,RunningBalance
 03/01/2024,Posted,ACH,,ACME PAYROLL,,"$3,000.00",
 03/06/2024,Posted,ACH,,Chase Credit Crd,$500.00,,
 03/07/2024,Posted,TRANSFER,,TO BROKERAGE,$100.00,,
@@ -123,11 +123,11 @@ def test_ledger_csv_bulk_load(spark):
     with open(path, "w") as f:
         f.write(LEDGER_CSV)
     parsed = parse_ledger_text(read_ledger_csv(spark, [path]))
-    loaded = ingest.bulk_load(parsed, ["source_path", "line_no"]).collect()
+    loaded = ingest.bulk_load(parsed, ["source_path", "position"]).collect()
     # One of the two complete-key copies, both rows with a NULL card, no invalid rows.
     assert sorted((r.description, r.memo) for r in loaded) == [("CORNER SHOP", None), ("manual fix", None), ("manual fix", None)]
     assert sorted(r.id for r in loaded) == [1, 2, 3]
-    report = {r.status: r.rows for r in ingest.bulk_load_report(parsed, ["source_path", "line_no"]).collect()}
+    report = {r.status: r.rows for r in ingest.bulk_load_report(parsed, ["source_path", "position"]).collect()}
     assert report == {"inserted": 3, "duplicate": 1, "invalid": 2}
 
 
