@@ -27,7 +27,7 @@ stats AS (
     GROUP BY p.id, p.household_id, p.parses
 ),
 flags AS (
-    SELECT id, household_id, parses, entries,
+    SELECT id, household_id, parses, entries, nonzero,
            parses AND nulls = 0 AND negatives = 0 AND nonzero > 0 AND total <= 1 + 1e-9 AS valid,
            CASE WHEN parses THEN 1 - total END AS unallocated
     FROM stats

@@ -128,3 +128,38 @@ def test_household_without_dated_rows_gets_no_allocation(spark, cats):
     g = spark.createDataFrame(
         [(1, 5, "g", '{"Category1": 1}', dt.date(2023, 1, 1), None, dt.datetime(2023, 1, 1))], GOALS)
     assert goals.allocate_surplus(ledger, g, cats, "2024-01-01").count() == 0
+
+
+def test_requested_goals_are_created_once(spark):
+    """Requests and ledger rows are made up for the test."""
+    import tempfile
+
+    from ledgerlake.plans.goals import run_goal_creation
+    from ledgerlake.sources.tables import table_schema
+
+    stamp = dt.datetime(2024, 1, 1)
+    asked = [
+        (1, stamp, 1, "House", '{"Savings": 0.5} junk', "2024-01-01"), (2, stamp, 1, "House", '{"Savings": 0.5, "Car": 0.25}', "2024-1-1"),
+        (3, stamp, 2, "House", '{"Savings": 0.5}', "2024-01-01"), (4, stamp, 1, "Boat", '{"Savings": 0.5}', "2024-02-30"),
+        (5, stamp, 1, "Trip", '{"Savings": "0.5"}', "2024-01-01"), (6, stamp, 1, "Zero", '{"Savings": 0}', "2024-01-01"),
+    ]
+    requests = spark.createDataFrame(asked, table_schema("goal_requests"))
+    old = [(7, 1, "Old", '{"Savings": 1}', dt.date(2030, 1, 1), None, stamp)]
+    stored = spark.createDataFrame(old, table_schema("goals"))
+    items = spark.createDataFrame([], table_schema("goal_items"))
+    ledger = spark.createDataFrame([(1, 1, None, dt.date(2024, 2, 3), "pay", "Salary", None, Decimal("100.00"), None)], table_schema("ledger"))
+    categories = spark.createDataFrame([("Salary", "Revenue")], table_schema("categories"))
+    added, refused = goals.add_goals(stored, requests, categories)
+    report = goals.goal_creation_report(requests, added, refused, goals.allocate_surplus(ledger, added.drop("request_id"), categories))
+    got = {r.request_id: tuple(r)[1:] for r in report.collect()}
+    nothing = (None, None, 0, Decimal("0.00"))
+    assert got == {
+        1: ("bad breakdown", *nothing), 2: ("created", 8, dt.date(2024, 1, 1), 4, Decimal("75.00")), 3: ("duplicate description", *nothing),
+        4: ("no start date", *nothing), 5: ("bad breakdown", *nothing), 6: ("bad breakdown", *nothing),
+    }
+    out = tempfile.mkdtemp(prefix="goals-")
+    first = run_goal_creation(spark, requests, ledger, stored, items, categories, f"{out}/1")
+    new_goals, new_items = spark.read.parquet(first["goals"]), spark.read.parquet(first["goal_items"])
+    assert sorted(r.id for r in new_goals.collect()) == [7, 8] and sorted(r.id for r in new_items.collect()) == [1, 2, 3, 4]
+    second = run_goal_creation(spark, requests, ledger, new_goals, new_items, categories, f"{out}/2")
+    assert spark.read.parquet(second["goals"]).count() == 2 and spark.read.parquet(second["goal_items"]).count() == 4
