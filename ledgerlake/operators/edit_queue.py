@@ -82,7 +82,8 @@ def apply_edit_requests(
 ) -> EditResult:
     """Apply every queued request in ``request_id`` order."""
     dim = CategoryDimension.from_frame(categories)
-    known_ids = ledger.select(F.col("id").alias("transaction_id")).distinct().withColumn("_known", F.lit(True))
+    known_ids = edits.named_rows(ledger.select(F.col("id").alias("transaction_id")), edit_requests)
+    known_ids = known_ids.distinct().withColumn("_known", F.lit(True))
     req = edit_requests.join(known_ids, "transaction_id", "left")
 
     # Only the newest amortize request of a transaction counts.

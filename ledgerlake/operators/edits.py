@@ -65,10 +65,20 @@ def recategorize(ledger: DataFrame, flags: DataFrame, edit_requests: DataFrame)
     )
 
 
+def named_rows(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows whose ``transaction_id`` a request names.
+
+    The large table stands on the left, so that Spark can send it the few ids
+    instead of shuffling it; outer joins then meet only these rows.
+    """
+    return rows.join(requests.select("transaction_id").distinct(), "transaction_id", "left_semi")
+
+
 def refused_by_id(ledger: DataFrame, edit_requests: DataFrame, *actions: str) -> DataFrame:
     """Requests naming a transaction id that is not in the ledger."""
     req = requests_for(edit_requests, *actions)
-    return req.join(ledger.select(F.col("id").alias("transaction_id")), "transaction_id", "left_anti").select(
+    known = named_rows(ledger.select(F.col("id").alias("transaction_id")), req)
+    return req.join(known, "transaction_id", "left_anti").select(
         "request_id", "action", "transaction_id", F.lit("unknown transaction id").alias("reason")
     )
 
@@ -168,7 +178,7 @@ def refused_budgets(edit_requests: DataFrame, categories: DataFrame) -> DataFram
 def flag_transactions(ledger: DataFrame, flags: DataFrame, edit_requests: DataFrame) -> DataFrame:
     """Status of each flag request: unknown id, already flagged, or flagged now."""
     req = requests_for(edit_requests, "flag").select("request_id", "transaction_id", "requested_at")
-    known = ledger.select(F.col("id").alias("transaction_id")).distinct().withColumn("_known", F.lit(True))
+    known = named_rows(ledger.select(F.col("id").alias("transaction_id")), req).distinct().withColumn("_known", F.lit(True))
     flagged = flags.select("transaction_id").distinct().withColumn("_flagged", F.lit(True))
     df = req.join(known, "transaction_id", "left").join(flagged, "transaction_id", "left")
     fresh = df.where(F.col("_known") & F.col("_flagged").isNull())
@@ -219,7 +229,9 @@ def amortize_requests(ledger: DataFrame, edit_requests: DataFrame) -> DataFrame:
         F.col("id").alias("transaction_id"), F.col("household_id").alias("row_household"), "card", "txn_date",
         "description", "category", F.col("amount").alias("row_amount"), "memo",
     )
-    df = req.select("request_id", "transaction_id", "months", "household_id").join(rows, "transaction_id", "left")
+    df = req.select("request_id", "transaction_id", "months", "household_id").join(
+        named_rows(rows, req), "transaction_id", "left"
+    )
     reason = (
         F.when(F.col("months").isNull() | (F.col("months") < 1), F.lit("months must be at least 1"))
         .when(F.col("row_household").isNull(), F.lit("unknown transaction id"))

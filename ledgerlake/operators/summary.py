@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.constants import NO_BUDGET
-from ledgerlake.functions.dates import month_bounds, month_of
+from ledgerlake.functions.dates import in_period, month_bounds, month_of
 from ledgerlake.functions.money import MONEY, cents, from_cents, to_money
 from ledgerlake.functions.stats import percentile_cents
 from ledgerlake.functions.text import budget_phrase
@@ -140,8 +140,8 @@ def _period_sums(rollup: DataFrame, dim: CategoryDimension, period) -> DataFrame
 def month_category_totals(ledger: DataFrame, categories: DataFrame, period, rollup: DataFrame | None = None) -> DataFrame:
     """abs(signed total) of every known category in the period, per household; 0 without rows."""
     dim = CategoryDimension.from_frame(categories)
-    rollup = monthly_rollup(ledger, materialize=True) if rollup is None else rollup
-    households = rollup.select("household_id").distinct()
+    households = (ledger if rollup is None else rollup).select("household_id").distinct()
+    rollup = monthly_rollup(ledger.where(in_period(F.col("txn_date"), period))) if rollup is None else rollup
     grid = dim.explode_for(households)
     sums = _period_sums(rollup, dim, period)
     return grid.join(sums, ["household_id", "category"], "left").select(
