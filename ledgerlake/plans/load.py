@@ -19,7 +19,7 @@ def run_bulk_load(spark: SparkSession, paths, out_dir: str, ledger: DataFrame |
     only the first is kept (also against ``ledger`` when given).
     """
     parsed = parse_ledger_text(read_ledger_csv(spark, paths))
-    order = ["source_path", "line_no"]
+    order = ["source_path", "position"]
     loaded = ingest.bulk_load(parsed, order, ledger).select(*LEDGER_COLUMNS)
     out = {name: f"{out_dir}/{name}" for name in ("ledger", "load_report", "profile")}
     table = loaded if ledger is None else ledger.select(*LEDGER_COLUMNS).unionByName(loaded)
