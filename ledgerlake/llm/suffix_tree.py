@@ -13,6 +13,7 @@ over that share, and the tree can go to all executors.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.tables import stored
-from ledgerlake.llm.words import mix64, word_hashes
+from ledgerlake.llm.words import word_hashes
 
 LEAST_SHARE = 1e-5  # share of all words from which a sequence of words is kept: at most 100,000 of each length
 LEAST_COUNT = 4
@@ -31,16 +32,18 @@ DISCOUNT = 0.75
 DIVERGENCE = 12.0  # nats by which a context must improve its followers' probability over its suffix
 PRIOR = 0.1  # added to every word's count
 END = 1  # stands for the end of a document among the word hashes
+BLOCK_TOKENS = 1 << 19  # tokens looked up at a time; bounds the temporary arrays
+BITS = 21  # of a frequent word's number; three of them fit in a long
 
 _CODED = "batch long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, codes binary, words array<long>, counts array<long>"
 
 
-def sequence_keys(*words: np.ndarray) -> np.ndarray:
-    """A hash for each sequence of words, given the arrays of first words, second words and so on."""
-    total = words[0].copy()
+def sequence_numbers(*words: np.ndarray) -> np.ndarray:
+    """One number for each sequence of frequent words, given the arrays of first words, second words and so on; -1 if a word isn't frequent."""
+    total, known = words[0], words[0] >= 0
     for following in words[1:]:
-        total = mix64(total * np.uint64(0x9E3779B97F4A7C15) + following)
-    return total
+        total, known = (total << BITS) | following, known & (following >= 0)
+    return np.where(known, total, -1)
 
 
 def coded_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -48,17 +51,19 @@ def coded_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def run(batches):
         for k, batch in enumerate(batches):
+            if not batch.num_rows:
+                continue
             hashes, first = word_hashes(batch.column("text"))
             lengths = np.diff(first) + 1
-            tokens = np.insert(hashes, first[1:], np.uint64(END))  # each document ends with a token of its own
-            words, codes = np.unique(tokens, return_inverse=True)
+            hashes = np.insert(hashes, first[1:], np.uint64(END))  # each document ends with a token of its own
+            words, codes = np.unique(hashes, return_inverse=True)
             held = np.array(batch.column("held_out").to_pylist(), bool)
             counts = np.bincount(codes[np.repeat(~held, lengths)], minlength=len(words))
             one = lambda x, kind: pa.array([x], pa.list_(kind))
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([(TaskContext.get().partitionId() << 32) + k], pa.int64()), pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())), one(held, pa.bool_()),
-                    one(lengths, pa.int64()), pa.array([codes.astype("<u4").tobytes()], pa.binary()), one(words.view(np.int64), pa.int64()), one(counts, pa.int64()),
+                    one(lengths, pa.int64()), pa.array([pa.compress(codes.astype("<u4").tobytes(), "zstd", asbytes=True)], pa.binary()), one(words.view(np.int64), pa.int64()), one(counts, pa.int64()),
                 ],
                 [x.split()[0] for x in _CODED.split(", ")],
             )
@@ -67,6 +72,19 @@ def coded_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     return stored(rows.mapInArrow(run, _CODED), "coded-documents")
 
 
+def _codes(data: bytes, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of a batch's tokens among its distinct words, given how many each document has."""
+    return np.frombuffer(pa.decompress(data, 4 * int(lengths.sum()), "zstd", asbytes=True), "<u4")
+
+
+def _blocks(lengths: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Runs of whole documents of about BLOCK_TOKENS tokens: which documents, and which of the batch's tokens."""
+    ends = np.cumsum(lengths)
+    cuts = np.flatnonzero(np.diff((ends - 1) // BLOCK_TOKENS, prepend=-1, append=-1))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        yield slice(a, b), slice(int(ends[a] - lengths[a]), int(ends[b - 1]))
+
+
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where each wanted key is in the sorted keys; -1 where it isn't."""
     if not len(keys):
@@ -77,12 +95,12 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Level:
-    """Sequences of one length that are frequent: sorted keys and counts; for the last word given the others, discounted chances."""
+    """Sequences of one length that are frequent: sorted numbers and counts; for the last word given the others, discounted chances."""
 
-    keys: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
+    keys: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
     counts: np.ndarray = field(default_factory=lambda: np.empty(0))
     chances: np.ndarray = field(default_factory=lambda: np.empty(0))
-    states: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))  # the contexts that passed, sorted
+    states: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))  # the contexts that passed, sorted
     rests: np.ndarray = field(default_factory=lambda: np.empty(0))  # what each of them leaves to its suffix
 
 
@@ -107,8 +125,8 @@ def next_chances(levels: list[Level], words: list[np.ndarray], chances: np.ndarr
     for n, level in enumerate(levels, start=1):
         if len(words) <= n:
             break
-        state = _find(level.states, sequence_keys(*words[-n - 1 : -1]))
-        entry = _find(level.keys, sequence_keys(*words[-n - 1 :]))
+        state = _find(level.states, sequence_numbers(*words[-n - 1 : -1]))
+        entry = _find(level.keys, sequence_numbers(*words[-n - 1 :]))
         own = np.where(entry >= 0, level.chances[entry], 0.0) if len(level.keys) else 0.0
         rest = level.rests[state] if len(level.rests) else 1.0
         chances = np.where(state >= 0, own + rest * chances, chances)
@@ -120,46 +138,49 @@ def _count_sequences(coded: DataFrame, n: int, frequent: np.ndarray, shorter: np
 
     def run(batches):
         for batch in batches:
-            for row in batch.to_pylist():
-                words = np.array(row["words"], np.int64).view(np.uint64)
-                common = _find(frequent, words) >= 0
-                codes = np.frombuffer(row["codes"], "<u4")
-                lengths = np.array(row["lengths"])
-                usable = common[codes] & np.repeat(~np.array(row["held_out"], bool), lengths)
-                place = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-                at = np.flatnonzero(place >= n - 1)
-                for back in range(n):
-                    at = at[usable[at - back]]
-                parts = [words[codes[at - back]] for back in range(n - 1, -1, -1)]
-                if n > 2:
-                    both = (_find(shorter, sequence_keys(*parts[1:])) >= 0) & (_find(shorter, sequence_keys(*parts[:-1])) >= 0)
-                    parts = [x[both] for x in parts]
-                _, first, counts = np.unique(sequence_keys(*parts), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([*(pa.array(x[first].view(np.int64)) for x in parts), pa.array(counts)], [*names, "count"])
-
-    names = [f"word{k}" for k in range(n)]
-    found = coded.select("words", "codes", "lengths", "held_out").mapInArrow(run, ", ".join(f"{x} long" for x in [*names, "count"]))
-    return found.groupBy(*names).agg(F.sum("count").alias("count"))
-
-
-def fit_tree(coded: DataFrame, totals: DataFrame, n_tokens: int, n_words: int, depth: int = 2) -> list[Level]:
-    """The levels of the tree, from contexts of one word up."""
+            for words, data, lengths, held_out in zip(*(batch.column(x) for x in ("words", "codes", "lengths", "held_out"))):
+                lengths = lengths.values.to_numpy()
+                known = _find(frequent, words.values.to_numpy().view(np.uint64))
+                codes, held_out = _codes(data.as_py(), lengths), held_out.values.to_numpy(zero_copy_only=False)
+                for docs, tokens in _blocks(lengths):
+                    numbers, size = known[codes[tokens]], lengths[docs]
+                    numbers[np.repeat(held_out[docs], size)] = -1
+                    place = np.arange(len(numbers)) - np.repeat(np.cumsum(size) - size, size)
+                    at = np.flatnonzero(place >= n - 1)
+                    for back in range(n):
+                        at = at[numbers[at - back] >= 0]
+                    parts = [numbers[at - back] for back in range(n - 1, -1, -1)]
+                    if n > 2:
+                        both = (_find(shorter, sequence_numbers(*parts[1:])) >= 0) & (_find(shorter, sequence_numbers(*parts[:-1])) >= 0)
+                        parts = [x[both] for x in parts]
+                    sequences, counts = np.unique(sequence_numbers(*parts), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(sequences), pa.array(counts)], ["sequence", "count"])
+
+    found = coded.select("words", "codes", "lengths", "held_out").mapInArrow(run, "sequence long, count long")
+    return found.groupBy("sequence").agg(F.sum("count").alias("count"))
+
+
+def fit_tree(coded: DataFrame, totals: DataFrame, n_tokens: int, n_words: int) -> tuple[np.ndarray, list[Level]]:
+    """The hashes of the frequent words, sorted, and the levels of the tree, from contexts of one word to those of two."""
     floor = max(LEAST_COUNT, LEAST_SHARE * n_tokens)
-    common = totals.where(F.col("count") >= floor).toPandas().sort_values("word", key=lambda x: x.astype("int64").to_numpy().view(np.uint64))
-    keys, counts = common["word"].to_numpy(np.int64).view(np.uint64), common["count"].to_numpy(float)
-    chance = lambda words: (counts[_find(keys, words)] + PRIOR) / (n_tokens + PRIOR * (n_words + 1))
+    common = totals.where(F.col("count") >= floor).toPandas()
+    frequent = common["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(frequent)
+    frequent, counts = frequent[order], common["count"].to_numpy(float)[order]
+    chances = (counts + PRIOR) / (n_tokens + PRIOR * (n_words + 1))
     levels: list[Level] = []
-    shorter, shorter_counts = keys, counts
-    for n in range(2, depth + 2):
-        found = _count_sequences(coded, n, keys, shorter).where(F.col("count") >= floor).toPandas()
+    shorter, shorter_counts = np.arange(len(frequent)), counts
+    for n in (2, 3):
+        found = _count_sequences(coded, n, frequent, shorter).where(F.col("count") >= floor).toPandas()
         if not len(found):
             break
-        parts = [found[f"word{k}"].to_numpy(np.int64).view(np.uint64) for k in range(n)]
-        contexts = sequence_keys(*parts[:-1])
-        suffix = next_chances(levels, parts[1:], chance(parts[-1]))
-        levels.append(fit_level(sequence_keys(*parts), found["count"].to_numpy(float), contexts, shorter_counts[_find(shorter, contexts)], suffix))
+        sequences = found["sequence"].to_numpy(np.int64)
+        parts = [(sequences >> BITS * back) & ((1 << BITS) - 1) for back in range(n - 1, -1, -1)]
+        contexts = sequence_numbers(*parts[:-1])
+        suffix = next_chances(levels, parts[1:], chances[parts[-1]])
+        levels.append(fit_level(sequences, found["count"].to_numpy(float), contexts, shorter_counts[_find(shorter, contexts)], suffix))
         shorter, shorter_counts = levels[-1].keys, levels[-1].counts
-    return levels
+    return frequent, levels
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -175,27 +196,32 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     listed = coded.select("batch", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "of")).select("batch", "place", F.col("of.words").alias("word"), F.col("of.counts").alias("count"))
     totals = stored(listed.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     n_tokens, n_words = totals.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-    levels = fit_tree(coded, totals, n_tokens, n_words)
+    frequent, levels = fit_tree(coded, totals, n_tokens, n_words)
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         row = left.iloc[0]
         counts = np.zeros(len(right))
         counts[right["place"]] = right["count"]
-        words = np.asarray(row["words"], np.int64).view(np.uint64)
-        codes, lengths = np.frombuffer(row["codes"], "<u4"), np.asarray(row["lengths"])
+        lengths = np.asarray(row["lengths"])
+        codes = _codes(row["codes"], lengths)
         # Without any document to learn from, all tokens are equally unlikely.
-        chances = ((counts + PRIOR) / (n_tokens + PRIOR * (n_words + 1)))[codes]
-        first = np.cumsum(lengths) - lengths
-        place, tokens = np.arange(len(codes)) - np.repeat(first, lengths), words[codes]
-        scores = chances.copy()
-        for before in range(1, len(levels) + 1):
-            at = np.flatnonzero(place == before) if before < len(levels) else np.flatnonzero(place >= before)
-            scores[at] = next_chances(levels, [tokens[at - back] for back in range(before, -1, -1)], chances[at])
-        summed = lambda x: np.add.reduceat(x, first)
+        by_word = (counts + PRIOR) / (n_tokens + PRIOR * (n_words + 1))
+        number = _find(frequent, np.asarray(row["words"], np.int64).view(np.uint64))
+        found = []
+        for docs, tokens in _blocks(lengths):
+            some, size = codes[tokens], lengths[docs]
+            first = np.cumsum(size) - size
+            place, numbers, chances = np.arange(len(some)) - np.repeat(first, size), number[some], by_word[some]
+            scores = chances.copy()
+            for before in range(1, len(levels) + 1):
+                at = np.flatnonzero(place == before) if before < len(levels) else np.flatnonzero(place >= before)
+                scores[at] = next_chances(levels, [numbers[at - back] for back in range(before, -1, -1)], chances[at])
+            found.append([np.add.reduceat(x, first) for x in ((counts > 0)[some].astype(np.int64), np.log10(chances), np.log10(scores))])
+        n_known, base, score = map(np.concatenate, zip(*found))
         return pd.DataFrame(
             {
-                "doc_id": pd.array(row["doc_ids"], "Int64"), "held_out": row["held_out"], "n_tokens": lengths, "n_known": summed((counts > 0)[codes].astype(np.int64)),
-                "train_tokens": n_tokens, "base_score": summed(np.log10(chances)), "score": summed(np.log10(scores)),
+                "doc_id": pd.array(row["doc_ids"], "Int64"), "held_out": row["held_out"], "n_tokens": lengths, "n_known": n_known,
+                "train_tokens": n_tokens, "base_score": base, "score": score,
             }
         )
 
