@@ -3,8 +3,10 @@
 Requests of different kinds can touch the same ledger row (recategorize,
 recategorize a vendor, set the amount or memo, amortize). Each row's own
 requests are gathered, sorted by request id and folded with ``aggregate``,
-so the result equals applying the queue one request at a time. Flags are
-folded the same way per transaction id. The vendor map and budgets only
+so the result equals applying the queue one request at a time. Rows that an
+adjustment or an amortization creates take part in the vendor requests after it.
+Requests by id name rows of the stored ledger, and of several amortizations of a
+row the newest counts. Flags are folded the same way per transaction id. The vendor map and budgets only
 depend on their own requests and use the set-wise operators.
 """
 
@@ -72,6 +74,48 @@ def _step(state: Column, e: Column) -> Column:
     return F.struct(new_cat.alias("cat"), new_memo.alias("memo"), new_amount.alias("amount"), amort.alias("amort"))
 
 
+def _start(row: Column | None = None) -> Column:
+    """The state of a ledger row before its requests, from its columns or from a struct of them."""
+    of = F.col if row is None else row.getField
+    amortizations = F.array().cast("array<struct<request_id:bigint,n:int,installment:decimal(10,2),category:string>>")
+    return F.struct(of("category").alias("cat"), of("memo").alias("memo"), of("amount").alias("amount"), amortizations.alias("amort"))
+
+
+def _with_refusals(ledger: DataFrame, edit_requests: DataFrame) -> DataFrame:
+    """The requests with ``_known`` (their id is in the ledger) and ``_refusal``, why a request by id changes no row."""
+    rows = ledger.select(F.col("id").alias("transaction_id"), F.col("txn_date").alias("_date"), F.col("amount").alias("_amount"))
+    known = edits.named_rows(rows, edit_requests).dropDuplicates(["transaction_id"]).withColumn("_known", F.lit(True))
+    newest = edits.requests_for(edit_requests, "amortize").groupBy("transaction_id").agg(F.max("request_id").alias("_newest"))
+    # An amortization divides the amount that the row has by then.
+    amounts = edits.requests_for(edit_requests, "set_amount").join(newest, "transaction_id").where(F.col("request_id") < F.col("_newest"))
+    amounts = amounts.groupBy("transaction_id").agg(F.max_by(F.struct(F.col("amount").alias("v")), "request_id").alias("_set"))
+    req = edit_requests
+    for part in (known, newest, amounts):
+        req = req.join(part, "transaction_id", "left")
+    amount = F.when(F.col("_set").isNotNull(), F.col("_set.v")).otherwise(F.col("_amount"))
+    amortize = F.col("action") == "amortize"
+    refusal = (
+        F.when(F.col("action").isin(*ID_ACTIONS) & F.col("_known").isNull(), F.lit("unknown transaction id"))
+        .when(amortize & (F.col("months").isNull() | (F.col("months") < 1)), F.lit("months must be at least 1"))
+        .when(amortize & (F.col("request_id") != F.col("_newest")), F.lit("superseded by a later amortize request"))
+        .when(amortize & (F.col("_date").isNull() | amount.isNull()), F.lit("transaction has no date or amount"))
+    )
+    return req.withColumn("_refusal", refusal).drop("_date", "_amount", "_newest", "_set")
+
+
+def _edited_later(new_rows: DataFrame, vendor_requests: DataFrame) -> DataFrame:
+    """Created rows (by request_id and k) after the vendor requests that follow the one that created them."""
+    later = _event(vendor_requests.withColumn("id", F.col("request_id"))).withColumnRenamed("id", "_later")
+    later = later.join(vendor_requests.select(F.col("request_id").alias("_later"), F.col("household_id").alias("_h"), F.col("vendor").alias("_vendor")), "_later")
+    hit = (F.col("household_id") == F.col("_h")) & contains_literal(F.col("description"), F.col("_vendor")) & (F.col("_later") > F.col("request_id"))
+    grouped = new_rows.join(later, hit, "left").groupBy("request_id", "k").agg(
+        F.first(F.struct(*new_rows.columns)).alias("row"), F.array_sort(F.collect_list("e")).alias("events")
+    )
+    folded = grouped.withColumn("s", F.aggregate("events", _start(F.col("row")), _step))
+    changed = {"category": F.col("s.cat"), "memo": F.col("s.memo")}
+    return folded.select(*(changed.get(name, F.col("row").getField(name)).alias(name) for name in new_rows.columns))
+
+
 def apply_edit_requests(
     ledger: DataFrame,
     flags: DataFrame,
@@ -82,22 +126,10 @@ def apply_edit_requests(
 ) -> EditResult:
     """Apply every queued request in ``request_id`` order."""
     dim = CategoryDimension.from_frame(categories)
-    known_ids = edits.named_rows(ledger.select(F.col("id").alias("transaction_id")), edit_requests)
-    known_ids = known_ids.distinct().withColumn("_known", F.lit(True))
-    req = edit_requests.join(known_ids, "transaction_id", "left")
-
-    # Only the newest amortize request of a transaction counts.
-    amort = req.where(F.col("action") == "amortize")
-    newest = amort.groupBy("transaction_id").agg(F.max("request_id").alias("_newest"))
-    req = req.join(newest, "transaction_id", "left").withColumn(
-        "_superseded", (F.col("action") == "amortize") & (F.col("request_id") != F.col("_newest"))
-    )
-    months_bad = (F.col("action") == "amortize") & (F.col("months").isNull() | (F.col("months") < 1))
-    by_id_ok = req.where(
-        F.col("action").isin(*ROW_ACTIONS) & F.col("_known") & ~F.coalesce(F.col("_superseded"), F.lit(False)) & ~months_bad
-    ).withColumn("id", F.col("transaction_id"))
+    req = _with_refusals(ledger, edit_requests)
+    by_id_ok = req.where(F.col("action").isin(*ROW_ACTIONS) & F.col("_refusal").isNull()).withColumn("id", F.col("transaction_id"))
 
-    vendor_req = req.where((F.col("action") == "recategorize_vendor") & F.col("vendor").isNotNull())
+    vendor_req = edit_requests.where((F.col("action") == "recategorize_vendor") & F.col("vendor").isNotNull())
     rows = ledger.where(F.col("description").isNotNull()).select(F.col("id"), F.col("household_id").alias("_h"), "description")
     matched = rows.join(
         vendor_req.select("request_id", "action", "household_id", "vendor", "category", "amount", "memo", "months"),
@@ -106,15 +138,8 @@ def apply_edit_requests(
     events = _event(by_id_ok).unionByName(_event(matched))
     grouped = events.groupBy("id").agg(F.array_sort(F.collect_list("e")).alias("events"))
     base = ledger.join(grouped, "id", "left")
-    empty_amort = F.array().cast(
-        "array<struct<request_id:bigint,n:int,installment:decimal(10,2),category:string>>"
-    )
-    start = F.struct(
-        F.col("category").alias("cat"), F.col("memo").alias("memo"), F.col("amount").alias("amount"),
-        empty_amort.alias("amort"),
-    )
     folded = base.withColumn(
-        "s", F.when(F.col("events").isNull(), start).otherwise(F.aggregate("events", start, _step))
+        "s", F.when(F.col("events").isNull(), _start()).otherwise(F.aggregate("events", _start(), _step))
     )
     changed_ledger = folded.select(
         "id", "household_id", "card", "txn_date", "description", F.col("s.cat").alias("category"), "type",
@@ -140,7 +165,8 @@ def apply_edit_requests(
         "request_id", F.lit(1).alias("k"), "household_id", "card", "txn_date", "description", "category", "type",
         "amount", "memo",
     )
-    new_rows = number_rows(inst.unionByName(adjust), ["request_id", "k"], "id", next_id_base(ledger))
+    created = _edited_later(inst.unionByName(adjust), vendor_req)
+    new_rows = number_rows(created, ["request_id", "k"], "id", next_id_base(ledger))
     ledger_cols = ["id", "household_id", "card", "txn_date", "description", "category", "type", "amount", "memo"]
     next_ledger = changed_ledger.select(*ledger_cols).unionByName(new_rows.select(*ledger_cols))
 
@@ -198,9 +224,7 @@ def _outcomes(req: DataFrame, dim: CategoryDimension, flag_status: DataFrame, ed
     """One row per request: 'applied', 'refused' with a reason, or the flag status."""
     unknown_cat = F.col("category").isNotNull() & ~dim.is_known(F.col("category"))
     reason = (
-        F.when(F.col("action").isin(*ID_ACTIONS) & ~F.coalesce(F.col("_known"), F.lit(False)), F.lit("unknown transaction id"))
-        .when((F.col("action") == "amortize") & (F.col("months").isNull() | (F.col("months") < 1)), F.lit("months must be at least 1"))
-        .when(F.coalesce(F.col("_superseded"), F.lit(False)), F.lit("superseded by a later amortize request"))
+        F.when(F.col("_refusal").isNotNull(), F.col("_refusal"))
         .when((F.col("action") == "map_vendor") & (F.col("vendor").isNull() | unknown_cat), F.lit("missing vendor or unknown category"))
         .when((F.col("action") == "recategorize_vendor") & F.col("vendor").isNull(), F.lit("missing vendor"))
         .when((F.col("action") == "set_budget") & (F.col("household_id").isNull() | F.col("amount").isNull() | ~dim.is_known(F.col("category"))),

@@ -55,3 +55,70 @@ def test_queue_matches_single_action_operator(spark, sf001):
     got = res.ledger.join(single.select("id"), "id", "left_semi").select("id", "category", "memo")
     assert single.count() > 0
     assert got.exceptAll(single.select("id", "category", "memo")).count() == 0
+
+
+def _one_at_a_time(ledger, requests):
+    """The ledger after each request in turn, in plain Python; ids of new rows follow the requests."""
+    rows, stored = {r[0]: dict(zip(COLUMNS, r)) for r in ledger}, {r[0] for r in ledger}
+    refused = set()
+
+    def recategorize(row, category):
+        row["memo"] = (row["memo"] or "") + f". Recategorized by user from {row['category']}" + ("" if category else f". Set to NULL by user from {row['category']}")
+        row["category"] = category
+
+    for r in sorted(requests, key=lambda r: r["request_id"]):
+        row = rows.get(r.get("transaction_id")) if r.get("transaction_id") in stored else None
+        if r["action"] == "recategorize":
+            recategorize(row, r["category"])
+        elif r["action"] == "set_amount":
+            row["amount"] = r["amount"]
+        elif r["action"] == "recategorize_vendor":
+            for other in rows.values():
+                if other["household_id"] == r["household_id"] and r["vendor"] in (other["description"] or ""):
+                    recategorize(other, r["category"])
+        elif r["action"] == "adjust":
+            new = dict.fromkeys(COLUMNS) | {"id": max(rows) + 1, "txn_date": r["month"]}
+            rows[new["id"]] = new | {x: r.get(x) for x in ("household_id", "description", "category", "amount")}
+        elif row["txn_date"] is None or row["amount"] is None:
+            refused.add(r["request_id"])
+        else:
+            n, first = r["months"], row["txn_date"]
+            row["amount"] = row["amount"] / n
+            for k in range(2, n + 1):
+                memo = f" {k}/{n} amortized transaction. Original transaction ID: {row['id']}"
+                new = row | {"id": max(rows) + 1, "type": None, "memo": memo, "txn_date": first.replace(month=first.month + k - 1)}
+                rows[new["id"]] = new
+            row["memo"] = (row["memo"] or "") + f" 1/{n} amortized transaction."
+    return rows, refused
+
+
+COLUMNS = ["id", "household_id", "card", "txn_date", "description", "category", "type", "amount", "memo"]
+
+
+def test_queue_equals_one_request_at_a_time(spark):
+    day = dt.date(2024, 1, 5)
+    rows = [
+        (1, 1, "C", day, "GYM CLUB", "Home", "Sale", Decimal("-90.00"), "m"), (2, 1, "C", None, "GYM", "Home", "Sale", Decimal("-10.00"), None),
+        (3, 1, "C", day, "GYM", None, "Sale", None, None), (4, 2, "C", day, "GYM", "Home", "Sale", Decimal("-8.00"), ""), (5, 1, "C", day, None, "Home", "Sale", None, None),
+    ]
+    requests = [
+        dict(request_id=1, action="recategorize_vendor", household_id=1, vendor="GYM", category="Shopping"),
+        dict(request_id=2, action="amortize", transaction_id=1, months=3),
+        dict(request_id=3, action="adjust", household_id=1, month=dt.date(2024, 3, 1), description="GYM refund", category="Home", amount=Decimal("5.00")),
+        dict(request_id=4, action="recategorize_vendor", household_id=1, vendor="GYM", category=None),
+        dict(request_id=5, action="amortize", transaction_id=2, months=2),
+        dict(request_id=6, action="amortize", transaction_id=3, months=2),
+        dict(request_id=7, action="set_amount", transaction_id=5, amount=Decimal("-6.00")),
+        dict(request_id=8, action="amortize", transaction_id=5, months=2),
+        dict(request_id=9, action="recategorize_vendor", household_id=1, vendor="CLUB", category="Home"),
+        dict(request_id=10, action="adjust", household_id=1, month=dt.date(2024, 4, 1), description="GYM CLUB", category="Home", amount=Decimal("1.00")),
+        dict(request_id=11, action="recategorize", transaction_id=4, category="Shopping"),
+    ]
+    expected, refused = _one_at_a_time(rows, requests)
+    flags = spark.createDataFrame([], "transaction_id bigint, created_at timestamp_ntz")
+    vendor_map = spark.createDataFrame([], "id bigint, household_id bigint, vendor string, category string")
+    budgets = spark.createDataFrame([], "id bigint, household_id bigint, category string, budget int, set_at timestamp_ntz")
+    categories = spark.createDataFrame([("Home", "Non-discretionary"), ("Shopping", "Discretionary")], "category string, category_group string")
+    got = apply_edit_requests(spark.createDataFrame(rows, LEDGER), flags, vendor_map, budgets, categories, _req(spark, requests))
+    assert {r.id: r.asDict() for r in got.ledger.collect()} == expected
+    assert {r.request_id for r in got.outcomes.where("status = 'refused'").collect()} == refused == {5, 6}
