@@ -13,6 +13,7 @@ from ledgerlake.functions.money import MONEY, to_money
 from ledgerlake.operators import goals, ingest, outliers, reports, summary
 from ledgerlake.operators.edit_queue import EditResult
 from ledgerlake.operators.edit_queue import apply_edit_requests as apply_queue
+from ledgerlake.plans.goals import stored_goal_items
 from ledgerlake.session import reliable_checkpoint
 from ledgerlake.sources.tables import Tables, write_ledger
 
@@ -154,6 +155,6 @@ def close_month(spark: SparkSession, data_dir: str, out_dir: str, period=DEFAULT
     month_summary.write.mode("errorifexists").parquet(paths["month_summary"])
     extraordinary.write.mode("errorifexists").parquet(paths["extraordinary"])
     top.write.mode("errorifexists").parquet(paths["top_percentile"])
-    created = F.lit(now or dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
-    backfill.withColumn("created_at", created).write.mode("errorifexists").parquet(paths["goal_items_new"])
+    items = stored_goal_items(backfill, t.goal_items, now or dt.datetime.combine(end, dt.time()))
+    items.write.mode("errorifexists").parquet(paths["goal_items_new"])
     return paths

@@ -51,3 +51,14 @@ def test_edit_queue_writes_consistent_tables(spark, sf001):
     assert outcomes.count() == spark.read.parquet(f"{sf001}/edit_requests.parquet").count()
     summary_after = summary.month_summary(ledger, Tables(spark, sf001).categories, spark.read.parquet(paths["budgets"]), "2024-12")
     assert summary_after.count() > 0
+
+
+def test_closed_month_can_be_appended(spark, sf001):
+    t = Tables(spark, sf001)
+    paths = close.close_month(spark, sf001, tempfile.mkdtemp(prefix="close-") + "/2024-12")
+    new = spark.read.parquet(paths["goal_items_new"])
+    assert new.schema.simpleString() == t.goal_items.select(*new.columns).schema.simpleString() and set(new.columns) == set(t.goal_items.columns)
+    both = t.goal_items.unionByName(new)
+    assert new.count() > 0 and both.select("id").distinct().count() == both.count()
+    ledger = spark.read.parquet(paths["ledger"])
+    assert ledger.select("id").distinct().count() == ledger.count() > t.ledger.count()
