@@ -229,8 +229,11 @@ def _repeats_of(segments: DataFrame, level: int) -> DataFrame:
     totals = places.groupBy("gram", "digest").agg(F.sum("copies").alias("copies"))
     data = segments.groupBy("gram", "digest").agg(F.first("bytes").alias("bytes"))
     distinct = stored(totals.join(data, ["gram", "digest"]).withColumn("segment", F.monotonically_increasing_id()), "distinct-segments")
-    if level == len(GRAMS) - 1:  # each segment is one string
-        runs = distinct.where("copies > 1").select("segment", F.array(F.lit(0).cast("long"), (F.octet_length("bytes") - LENGTH + 1).cast("long")).alias("runs"))
+    if level == len(GRAMS) - 1:  # each segment is one string, or a run of one byte, which holds the same string several times
+        string = F.substring("bytes", 1, LENGTH)
+        within = distinct.where(F.octet_length("bytes") > LENGTH).select(string.alias("string")).distinct()  # one for each byte value at most
+        again = distinct.where("copies = 1").join(F.broadcast(within), string == F.col("string"), "left_semi")
+        runs = distinct.where("copies > 1").unionByName(again).select("segment", F.array(F.lit(0).cast("long"), (F.octet_length("bytes") - LENGTH + 1).cast("long")).alias("runs"))
     else:
         crowded = stored(distinct.groupBy("gram").count().where(F.col("count") > SHARED_SEGMENTS).select("gram"), "crowded-grams")
         finer = not crowded.isEmpty()

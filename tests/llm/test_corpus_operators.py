@@ -77,7 +77,10 @@ def test_suffix_arrays():
 def test_repeated_strings_go(docs, none, most, monkeypatch):
     monkeypatch.setattr(repeats, "SHARED_SEGMENTS", most)
     n = repeats.LENGTH
-    data = [(i, (t or "").encode()) for i, t, _ in ROWS]
+    # Made-up runs of one byte, each length once; the run of n bytes repeats in the longer ones only.
+    lines = [(20, "-" * n), (21, "-" * (n + 30)), (22, sentence(7, 50) + "-" * (n + 75) + sentence(8, 50)), (23, "=" * (n + 1)), (24, "." * n), (25, "=" * (n + 9) + "." * (n - 1))]
+    docs = docs.unionByName(docs.sparkSession.createDataFrame([(i, t, "kept") for i, t in lines], docs.schema))
+    data = [(i, (t or "").encode()) for i, t, _ in ROWS] + [(i, t.encode()) for i, t in lines]
     times = Counter(x[k : k + n] for _, x in data for k in range(len(x) - n + 1))
     found = {r.doc_id: r for r in repeats.without_repeats(docs).collect()}
     for i, x in data:
