@@ -2,14 +2,15 @@
 
 A text's canonical form has no case, punctuation or copyright lines, and one
 spelling for words that are written in two ways. Documents whose entire text is
-a known licence are found by joining the digests of canonical forms; lines that
-only refer to a licence are matched against the canonical forms of the known
-notices. All of it is column expressions.
+a known licence are found by joining the digests of canonical forms; lines and
+file headers that only refer to a licence are matched against the canonical forms
+of the known notices. All of it is column expressions.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR
 PERFORMANCE OF THIS SOFTWARE.
 """
 
-# Entire licence texts by SPDX identifier.
+# Short licence texts by SPDX identifier.
 LICENCES = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -62,13 +63,29 @@ hereby granted, provided that the above copyright notice and this permission not
 hereby granted.
 """
     + _ISC_WARRANTY,
-    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+}
+
+# Titles that often stand above these texts.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License"],
+}
+
+TEXTS_DIR = Path(__file__).resolve().parent / "licence_texts"  # further entire texts: <SPDX identifier>.txt or <SPDX identifier>_<variant>.txt
+LAST_TERMS = "END OF TERMS AND CONDITIONS"  # what follows says how to apply a licence and is often left out
+
+# Notices of several lines, as they stand at the top of files.
+HEADERS = {
+    """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License.
-""",
+""": "Apache-2.0",
 }
 
 # Single lines that place a document under a licence.
@@ -96,14 +113,28 @@ def canonical_lines(text: Column) -> Column:
     return reduce(lambda x, pair: F.replace(x, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")), EQUIVALENT.items(), words)
 
 
+def one_line(lines: Column) -> Column:
+    """A canonical form as one run of words."""
+    return F.trim(F.regexp_replace(lines, r"\s+", " "))
+
+
 def canonical_digest(lines: Column) -> Column:
     """The SHA-256 of a canonical form as one run of words."""
-    return F.sha2(F.trim(F.regexp_replace(lines, r"\s+", " ")), 256)
+    return F.sha2(one_line(lines), 256)
+
+
+def licence_texts() -> list[tuple[str, str]]:
+    """Every known licence text with its identifier, also under its titles and without what follows its last terms."""
+    whole = [(text, name) for name, text in LICENCES.items()]
+    whole += [(path.read_text(encoding="utf-8"), path.stem.split("_")[0]) for path in sorted(TEXTS_DIR.glob("*.txt"))]
+    titled = [(f"{title}\n{text}", name) for text, name in whole for title in TITLES.get(name, [])]
+    terms = [(text[: text.index(LAST_TERMS)] + end, name) for text, name in whole if LAST_TERMS in text for end in ("", LAST_TERMS)]
+    return whole + titled + terms
 
 
 def known_licences(spark: SparkSession, texts: dict[str, str] | None = None) -> DataFrame:
     """Columns digest and licence, for ``texts`` by name or the licences and notices above."""
-    rows = [(text, name) for name, text in texts.items()] if texts is not None else [(text, name) for name, text in LICENCES.items()] + [*NOTICES.items()]
+    rows = [(text, name) for name, text in texts.items()] if texts is not None else licence_texts() + [*HEADERS.items(), *NOTICES.items()]
     table = spark.createDataFrame(rows, "text string, licence string")
     return table.groupBy(canonical_digest(canonical_lines(F.col("text"))).alias("digest")).agg(F.min("licence").alias("licence"))
 
@@ -115,8 +146,15 @@ def notice_map(spark: SparkSession) -> Column:
     return F.create_map(*(F.lit(value) for row in rows for value in row))
 
 
+def header_licences(spark: SparkSession, lines: Column) -> Column:
+    """The licences of the headers that a canonical form holds, however their lines are broken; null for each that it doesn't hold."""
+    headers = spark.createDataFrame([*HEADERS.items()], "text string, licence string")
+    rows = headers.select(one_line(canonical_lines(F.col("text"))), "licence").collect()  # one for each header above
+    return F.array(*(F.when(F.contains(one_line(lines), F.lit(text)), F.lit(name)) for text, name in rows))
+
+
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """The licence that each document's entire text is, and those that its lines refer to.
+    """The licence that each document's entire text is, and those that its lines and file headers refer to.
 
     ``known`` has a licence for each digest. A null text counts as empty and is no
     licence; repeated rows have a row each; an empty table gives no rows. Columns:
@@ -126,5 +164,5 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     known = known_licences(docs.sparkSession) if known is None else known
     lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
     named = F.transform(F.split("lines", "\n"), lambda line: F.try_element_at(notice_map(docs.sparkSession), F.trim(line)))
-    scanned = lines.select("doc_id", canonical_digest(F.col("lines")).alias("digest"), F.array_sort(F.array_distinct(F.array_compact(named))).alias("notices"))
+    scanned = lines.select("doc_id", canonical_digest(F.col("lines")).alias("digest"), F.array_sort(F.array_distinct(F.array_compact(F.concat(named, header_licences(docs.sparkSession, F.col("lines")))))).alias("notices"))
     return scanned.join(known, "digest", "left").select("doc_id", "digest", "licence", "notices")

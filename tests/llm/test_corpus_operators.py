@@ -135,6 +135,20 @@ def test_licences(spark, none):
     assert licences.scan_licences(none).count() == 0
 
 
+def test_entire_texts_of_longer_licences(spark):
+    read = lambda name: (licences.TEXTS_DIR / f"{name}.txt").read_text()
+    header = next(iter(licences.HEADERS))
+    apache = read("Apache-2.0")
+    texts = [
+        (apache.upper(), "Apache-2.0", ["Apache-2.0"]), (apache[: apache.index("APPENDIX")], "Apache-2.0", []), (read("GPL-3.0-only"), "GPL-3.0-only", []), (read("LGPL-2.1-only"), "LGPL-2.1-only", []),
+        (read("MPL-2.0"), "MPL-2.0", []), ("BSD 3-Clause License\n\nCopyright (c) 2020, A. Nobody\n\n" + read("BSD-3-Clause"), "BSD-3-Clause", []), ("MIT License\n\n" + licences.LICENCES["MIT"], "MIT", []),
+        ("# " + header.replace("\n", "\n# ") + "\n" + sentence(6, 9), None, ["Apache-2.0"]),
+    ]
+    table = spark.createDataFrame([(i, text) for i, (text, _, _) in enumerate(texts)], "doc_id long, text string")
+    found = licences.scan_licences(table).orderBy("doc_id").collect()
+    assert [(r.licence, r.notices) for r in found] == [(name, notices) for _, name, notices in texts]
+
+
 def test_language_model(docs, none):
     held = every_nth("doc_id", 10, 0)
     found = suffix_tree.score_documents(docs, held).collect()
