@@ -6,15 +6,15 @@ suffix. Next-word distributions give up a discount that goes to the suffix, down
 to smoothed word frequencies, so every text has a probability. Each word is scored
 by the longest state that its preceding words end with.
 
-Every word of the corpus is counted. Contexts and their followers are kept from a
-fixed share of the corpus upward, so that there can't be more of them than one
-over that share, and the tree can go to all executors.
+Every word of the corpus is counted. Sequences are kept from a fixed number of
+occurrences upward, however large the corpus is. The tree is a distributed table:
+batches of documents send their distinct sequences to be counted and get back what
+the tree knows of these alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -24,49 +24,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.tables import stored
-from ledgerlake.llm.words import word_hashes
+from ledgerlake.llm.words import mix64, word_hashes
+from ledgerlake.operators.ids import number_rows
 
-LEAST_SHARE = 1e-5  # share of all words from which a sequence of words is kept: at most 100,000 of each length
-LEAST_COUNT = 4
+LEAST_COUNT = 4  # occurrences from which a word or a sequence of words is kept
 DISCOUNT = 0.75
 DIVERGENCE = 12.0  # nats by which a context must improve its followers' probability over its suffix
 PRIOR = 0.1  # added to every word's count
 END = 1  # stands for the end of a document among the word hashes
-BLOCK_TOKENS = 1 << 19  # tokens looked up at a time; bounds the temporary arrays
-BITS = 21  # of a frequent word's number; three of them fit in a long
+BLOCK_TOKENS = 1 << 20  # tokens of a batch of documents, more only if one document has more
+BUCKET_TOKENS = 1 << 21  # tokens whose sequences are counted together
+BITS = 32  # of a kept word's number; two of them fit in a long
+_LOW = (1 << BITS) - 1
 
 _CODED = "batch long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, codes binary, words array<long>, counts array<long>"
 
 
-def sequence_numbers(*words: np.ndarray) -> np.ndarray:
-    """One number for each sequence of frequent words, given the arrays of first words, second words and so on; -1 if a word isn't frequent."""
-    total, known = words[0], words[0] >= 0
-    for following in words[1:]:
-        total, known = (total << BITS) | following, known & (following >= 0)
-    return np.where(known, total, -1)
-
-
 def coded_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """Batches of documents as numbers into the batch's own distinct words, with the words' counts outside of held-out documents."""
 
     def run(batches):
-        for k, batch in enumerate(batches):
+        k = 0
+        for batch in batches:
             if not batch.num_rows:
                 continue
             hashes, first = word_hashes(batch.column("text"))
-            lengths = np.diff(first) + 1
+            sizes = np.diff(first) + 1
             hashes = np.insert(hashes, first[1:], np.uint64(END))  # each document ends with a token of its own
-            words, codes = np.unique(hashes, return_inverse=True)
-            held = np.array(batch.column("held_out").to_pylist(), bool)
-            counts = np.bincount(codes[np.repeat(~held, lengths)], minlength=len(words))
+            doc_ids, all_held = batch.column("doc_id").to_pylist(), np.array(batch.column("held_out").to_pylist(), bool)
             one = lambda x, kind: pa.array([x], pa.list_(kind))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([(TaskContext.get().partitionId() << 32) + k], pa.int64()), pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())), one(held, pa.bool_()),
-                    one(lengths, pa.int64()), pa.array([pa.compress(codes.astype("<u4").tobytes(), "zstd", asbytes=True)], pa.binary()), one(words.view(np.int64), pa.int64()), one(counts, pa.int64()),
-                ],
-                [x.split()[0] for x in _CODED.split(", ")],
-            )
+            for docs, tokens in _blocks(sizes):
+                lengths, held = sizes[docs], all_held[docs]
+                words, codes = np.unique(hashes[tokens], return_inverse=True)
+                counts = np.bincount(codes[np.repeat(~held, lengths)], minlength=len(words))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([(TaskContext.get().partitionId() << 32) + k], pa.int64()), one(doc_ids[docs], pa.int64()), one(held, pa.bool_()),
+                        one(lengths, pa.int64()), pa.array([pa.compress(codes.astype("<u4").tobytes(), "zstd", asbytes=True)], pa.binary()), one(words.view(np.int64), pa.int64()), one(counts, pa.int64()),
+                    ],
+                    [x.split()[0] for x in _CODED.split(", ")],
+                )
+                k += 1
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
     return stored(rows.mapInArrow(run, _CODED), "coded-documents")
@@ -93,94 +91,99 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == wanted, at, -1)
 
 
-@dataclass
-class Level:
-    """Sequences of one length that are frequent: sorted numbers and counts; for the last word given the others, discounted chances."""
-
-    keys: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
-    counts: np.ndarray = field(default_factory=lambda: np.empty(0))
-    chances: np.ndarray = field(default_factory=lambda: np.empty(0))
-    states: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))  # the contexts that passed, sorted
-    rests: np.ndarray = field(default_factory=lambda: np.empty(0))  # what each of them leaves to its suffix
-
-
-def fit_level(sequences: np.ndarray, counts: np.ndarray, contexts: np.ndarray, context_counts: np.ndarray, suffix_chances: np.ndarray) -> Level:
-    """States from counted sequences, given each one's context with its count and the last word's chance after the context's suffix."""
-    order = np.argsort(sequences)
-    sequences, counts, contexts, context_counts, suffix_chances = (x[order] for x in (sequences, counts, contexts, context_counts, suffix_chances))
-    own = (counts - DISCOUNT) / context_counts
-    states, which = np.unique(contexts, return_inverse=True)
-    rests = np.clip(1 - np.bincount(which, weights=own, minlength=len(states)), 1e-9, 1)
-    totals = np.zeros(len(states))
-    totals[which] = context_counts
-    mixed = own + rests[which] * suffix_chances
-    seen = np.bincount(which, weights=counts, minlength=len(states))
-    divergence = np.bincount(which, weights=counts * np.log(mixed / suffix_chances), minlength=len(states)) + np.maximum(totals - seen, 0) * np.log(rests)
-    kept = divergence >= DIVERGENCE
-    return Level(sequences, counts, np.where(kept[which], own, 0.0), states[kept], rests[kept])
-
-
-def next_chances(levels: list[Level], words: list[np.ndarray], chances: np.ndarray) -> np.ndarray:
-    """Chances of the last of ``words``, given those before it, from its chance by frequency alone."""
-    for n, level in enumerate(levels, start=1):
-        if len(words) <= n:
-            break
-        state = _find(level.states, sequence_numbers(*words[-n - 1 : -1]))
-        entry = _find(level.keys, sequence_numbers(*words[-n - 1 :]))
-        own = np.where(entry >= 0, level.chances[entry], 0.0) if len(level.keys) else 0.0
-        rest = level.rests[state] if len(level.rests) else 1.0
-        chances = np.where(state >= 0, own + rest * chances, chances)
-    return chances
-
-
-def _count_sequences(coded: DataFrame, n: int, frequent: np.ndarray, shorter: np.ndarray) -> DataFrame:
-    """Sequences of n words outside of held-out documents of which all words, and all shorter sequences, are frequent."""
+_NUMBERED = "batch long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, codes binary, numbers array<long>, counts array<long>"
+_REQUEST = "bucket long, batch long, size long, contexts binary, lasts binary, counts binary"
 
-    def run(batches):
-        for batch in batches:
-            for words, data, lengths, held_out in zip(*(batch.column(x) for x in ("words", "codes", "lengths", "held_out"))):
-                lengths = lengths.values.to_numpy()
-                known = _find(frequent, words.values.to_numpy().view(np.uint64))
-                codes, held_out = _codes(data.as_py(), lengths), held_out.values.to_numpy(zero_copy_only=False)
-                for docs, tokens in _blocks(lengths):
-                    numbers, size = known[codes[tokens]], lengths[docs]
-                    numbers[np.repeat(held_out[docs], size)] = -1
-                    place = np.arange(len(numbers)) - np.repeat(np.cumsum(size) - size, size)
-                    at = np.flatnonzero(place >= n - 1)
-                    for back in range(n):
-                        at = at[numbers[at - back] >= 0]
-                    parts = [numbers[at - back] for back in range(n - 1, -1, -1)]
-                    if n > 2:
-                        both = (_find(shorter, sequence_numbers(*parts[1:])) >= 0) & (_find(shorter, sequence_numbers(*parts[:-1])) >= 0)
-                        parts = [x[both] for x in parts]
-                    sequences, counts = np.unique(sequence_numbers(*parts), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(sequences), pa.array(counts)], ["sequence", "count"])
-
-    found = coded.select("words", "codes", "lengths", "held_out").mapInArrow(run, "sequence long, count long")
-    return found.groupBy("sequence").agg(F.sum("count").alias("count"))
-
-
-def fit_tree(coded: DataFrame, totals: DataFrame, n_tokens: int, n_words: int) -> tuple[np.ndarray, list[Level]]:
-    """The hashes of the frequent words, sorted, and the levels of the tree, from contexts of one word to those of two."""
-    floor = max(LEAST_COUNT, LEAST_SHARE * n_tokens)
-    common = totals.where(F.col("count") >= floor).toPandas()
-    frequent = common["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(frequent)
-    frequent, counts = frequent[order], common["count"].to_numpy(float)[order]
-    chances = (counts + PRIOR) / (n_tokens + PRIOR * (n_words + 1))
-    levels: list[Level] = []
-    shorter, shorter_counts = np.arange(len(frequent)), counts
-    for n in (2, 3):
-        found = _count_sequences(coded, n, frequent, shorter).where(F.col("count") >= floor).toPandas()
-        if not len(found):
-            break
-        sequences = found["sequence"].to_numpy(np.int64)
-        parts = [(sequences >> BITS * back) & ((1 << BITS) - 1) for back in range(n - 1, -1, -1)]
-        contexts = sequence_numbers(*parts[:-1])
-        suffix = next_chances(levels, parts[1:], chances[parts[-1]])
-        levels.append(fit_level(sequences, found["count"].to_numpy(float), contexts, shorter_counts[_find(shorter, contexts)], suffix))
-        shorter, shorter_counts = levels[-1].keys, levels[-1].counts
-    return frequent, levels
+
+def _numbered(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+    """A batch with its words' numbers (0 if too rare) and counts in the whole corpus."""
+    found = np.zeros((2, len(right)), np.int64)
+    found[:, right["place"]] = right["number"], right["count"]
+    return left.drop(columns=["words", "counts"]).assign(numbers=[found[0]], counts=[found[1]])
+
+
+def _tokens(row: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A batch's tokens: numbers among its distinct words, numbers in the corpus, and places in their documents."""
+    lengths = np.asarray(row["lengths"])
+    codes = _codes(row["codes"], lengths)
+    return codes, np.asarray(row["numbers"])[codes], np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def _pairs(numbers: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """For each token, the number of the pair that ends with it; 0 if there is none or a word is rare."""
+    pairs = np.zeros(len(numbers), np.int64)
+    pairs[1:] = np.where((place[1:] > 0) & (numbers[1:] > 0) & (numbers[:-1] > 0), (numbers[:-1] << BITS) | numbers[1:], 0)
+    return pairs
+
+
+def _triples(pairs: np.ndarray, place: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """For each token, the place of the pair before it in ``kept`` (sorted) and its own number; -1 if not both of its pairs are kept."""
+    at = _find(kept, pairs)
+    triples = np.full(len(pairs), -1)
+    triples[1:] = np.where((place[1:] > 1) & (at[1:] >= 0) & (at[:-1] >= 0), (at[:-1] << BITS) | (pairs[1:] & _LOW), -1)
+    return triples
+
+
+def _requests(buckets: int):
+    """A function from a batch and its kept pairs (none yet: None) to its distinct pairs or triples, dealt to buckets by their hash."""
+
+    def run(left: pd.DataFrame, right: pd.DataFrame | None = None) -> pd.DataFrame:
+        row = left.iloc[0]
+        _, numbers, place = _tokens(row)
+        sequences = _pairs(numbers, place)
+        kept = None if right is None else np.sort(right["pair"].to_numpy(np.int64))
+        if kept is not None:
+            sequences = _triples(sequences, place, kept)
+        there = sequences > 0
+        learned = np.repeat(~np.asarray(row["held_out"], bool), row["lengths"])[there]
+        distinct, which = np.unique(sequences[there], return_inverse=True)
+        counts = np.bincount(which, weights=learned, minlength=len(distinct)).astype("<u4")
+        contexts, lasts = distinct >> BITS, (distinct & _LOW).astype("<u4")
+        if kept is not None:
+            contexts = kept[contexts]
+        bucket = (mix64(mix64(contexts.view(np.uint64)) + lasts) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        first = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+        packed = lambda x: pa.compress(x.tobytes(), "zstd", asbytes=True)
+        rows = [(int(bucket[at[0]]), row["batch"], len(at), packed(contexts[at]), packed(lasts[at]), packed(counts[at])) for at in np.split(order, first[1:]) if len(at)]
+        return pd.DataFrame(rows, columns=[x.split()[0] for x in _REQUEST.split(", ")])
+
+    return run
+
+
+def _count(rows: pd.DataFrame) -> pd.DataFrame:
+    """The sequences of a bucket that are frequent enough, and the batches that hold them."""
+    read = lambda name, kind: np.concatenate([np.frombuffer(pa.decompress(x, int(n) * np.dtype(kind).itemsize, "zstd", asbytes=True), kind) for x, n in zip(rows[name], rows["size"])])
+    contexts, lasts = read("contexts", "<i8"), read("lasts", "<u4")
+    order = np.lexsort((lasts, contexts))
+    contexts, lasts = contexts[order], lasts[order]
+    first = np.flatnonzero(np.concatenate(([True], (contexts[1:] != contexts[:-1]) | (lasts[1:] != lasts[:-1]))))
+    totals = np.add.reduceat(read("counts", "<u4")[order].astype(np.int64), first)
+    batches, ends = np.repeat(rows["batch"].to_numpy(), rows["size"])[order], np.append(first[1:], len(order))
+    kept = np.flatnonzero(totals >= LEAST_COUNT)
+    return pd.DataFrame({"context": contexts[first[kept]], "last": lasts[first[kept]].astype(np.int64), "count": totals[kept], "batches": [batches[first[i] : ends[i]] for i in kept]})
+
+
+def count_sequences(requests: DataFrame, purpose: str) -> DataFrame:
+    """context, last, count and batches of every sequence that the documents to learn from hold often enough."""
+    return stored(requests.groupBy("bucket").applyInPandas(_count, "context long, last long, count long, batches array<long>"), purpose)
+
+
+def fit_level(sequences: DataFrame, purpose: str) -> tuple[DataFrame, DataFrame]:
+    """The contexts that are states, with what each leaves to its suffix (rest), and the last words' own and mixed chances.
+
+    ``sequences`` has context, last, count, context_count and lower, the last word's
+    chance after the context's suffix.
+    """
+    sequences = stored(sequences.withColumn("own", (F.col("count") - DISCOUNT) / F.col("context_count")), f"{purpose}-sequences")
+    rests = sequences.groupBy("context").agg(F.least(F.greatest(1 - F.sum("own"), F.lit(1e-9)), F.lit(1.0)).alias("rest"))
+    gained = F.sum(F.col("count") * F.ln((F.col("own") + F.col("rest") * F.col("lower")) / F.col("lower")))
+    lost = F.greatest(F.max("context_count") - F.sum("count"), F.lit(0)) * F.ln(F.max("rest"))
+    states = sequences.join(rests, "context").groupBy("context").agg(F.max("rest").alias("rest"), (gained + lost).alias("divergence"))
+    states = stored(states.where(F.col("divergence") >= DIVERGENCE).select("context", "rest"), f"{purpose}-states")
+    own = F.when(F.col("rest").isNull(), 0.0).otherwise(F.col("own"))
+    chances = sequences.join(states, "context", "left").select("context", "last", "count", own.alias("own"), (own + F.coalesce("rest", F.lit(1.0)) * F.col("lower")).alias("chance"))
+    return states, chances
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -193,31 +196,60 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     alone) and score.
     """
     coded = coded_documents(docs, held_out)
-    listed = coded.select("batch", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "of")).select("batch", "place", F.col("of.words").alias("word"), F.col("of.counts").alias("count"))
+    listed = coded.select("batch", F.posexplode("words").alias("place", "word"), "counts").select(F.col("batch").alias("of_batch"), "place", "word", F.get("counts", F.col("place")).alias("count"))
     totals = stored(listed.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     n_tokens, n_words = totals.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-    frequent, levels = fit_tree(coded, totals, n_tokens, n_words)
+    by_count = lambda counts: (counts + PRIOR) / (n_tokens + PRIOR * (n_words + 1))  # without any document to learn from, all tokens are equally unlikely
+    common = number_rows(totals.where(F.col("count") >= LEAST_COUNT), [F.col("count").desc(), "word"], "number", rerunnable=True).select("word", "count", "number")
+    words = stored(common.unionByName(totals.where(F.col("count") < LEAST_COUNT).withColumn("number", F.lit(0).cast("long"))), "numbered-words")
+    known = listed.drop("count").join(words, "word").select("of_batch", "place", "number", "count")
+    numbered = stored(coded.groupBy("batch").cogroup(known.groupBy("of_batch")).applyInPandas(_numbered, _NUMBERED), "numbered-documents")
+
+    ask = _requests(n_tokens // BUCKET_TOKENS + 1)
+    pairs = count_sequences(numbered.mapInPandas(lambda frames: (ask(frame.iloc[i : i + 1]) for frame in frames for i in range(len(frame))), _REQUEST), "pairs")
+    pair = (F.shiftleft("context", BITS).bitwiseOR(F.col("last"))).alias("pair")
+    contexts = words.where("number > 0").select(F.col("number").alias("context"), F.col("count").alias("context_count"))
+    lasts = words.where("number > 0").select(F.col("number").alias("last"), by_count(F.col("count")).alias("lower"))
+    word_states, pair_chances = fit_level(pairs.drop("batches").join(contexts, "context").join(lasts, "last"), "pair")
+
+    holders = pairs.select(F.explode("batches").alias("of_batch"), pair)
+    triples = count_sequences(numbered.groupBy("batch").cogroup(holders.groupBy("of_batch")).applyInPandas(ask, _REQUEST), "triples")
+    contexts = pairs.select(pair.alias("context"), F.col("count").alias("context_count"))
+    lasts = pair_chances.select(F.col("context").alias("middle"), "last", F.col("chance").alias("lower"))
+    found = triples.drop("batches").withColumn("middle", F.col("context").bitwiseAND(F.lit(_LOW)))
+    pair_states, triple_chances = fit_level(found.join(contexts, "context").join(lasts, ["middle", "last"]).drop("middle"), "triple")
+
+    # What the tree knows of each batch's words, pairs and triples.
+    of_words = numbered.select(F.col("batch").alias("of_batch"), F.explode("numbers").alias("context")).where("context > 0").join(word_states, "context")
+    of_words = of_words.select("of_batch", F.lit(1).alias("length"), "context", F.lit(0).cast("long").alias("last"), F.lit(0.0).alias("own"), "rest")
+    of_pairs = pairs.select("context", "last", "batches", pair).join(pair_chances.select("context", "last", "own"), ["context", "last"]).join(pair_states.withColumnRenamed("context", "pair"), "pair", "left")
+    of_pairs = of_pairs.select(F.explode("batches").alias("of_batch"), F.lit(2).alias("length"), F.col("pair").alias("context"), F.lit(0).cast("long").alias("last"), "own", F.coalesce("rest", F.lit(1.0)).alias("rest"))
+    of_triples = triples.select("context", "last", "batches").join(triple_chances.where("own > 0").select("context", "last", "own"), ["context", "last"])
+    of_triples = of_triples.select(F.explode("batches").alias("of_batch"), F.lit(3).alias("length"), "context", "last", "own", F.lit(1.0).alias("rest"))
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         row = left.iloc[0]
-        counts = np.zeros(len(right))
-        counts[right["place"]] = right["count"]
-        lengths = np.asarray(row["lengths"])
-        codes = _codes(row["codes"], lengths)
-        # Without any document to learn from, all tokens are equally unlikely.
-        by_word = (counts + PRIOR) / (n_tokens + PRIOR * (n_words + 1))
-        number = _find(frequent, np.asarray(row["words"], np.int64).view(np.uint64))
-        found = []
-        for docs, tokens in _blocks(lengths):
-            some, size = codes[tokens], lengths[docs]
-            first = np.cumsum(size) - size
-            place, numbers, chances = np.arange(len(some)) - np.repeat(first, size), number[some], by_word[some]
-            scores = chances.copy()
-            for before in range(1, len(levels) + 1):
-                at = np.flatnonzero(place == before) if before < len(levels) else np.flatnonzero(place >= before)
-                scores[at] = next_chances(levels, [numbers[at - back] for back in range(before, -1, -1)], chances[at])
-            found.append([np.add.reduceat(x, first) for x in ((counts > 0)[some].astype(np.int64), np.log10(chances), np.log10(scores))])
-        n_known, base, score = map(np.concatenate, zip(*found))
+        codes, numbers, place = _tokens(row)
+        lengths, counts = np.asarray(row["lengths"]), np.asarray(row["counts"])
+        one, two, three = (right[right["length"] == n].sort_values(["context", "last"]) for n in (1, 2, 3))
+
+        def looked_up(keys: np.ndarray, values: pd.Series, wanted: np.ndarray, other: float) -> np.ndarray:
+            at = _find(keys, wanted)
+            return np.where(at >= 0, np.append(values.to_numpy(float), other)[at], other)
+
+        kept = two["context"].to_numpy(np.int64)
+        pairs = _pairs(numbers, place)
+        triples = _triples(pairs, place, kept)
+        base = by_count(counts)[codes]
+        chances = base.copy()
+        later = np.flatnonzero(place > 0)
+        rests = looked_up(one["context"].to_numpy(np.int64), one["rest"], np.asarray(row["numbers"]), 1.0)[codes]
+        chances[later] = looked_up(kept, two["own"], pairs[later], 0.0) + rests[later - 1] * chances[later]
+        later = np.flatnonzero(place > 1)
+        keys = (_find(kept, three["context"].to_numpy(np.int64)) << BITS) | three["last"].to_numpy(np.int64)
+        chances[later] = looked_up(keys, three["own"], triples[later], 0.0) + looked_up(kept, two["rest"], pairs[later - 1], 1.0) * chances[later]
+        first = np.cumsum(lengths) - lengths
+        n_known, base, score = (np.add.reduceat(x, first) for x in ((counts > 0)[codes].astype(np.int64), np.log10(base), np.log10(chances)))
         return pd.DataFrame(
             {
                 "doc_id": pd.array(row["doc_ids"], "Int64"), "held_out": row["held_out"], "n_tokens": lengths, "n_known": n_known,
@@ -225,6 +257,5 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             }
         )
 
-    known = listed.select(F.col("batch").alias("of_batch"), "place", "word").join(totals, "word").select("of_batch", "place", "count")
     columns = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return coded.drop("counts").groupBy("batch").cogroup(known.groupBy("of_batch")).applyInPandas(run, columns)
+    return numbered.groupBy("batch").cogroup(of_words.unionByName(of_pairs).unionByName(of_triples).groupBy("of_batch")).applyInPandas(run, columns)

@@ -159,6 +159,20 @@ def test_language_model(docs, none):
     assert suffix_tree.score_documents(none, held).count() == 0
 
 
+def test_rare_sequences_of_a_large_corpus_are_kept(spark):
+    # Made-up text: six documents share a phrase among 1.2 million other words.
+    phrase = "the quiet heron waits"
+    rows = [(i, f"{sentence(i, 20_000)} {phrase if i % 10 == 1 else ''}") for i in range(1, 61)] + [(100, phrase), (101, "heron quiet waits the")]
+    found = {r.doc_id: r for r in suffix_tree.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100).collect()}
+    total = found[100].train_tokens
+    assert np.isclose(found[100].base_score, found[101].base_score) and found[100].score > found[101].score + 9
+    # Every follower in the phrase comes after its context alone, 6 times of 6.
+    words = {"the": 6, "quiet": 6, "heron": 6, "waits": 6, None: 60}
+    chance = {w: (n + suffix_tree.PRIOR) / (total + suffix_tree.PRIOR * (len(WORDS) + 6)) for w, n in words.items()}
+    own = (6 - suffix_tree.DISCOUNT) / 6
+    assert np.isclose(found[100].score, np.log10(chance["the"]) + sum(np.log10(own + (1 - own) * chance[w]) for w in ("quiet", "heron", "waits", None)))
+
+
 def test_quality_rules(spark, none):
     # Made-up labels: shouted text is bad.
     rows = [(i, sentence(i, 40) if i % 2 else sentence(i, 40).upper().replace(" ", "!! "), i % 2) for i in range(200)]
