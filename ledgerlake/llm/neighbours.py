@@ -19,7 +19,7 @@ SAMPLE = 6_000  # rows at most that the partitions are learned from
 PARTITIONS = 24
 PROBES = 17  # partitions that a query is sent to
 GRAPH_NEIGHBOURS = 12
-BLOCK_ROWS = 4_096  # rows compared at a time; larger partitions are split into such blocks
+BLOCK_ROWS = 4_096  # rows, and queries, compared at a time; larger partitions are split into such blocks
 _ROUNDING = 1e-9  # larger than the rounding of a cosine computed in another order
 
 
@@ -164,9 +164,14 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 5, partiti
     index = stored(_routed(rows, weights, 1), "vector-index")
     blocks = index.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     index = index.join(blocks, "part").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int")).drop("blocks")
+    # A partition gets all queries at most, so blocks of all of them bound those of each partition.
+    query_blocks = max(1, -(-queries.count() // BLOCK_ROWS))
+    index = index.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
     asked = _routed(usable_vectors(queries), weights, min(probes, partitions)).join(blocks, "part")
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
-    found = asked.groupBy("part", "block").cogroup(index.groupBy("part", "block")).applyInPandas(
+    asked = asked.withColumn("query_block", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int"))
+    keys = ["part", "block", "query_block"]
+    found = asked.groupBy(*keys).cogroup(index.groupBy(*keys)).applyInPandas(
         lambda left, right: nearest_in_block(left, right, k), "query_id long, vec_id long, score double"
     )
     # A query has at most k rows from each block; arrays keep the merge free of a window over them.

@@ -200,3 +200,18 @@ def test_nearest_neighbours(spark):
         assert i != 50 or own[:2] == [7, 9]
     assert len(found) == 40 and hits >= 36
     assert neighbours.nearest_neighbours(table.where("false"), table.where("false")).count() == 0
+
+
+def test_queries_are_compared_in_blocks(spark, monkeypatch):
+    vectors = np.random.default_rng(5).standard_normal((400, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    whole = neighbours.nearest_neighbours(table, table).collect()
+    compare = neighbours.nearest_in_block
+
+    def limited(queries, rows, k):
+        assert len(queries) < 150 and len(rows) < 150
+        return compare(queries, rows, k)
+
+    monkeypatch.setattr(neighbours, "nearest_in_block", limited)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 50)
+    assert len(whole) == 2000 and sorted(neighbours.nearest_neighbours(table, table).collect()) == sorted(whole)
