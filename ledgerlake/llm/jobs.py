@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, exact_dedup, licences, near_dedup, neighbours, packing, quality, records, repeats, suffix_tree
+from ledgerlake.llm import alignment, bpe, exact_dedup, jaccard_join, licences, near_dedup, neighbours, packing, quality, records, repeats, suffix_tree, whitening
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,3 +80,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probabilities of all texts, learned from nine tenths of them."""
     return suffix_tree.score_documents(documents(spark, folder), every_nth("doc_id", 10, 0))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each text, and how common their links are."""
+    return alignment.align_tokens(documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share 80% of their five-word shingles, without exception."""
+    return jaccard_join.jaccard_components(documents(spark, folder))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's whitened scores on the four leading components; a deviation beyond 64 bits is null."""
+    return whitening.whitened_vectors(spark.read.parquet(f"{folder}/embeddings.parquet")).withColumn("deviation", F.expr("try_cast(deviation as long)"))

@@ -7,8 +7,11 @@ so the bytes of a column can be hashed without decoding any text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 21  # bytes hashed at a time; bounds the temporary arrays
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -66,6 +69,13 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[first : starts[-1] if len(starts) else 0], starts - first
 
 
+def text_slices(column: pa.Array) -> Iterator[slice]:
+    """Runs of rows with about BLOCK_BYTES of text, more only where one text is longer; work done on one at a time takes bounded memory."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(np.maximum(ends - 1, 0) // BLOCK_BYTES, prepend=-1, append=-1))
+    return (slice(int(a), int(b)) for a, b in zip(cuts[:-1], cuts[1:]))
+
+
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for each word of a column in order, and each row's first word (one more entry than rows)."""
     data, starts = text_buffers(column)
