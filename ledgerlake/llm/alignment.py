@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+from array import array
 from collections import Counter
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.bpe import byte_characters
 from ledgerlake.llm.tables import stored
 from ledgerlake.llm.tokens import UNUSUAL, TextTokenizer, read_spec
-from ledgerlake.llm.words import text_slices
+from ledgerlake.llm.words import mix64, text_slices
 
-KNOWN_BYTES = 32 << 20  # of windows remembered per worker, about; bounds memory, not results
+KNOWN_BYTES = 96 << 20  # of windows remembered per worker, about; bounds memory, not results
 _SECOND = 1 << 31  # marks ids of the second vocabulary in a window's key
 _LOW = (1 << 32) - 1
+_ONCE = (1).to_bytes(8, "little")
+_NONE = np.empty(0, "<u4")
 
 
 class _Vocabulary:
@@ -79,11 +81,13 @@ class PieceVocabulary(_Vocabulary):
         return np.array(self.processor.encode(text), "<u4")
 
 
-Window = tuple[str, int, list[int], list[int]]  # groups as text, their number, linked ids (first << 32 | second), and how many token pairs each stands for
+Window = tuple[str, int, bytes, bytes]  # groups as text, their number, linked ids (first << 32 | second) and how many token pairs each stands for, as 64-bit integers
 
 
 def align_window(first: list[int], second: list[int], a: _Vocabulary, b: _Vocabulary) -> Window:
     """Cut a window where tokens of both vocabularies end, and link the tokens of each group."""
+    if len(first) == len(second) == 1:
+        return f"{first[0]}|{second[0]}", 1, (first[0] << 32 | second[0]).to_bytes(8, "little"), _ONCE
     groups, links, i, j = [], {}, 0, 0
     while i < len(first):
         from_i, from_j = i, j
@@ -106,7 +110,8 @@ def align_window(first: list[int], second: list[int], a: _Vocabulary, b: _Vocabu
             for x, n in Counter(first[from_i:i]).items():
                 for y, times in others.items():
                     links[x << 32 | y] = links.get(x << 32 | y, 0) + n * times
-    return ";".join(groups), len(groups), [*links], [*links.values()]
+    times = _ONCE * len(links) if max(links.values()) == 1 else array("q", links.values()).tobytes()
+    return ";".join(groups), len(groups), array("q", links).tobytes(), times
 
 
 class Aligner:
@@ -123,28 +128,43 @@ class Aligner:
         if found is None:
             ids = memoryview(key).cast("I").tolist()
             found = align_window([x for x in ids if x < _SECOND], [x - _SECOND for x in ids if x >= _SECOND], self.a, self.b)
-            size = 500 + len(key) + len(found[0]) + 48 * len(found[2])
+            size = 450 + len(key) + len(found[0]) + 2 * len(found[2])
             if size <= self.room:
                 self.known[key] = found
                 self.room -= size
         return found
 
-    def keys(self, text: str | None) -> tuple[int, int, list[bytes]]:
-        """A text's numbers of tokens and the keys of its windows; nothing if it is empty or the tokens don't spell it."""
-        if not text:
-            return 0, 0, []
-        plain = (" " + text).encode()
-        first, second = self.a.encode(" " + text), self.b.encode(text)
-        if not self.a.spells(first, plain) or not self.b.spells(second, plain):
-            return 0, 0, []
-        starts_a, starts_b = (np.concatenate(([0], np.cumsum(v.lengths[ids])[:-1])) for v, ids in ((self.a, first), (self.b, second)))
-        spaced_a, spaced_b = np.flatnonzero(self.a.spaced[first]), np.flatnonzero(self.b.spaced[second])
-        # Tokens of both that start at one byte, a space: there the tokens before end together.
-        _, i, j = np.intersect1d(starts_a[spaced_a], starts_b[spaced_b], assume_unique=True, return_indices=True)
-        cuts_a, cuts_b = (4 * spaced_a[i]).tolist(), (4 * spaced_b[j]).tolist()
-        x, y = first.tobytes(), (second + np.uint32(_SECOND)).tobytes()
-        ends_a, ends_b = [*cuts_a[1:], len(x)], [*cuts_b[1:], len(y)]
-        return len(first), len(second), [x[p:q] + y[r:s] for p, q, r, s in zip(cuts_a, ends_a, cuts_b, ends_b)]
+    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """A text's ids in both vocabularies; none if it is empty or the tokens don't spell it."""
+        if text:
+            plain = (" " + text).encode()
+            first, second = self.a.encode(" " + text), self.b.encode(text)
+            if self.a.spells(first, plain) and self.b.spells(second, plain):
+                return first, second
+        return _NONE, _NONE
+
+
+def cut_windows(first: np.ndarray, second: np.ndarray, a: _Vocabulary, b: _Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Where the windows begin in the ids of texts that both vocabularies spell, one text after the other.
+
+    They begin where tokens of both start at one byte, a space: there the tokens
+    before end together. Every text starts with a space.
+    """
+    starts, spaced = [], []
+    for vocabulary, ids in ((a, first), (b, second)):
+        lengths = vocabulary.lengths[ids]
+        spaced.append(np.flatnonzero(vocabulary.spaced[ids]))
+        starts.append((np.cumsum(lengths) - lengths)[spaced[-1]])
+    marked = np.zeros((2, max((x[-1] + 1 for x in starts if len(x)), default=0)), bool)
+    for row, at in zip(marked, starts):
+        row[at] = True
+    return spaced[0][marked[1][starts[0]]], spaced[1][marked[0][starts[1]]]
+
+
+def _window_hashes(ids: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each window's ids in their order."""
+    place = np.arange(len(ids)) - np.repeat(begins, np.diff(begins, append=len(ids)))
+    return np.add.reduceat(mix64(ids.astype(np.uint64) + (place.astype(np.uint64) << np.uint64(32))), begins)
 
 
 _aligners: dict[str, Aligner] = {}
@@ -169,32 +189,31 @@ _ALIGNED = "block long, doc_ids array<long>, n_a array<long>, n_b array<long>, n
 
 def _aligned_block(aligner: Aligner, doc_ids: list[int | None], texts: list[str | None]) -> list:
     """One row of a block: each document's figures, its links by their place in the block's list of pairs, and how many documents hold each pair."""
-    numbers: dict[bytes, int] = {}
-    windows: list[Window] = []
-    figures, used = [], []
-    for text in texts:
-        n_a, n_b, keys = aligner.keys(text)
-        own = list(map(numbers.get, keys))
-        if None in own:
-            for k, number in enumerate(own):
-                if number is None:
-                    own[k] = number = numbers.setdefault(keys[k], len(windows))
-                    if number == len(windows):
-                        windows.append(aligner.window(keys[k]))
-        groups = ";".join([windows[w][0] for w in own])
-        figures.append((n_a, n_b, sum([windows[w][1] for w in own]), hashlib.sha256(groups.encode()).hexdigest() if keys else ""))
-        used.append(own)
-    listed = lambda lists: np.fromiter(chain.from_iterable(lists), np.int64)
-    pairs, which = np.unique(listed(w[2] for w in windows), return_inverse=True)
-    times, first = listed(w[3] for w in windows), np.cumsum([0, *(len(w[2]) for w in windows)])
+    tokens = [aligner.tokens(text) for text in texts]
+    n_a, n_b = (np.array([len(x[side]) for x in tokens], np.int64) for side in (0, 1))
+    first, second = (np.concatenate([x[side] for x in tokens]) for side in (0, 1))
+    begins_a, begins_b = cut_windows(first, second, aligner.a, aligner.b)
+    # The windows of each document, as numbers among the block's distinct ones.
+    _, at, used = np.unique(_window_hashes(first, begins_a) + mix64(_window_hashes(second, begins_b)), return_index=True, return_inverse=True) if len(first) else [np.empty(0, np.int64)] * 3
+    x, y = first.tobytes(), (second + np.uint32(_SECOND)).tobytes()
+    places = [(4 * edge).tolist() for begins, ids in ((begins_a, first), (begins_b, second)) for edge in (begins[at], np.append(begins, len(ids))[at + 1])]
+    windows = [aligner.window(x[p:q] + y[r:s]) for p, q, r, s in zip(*places)]
+    ends = np.searchsorted(begins_a, np.cumsum(n_a))
+    owner = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
+    n_groups = np.bincount(owner, weights=np.array([w[1] for w in windows], np.int64)[used], minlength=len(texts)).astype(np.int64)
+    groups, numbers = [w[0] for w in windows], used.tolist()
+    digests = [hashlib.sha256(";".join([groups[w] for w in numbers[p:q]]).encode()).hexdigest() if q > p else "" for p, q in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+    listed = lambda part: np.frombuffer(b"".join([w[part] for w in windows]), np.int64)
+    pairs, which = np.unique(listed(2), return_inverse=True)
+    times, start = listed(3), np.cumsum([0, *(len(w[2]) // 8 for w in windows)])
     # Each document's distinct windows, then its distinct pairs.
-    held, repeats = np.unique((np.repeat(np.arange(len(texts)), [len(x) for x in used]) << 32) | listed(used), return_counts=True)
-    at, n = _expanded(first, held & _LOW), np.diff(first)[held & _LOW]
+    held, repeats = np.unique((owner << 32) | used, return_counts=True)
+    at, n = _expanded(start, held & _LOW), np.diff(start)[held & _LOW]
     links, order = np.unique((np.repeat(held >> 32, n) << 32) | which[at], return_inverse=True)
-    total = np.zeros(len(links), np.int64)
-    np.add.at(total, order, times[at] * np.repeat(repeats, n))
+    total = np.bincount(order, weights=times[at] * np.repeat(repeats, n), minlength=len(links)).astype(np.int64)
     sizes, places = np.bincount(links >> 32, minlength=len(texts)), links & _LOW
-    return [doc_ids, *map(list, zip(*figures)), np.concatenate([sizes, places]).astype("<u4").tobytes(), total.tobytes(), pairs, np.bincount(places, minlength=len(pairs))]
+    return [doc_ids, n_a, n_b, n_groups, digests, np.concatenate([sizes, places]).astype("<u4").tobytes(), total.tobytes(), pairs, np.bincount(places, minlength=len(pairs))]
 
 
 def aligned_documents(docs: DataFrame, tokenizer_file: str, piece_model_file: str) -> DataFrame:
