@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ledgerlake.llm.tables import stored
-from ledgerlake.llm.words import text_buffers, word_hashes
+from ledgerlake.llm.words import text_buffers, text_slices, word_hashes
 
 TREES = 24
 DEPTH = 3
@@ -57,6 +57,7 @@ def text_statistics(column: pa.Array) -> dict[str, np.ndarray]:
     found["log_words"] = np.log1p(words)
     found["word_bytes"] = np.diff(starts) / some
     again = np.concatenate(([False], hashes[1:] == hashes[:-1])) if len(hashes) else np.zeros(0, bool)
+    again[first[:-1][words > 0]] = False  # a text's first word repeats nothing
     found["repeated_words"] = np.diff(np.concatenate(([0], np.cumsum(again)))[first]) / some
     found["distinct_words"] = np.array([len(np.unique(hashes[a:b])) for a, b in zip(first[:-1], first[1:])], float) / np.sqrt(some)
     found["long_words"] = (found["word_bytes"] > 12).astype(float)
@@ -68,8 +69,10 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            found = text_statistics(batch.column("row").field("text"))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *(pa.array(found[x], pa.float64()) for x in STATISTICS)], ["row", *STATISTICS])
+            for rows in text_slices(batch.column("row").field("text")):
+                some = batch.column("row")[rows]
+                found = text_statistics(some.field("text"))
+                yield pa.RecordBatch.from_arrays([some, *(pa.array(found[x], pa.float64()) for x in STATISTICS)], ["row", *STATISTICS])
 
     rows = docs.select(F.struct("*").alias("row"))
     return rows.mapInArrow(run, StructType([*rows.schema, *(StructField(name, DoubleType()) for name in STATISTICS)]))

@@ -183,6 +183,16 @@ def test_quality_rules(spark, none):
     assert quality.score_quality(none, table, every_nth("doc_id", 4, 2)).count() == 0
 
 
+def test_quality_scores_do_not_depend_on_neighbours(spark):
+    texts = ["one two", "two three", "three three", None, "", "Two two!", "x" * 50] * 3
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    results = []
+    for rows in (table.coalesce(1), table.repartition(7), table.orderBy(F.desc("doc_id")).coalesce(1)):
+        results.append(sorted(quality.with_statistics(rows).select("row.doc_id", *quality.STATISTICS).collect()))
+    assert results[0] == results[1] == results[2]
+    assert [r.repeated_words for r in results[0][:3]] == [0.0, 0.0, 0.5]
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((400, 8))
