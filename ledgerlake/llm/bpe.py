@@ -17,7 +17,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-KNOWN_PIECES = 800_000  # pieces remembered per worker, the first that it meets; bounds memory, not results
+from ledgerlake.llm.words import text_slices
+
+KNOWN_PIECES = 250_000  # pieces remembered per worker, the first that it meets; bounds memory, not results
+KNOWN_LENGTH = 48  # characters of the longest piece remembered
 NOT_SPACE = re.compile("[\x1c-\x1f]")  # str.split cuts at these, Unicode's white space has them not
 
 
@@ -88,7 +91,7 @@ class WordBpe:
         for word in self.words.findall(plain):
             if (ids := self.known_words.get(word)) is None:
                 ids = b"".join(i.to_bytes(4, "little") for i in self.merge(word))
-                if len(self.known_words) < KNOWN_PIECES:
+                if len(self.known_words) < KNOWN_PIECES and len(word) <= KNOWN_LENGTH:
                     self.known_words[word] = ids
             found.append(ids)
         return b"".join(found)
@@ -104,7 +107,7 @@ class WordBpe:
             for k, ids in enumerate(found):
                 if ids is None:
                     found[k] = ids = self._piece(pieces[k])
-                    if len(known) < KNOWN_PIECES:
+                    if len(known) < KNOWN_PIECES and len(pieces[k]) <= KNOWN_LENGTH:
                         known[pieces[k]] = ids
         return b"".join(found)
 
@@ -136,7 +139,8 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def run(batches):
         bpe = word_bpe(spec)
         for batch in batches:
-            ids = [bpe.encode(x or "") for x in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())], ["doc_id", "ids", "decoded"])
+            for rows in text_slices(batch.column("text")):
+                ids = [bpe.encode(x or "") for x in batch.column("text")[rows].to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[rows], pa.array(ids, pa.binary()), pa.array(map(bpe.decode, ids), pa.string())], ["doc_id", "ids", "decoded"])
 
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, ids binary, decoded string")

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.tables import stored
 from ledgerlake.llm.tokens import text_tokenizer, read_spec
+from ledgerlake.llm.words import text_slices
 from ledgerlake.session import scratch_path
 
 TEXT_BYTES_PER_FILE = 32 << 20  # a file must fit in memory when it is read back
@@ -72,28 +73,29 @@ def unpack_records(data: bytes) -> Iterator[tuple[int, int | None, np.ndarray]]:
 
 
 def write_records(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str) -> None:
-    """Encode every document's whole text, add the end id, and write the records in ascending order of doc_id."""
+    """Encode every document's whole text, add the end id, and write the records to ``folder``/records in ascending order of doc_id."""
     spec = read_spec(tokenizer_file)
 
     def run(batches):
         tokenizer = text_tokenizer(spec)
         width = "<u2" if max(tokenizer.largest_id, end_id) < 1 << 16 else "<u4"
         for batch in batches:
-            found = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(np.frombuffer(tokenizer.encode(text or ""), "<u4"), np.uint32(end_id))
-                found.append(pack_record(doc_id, ids.astype(width)))
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["record"])
+            for rows in text_slices(batch.column("text")):
+                found = []
+                for doc_id, text in zip(*(batch.column(x)[rows].to_pylist() for x in ("doc_id", "text"))):
+                    ids = np.append(np.frombuffer(tokenizer.encode(text or ""), "<u4"), np.uint32(end_id))
+                    found.append(pack_record(doc_id, ids.astype(width)))
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary())], ["record"])
 
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ordered = texts.repartitionByRange(-(-size // TEXT_BYTES_PER_FILE) or 1, "doc_id").sortWithinPartitions("doc_id")
     # The text writer puts out a string's bytes as they are, and a line feed after each.
-    ordered.mapInArrow(run, "record binary").selectExpr("cast(record as string) value").write.text(folder)
+    ordered.mapInArrow(run, "record binary").selectExpr("cast(record as string) value").write.text(f"{folder}/records")
 
 
 def index_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the files back, check every record, and return where each lies.
+    """Read the files back, check every record, and write where each lies to ``folder``/index, a Parquet table that is returned.
 
     Columns: path, offset (of the record in its file), doc_id, n_tokens, ids_crc32
     (of the ids as 32-bit integers) and start (token ids of all documents before).
@@ -108,16 +110,18 @@ def index_records(spark: SparkSession, folder: str) -> DataFrame:
                 kinds = [pa.string(), *[pa.int64()] * 4]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{folder}/records").select("path", "content")
     found = stored(files.mapInArrow(run, "path string, offset long, doc_id long, n_tokens long, ids_crc32 long"), "record-index")
     # One row for each file goes through the ordered windows, then one for each of its records.
     files = found.groupBy("path").agg(F.sum("n_tokens").alias("tokens"))
     before = F.sum("tokens").over(Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1))
     inside = F.sum("n_tokens").over(Window.partitionBy("path").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1))
     starts = files.select("path", F.coalesce(before, F.lit(0)).alias("before"))
-    return found.withColumn("inside", F.coalesce(inside, F.lit(0))).join(starts, "path").select(
+    index = found.withColumn("inside", F.coalesce(inside, F.lit(0))).join(starts, "path").select(
         "path", "offset", "doc_id", "n_tokens", "ids_crc32", (F.col("before") + F.col("inside")).alias("start")
     )
+    index.write.parquet(f"{folder}/index")
+    return spark.read.schema(index.schema).parquet(f"{folder}/index")
 
 
 def read_records(spark: SparkSession, folder: str, index: DataFrame) -> DataFrame:
@@ -130,7 +134,7 @@ def read_records(spark: SparkSession, folder: str, index: DataFrame) -> DataFram
         got = [(*unpack_record(content, int(at))[:2],) for at in (wanted["offset"] if len(files) else [])]
         return pd.DataFrame({"doc_id": pd.array([d for d, _ in got], "Int64"), "ids": [x.tolist() for _, x in got]})
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{folder}/records").select("path", "content")
     return files.groupBy("path").cogroup(index.select("path", "offset").groupBy("path")).applyInPandas(run, "doc_id long, ids array<long>")
 
 

@@ -123,7 +123,9 @@ def test_bpe_and_records(spark, docs, none, tmp_path):
     for r in index.orderBy("start").collect():
         assert (r.start, r.n_tokens) == (at, len(expected[r.doc_id]) + 1)
         at += r.n_tokens
-    some = records.read_records(spark, folder, index.where("doc_id in (3, 8)")).collect()
+    kept = spark.read.parquet(f"{folder}/index")  # the index stays beside the records
+    assert kept.count() == len(ROWS)
+    some = records.read_records(spark, folder, kept.where("doc_id in (3, 8)")).collect()
     assert {r.doc_id: r.ids for r in some} == {i: [*expected[i], 1] for i in (3, 8)}
     assert records.record_round_trip(none, tokenizer_file("word_bpe_49k.json"), 1).count() == 0
 
