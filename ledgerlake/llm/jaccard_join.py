@@ -113,7 +113,8 @@ def _to_pivots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             distance, linked = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([batch.column("pivot"), batch.column("node"), pa.array(distance, pa.float64()), pa.array(linked, pa.bool_())], ["pivot", "node", "distance", "linked"])
 
-    joined = members.where("node != pivot").join(sets.toDF("node", "left"), "node").join(sets.toDF("pivot", "right"), "pivot")
+    pivots = sets.join(members.where("node = pivot").select("node"), "node", "left_semi")
+    joined = members.where("node != pivot").join(sets.toDF("node", "left"), "node").join(pivots.toDF("pivot", "right"), "pivot")
     return stored(joined.select("pivot", "node", "left", "right").mapInArrow(run, "pivot long, node long, distance double, linked boolean"), "pivot-distances")
 
 
@@ -224,8 +225,7 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     first = connected_components(distances.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b")))
 
     parts = stored(nodes.select("node", "n_shingles").join(first, "node", "left").withColumn("root", F.coalesce("root", "node")), "first-components")
-    centres = members.where("node = pivot").select("pivot", "node", F.lit(0.0).alias("distance"))
-    places = stored(distances.select("pivot", "node", "distance").unionByName(centres).join(parts, "node"), "places-in-regions")
+    places = stored(distances.select("pivot", "node", "distance").join(parts, "node"), "places-in-regions")  # without the pivots, which have been compared with all
     second = connected_components(_join_regions(places, sets, percent))
 
     merged = parts.select("node", F.col("root").alias("part")).join(second.withColumnRenamed("node", "part"), "part", "left")

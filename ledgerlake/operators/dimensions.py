@@ -1,7 +1,7 @@
 """The category dimension as in-plan expressions.
 
-The category list is small and fixed, so it is collected once (behind a
-size check) and turned into literals: a set for membership tests, a map
+The category list is small, since users write it by hand, so it is read
+once and turned into literals: a set for membership tests, a map
 for the category group, and an array that enumerates every category for
 each household. No join against the dimension is needed anywhere.
 """

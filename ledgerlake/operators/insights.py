@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from ledgerlake.constants import NO_BUDGET
 from ledgerlake.functions.dates import month_bounds, month_of, parse_mdy
 from ledgerlake.functions.money import MONEY, PLAIN_DECIMAL, cents, from_cents, to_money
-from ledgerlake.operators.categorize import rule_category, rule_list
 from ledgerlake.operators.dimensions import CategoryDimension
+from ledgerlake.operators.keyword_index import keyword_matches
 from ledgerlake.operators.predict import description_key
 from ledgerlake.operators.reports import household_months
 from ledgerlake.operators.summary import monthly_rollup
+from ledgerlake.session import reliable_checkpoint
 
 
 def savings_rate(ledger: DataFrame, categories: DataFrame, window_months: int = 12) -> DataFrame:
@@ -113,16 +114,16 @@ def budget_suggestions(ledger: DataFrame, categories: DataFrame, period) -> Data
 
 def rule_audit(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     """For each keyword rule: the ledger rows that it matches, those that it decides, and those of them stored with its category."""
-    listed = rule_list(rules)
-    text = F.lower("description")
-    hits = F.array_compact(F.array(*[F.when(F.contains(text, F.lower(F.lit(k))), F.lit(p)) for p, k, _ in listed]))
-    matched = ledger.select("category", hits.alias("hits")).where(F.size("hits") > 0)
-    each = matched.select("category", F.array_min("hits").alias("first"), F.explode("hits").alias("priority"))
-    decides = F.col("priority") == F.col("first")
+    lines = ledger.where(F.col("description").isNotNull()).groupBy(F.lower("description").alias("text"), F.col("category").alias("stored")).agg(F.count(F.lit(1)).alias("rows"))
+    lines = reliable_checkpoint(lines, "categorized-descriptions")
+    matches = reliable_checkpoint(keyword_matches(lines.select("text").distinct(), rules), "keyword-matches")
+    first = matches.groupBy("text").agg(F.min("priority").alias("first"))
+    each = lines.join(matches.join(first, "text"), "text")
+    decided = F.when(F.col("priority") == F.col("first"), F.col("rows"))
     counts = each.groupBy("priority").agg(
-        F.count(F.lit(1)).alias("matches"),
-        F.count_if(decides).alias("decides"),
-        F.count_if(decides & (F.col("category") == rule_category(F.col("priority"), listed))).alias("agrees"),
+        F.sum("rows").alias("matches"),
+        F.sum(decided).alias("decides"),
+        F.sum(F.when(F.col("category") == F.col("stored"), decided)).alias("agrees"),
     )
     found = rules.select("priority", "keyword", "category").join(counts, "priority", "left")
     return found.select("priority", "keyword", "category", *[F.coalesce(x, F.lit(0)).cast("bigint").alias(x) for x in ("matches", "decides", "agrees")])

@@ -69,5 +69,5 @@ def reliable_checkpoint(df: DataFrame, purpose: str = "table") -> DataFrame:
 
 
 def dimension_rows(df: DataFrame) -> list:
-    """All rows of a dimension that users write by hand (categories or keyword rules), to be put into a plan."""
+    """All rows of a dimension that users write by hand, such as the categories, to be put into a plan."""
     return df.collect()

@@ -28,20 +28,23 @@ LEDGER_HEADER = {
 }
 
 
-def read_ledger_csv(spark: SparkSession, paths, line_breaks: bool = False) -> DataFrame:
+def read_ledger_csv(spark: SparkSession, paths) -> DataFrame:
     """Ledger-layout CSV files as text rows with ``source_path`` and ``position``, which orders a file's rows.
 
     Columns bind by each file's header; empty cells, and columns that a file
-    lacks, read as NULL. Large files are read by several tasks, unless
-    ``line_breaks`` says that quoted fields may hold line breaks.
+    lacks, read as NULL. Large files are read by several tasks, except those with
+    a line whose quotes don't pair up: there a quoted field may go on in the next
+    line, and one task reads the whole file.
     """
-    starts = spark.read.text(paths).where("_metadata.file_block_start = 0")
-    headers = starts.select(F.col("_metadata.file_path").alias("path"), "value", F.monotonically_increasing_id().alias("row"))
-    headers = headers.groupBy("path").agg(F.min_by("value", "row").alias("header")).groupBy("header").agg(F.collect_list("path").alias("paths"))
+    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), "value")
+    odd = (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2 == 1
+    lines = lines.withColumn("row", F.monotonically_increasing_id())
+    files = lines.groupBy("path").agg(F.min_by("value", F.when(F.col("start") == 0, F.col("row"))).alias("header"), F.bool_or(odd).alias("line_breaks"))
+    layouts = files.groupBy("header", "line_breaks").agg(F.collect_list("path").alias("paths"))
     position = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
     source_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     found = spark.createDataFrame([], "source_path string, position struct<block: bigint, row: bigint>, " + ", ".join(f"{x} string" for x in LEDGER_HEADER.values()))
-    for _, same in headers.collect():  # one entry for each order of columns; Spark's driver lists the files anyway
+    for _, line_breaks, same in layouts.collect():  # two entries at most for each order of columns; Spark's driver lists the files anyway
         rows = spark.read.csv([unquote(x) for x in same], header=True, escape='"', multiLine=line_breaks)
         cols = [(F.col(f"`{h}`") if h in rows.columns else F.lit(None).cast("string")).alias(c) for h, c in LEDGER_HEADER.items()]
         found = found.unionByName(rows.select(source_path.alias("source_path"), position.alias("position"), *cols))

@@ -27,6 +27,21 @@ def test_bulk_load_job_writes_ledger_report_and_profile(spark):
     assert spark.read.parquet(again["ledger"]).count() == 3 + 2
 
 
+def test_bulk_load_keeps_quoted_line_breaks(spark):
+    folder = tempfile.mkdtemp(prefix="export-")
+    header = "Household,Card,Transaction Date,Description,Category,Type,Amount,Memo\n"
+    # Made-up exports: one with line breaks in quoted fields, one without.
+    broken = header + '1,C,1/2/2024,"A ""B""\nC",Home,Sale,-1.00,"first\nsecond, third"\n,C,1/3/2024,D,Home,Sale,-2.00,\n'
+    plain = header + '2,C,1/2/2024,"E ""F""",Home,Sale,-3.00,x\n'
+    for name, text in (("broken.csv", broken), ("plain.csv", plain)):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    out = load.run_bulk_load(spark, [f"{folder}/broken.csv", f"{folder}/plain.csv"], folder + "/out")
+    rows = spark.read.parquet(out["ledger"]).orderBy("id").collect()
+    assert [(r.household_id, r.description, r.memo) for r in rows] == [(1, 'A "B"\nC', "first\nsecond, third"), (None, "D", None), (2, 'E "F"', "x")]
+    assert {r.status: r.rows for r in spark.read.parquet(out["load_report"]).collect()} == {"inserted": 3}
+
+
 def test_seed_dimension_job(spark):
     existing = spark.createDataFrame([("Home", "Non-discretionary")], "category string, category_group string")
     batch = spark.createDataFrame([("Home", "Misc", 1), ("Pets", "Misc", 2)], "category string, category_group string, pos int")
