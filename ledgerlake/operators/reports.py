@@ -292,3 +292,21 @@ def budget_adherence_history(
         F.col("cur.budget").alias("budget"),
         budget_phrase(month_sum, F.col("cur.budget")).alias("budget_status"),
     )
+
+
+def annual_statement(ledger: DataFrame, categories: DataFrame) -> DataFrame:
+    """Signed totals per household and year, for each month and the whole year, by category, category group and overall.
+
+    Only rows of known categories with a date count. All levels come from one
+    monthly aggregate through grouping sets; ``month`` is NULL for the whole year,
+    and a level's columns are NULL above it.
+    """
+    dim = CategoryDimension.from_frame(categories)
+    known = monthly_rollup(ledger).where(F.col("month").isNotNull() & dim.is_known(F.col("category")))
+    known = known.select("household_id", F.year("month").alias("year"), "month", dim.group_of(F.col("category")).alias("category_group"), "category", "total")
+    levels = [[], ["category_group"], ["category_group", "category"]]
+    sets = [[F.col(c) for c in ["household_id", "year", *month, *level]] for month in ([], ["month"]) for level in levels]
+    columns = [F.col(c) for c in ["household_id", "year", "month", "category_group", "category"]]
+    level = F.when(F.grouping("category") == 0, "category").when(F.grouping("category_group") == 0, "group").otherwise("all")
+    found = known.groupingSets(sets, *columns).agg(level.alias("level"), to_money(F.sum("total")).alias("total"))
+    return found.select("household_id", "year", "month", "level", "category_group", "category", "total")

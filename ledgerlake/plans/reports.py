@@ -135,3 +135,9 @@ def outlier_total(spark: SparkSession, data_dir: str, period=DEFAULT_PERIOD) ->
         outliers.extraordinary_spending(t.ledger, t.categories, period),
         outliers.top_percentile_expenses(t.ledger, period),
     )
+
+
+def annual_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-end totals per category, group and overall, for each month and the whole year."""
+    t = Tables(spark, data_dir)
+    return reports.annual_statement(t.ledger, t.categories)

@@ -193,16 +193,14 @@ def _bank_side(text):
     return F.when(blank, F.lit(0).cast(STORED_MONEY)).otherwise(value)
 
 
-def parse_bank_lines(bank_lines: DataFrame) -> DataFrame:
-    """Bank lines as typed ledger-shaped rows with signed amounts.
+def typed_bank_lines(bank_lines: DataFrame, *also: str) -> DataFrame:
+    """Bank lines as typed ledger-shaped rows with signed amounts, with the columns ``also``.
 
-    Card payments and transfers are dropped. The amount is deposit minus
-    withdrawal after removing ``$`` and ``,`` (blank reads as 0); a side
-    that is not then a plain decimal makes the line invalid.
+    The amount is deposit minus withdrawal after removing ``$`` and ``,`` (blank
+    reads as 0); a side that is not then a plain decimal makes the line invalid.
     """
-    kept = bank_lines.where(not_bank_transfer(F.col("description"), F.col("type")))
     amount = (_bank_side(F.col("deposit")) - _bank_side(F.col("withdrawal"))).try_cast(STORED_MONEY)
-    return kept.select(
+    return bank_lines.select(
         "source_path",
         "line_no",
         "household_id",
@@ -212,9 +210,15 @@ def parse_bank_lines(bank_lines: DataFrame) -> DataFrame:
         "type",
         amount.alias("amount"),
         F.lit("").alias("memo"),
+        *also,
     ).withColumn("valid", F.col("txn_date").isNotNull() & F.col("amount").isNotNull())
 
 
+def parse_bank_lines(bank_lines: DataFrame) -> DataFrame:
+    """Bank lines as typed ledger-shaped rows; card payments and transfers are dropped."""
+    return typed_bank_lines(bank_lines.where(not_bank_transfer(F.col("description"), F.col("type"))))
+
+
 def invalid_reason(date_text, date_ok, amount_text, amount_ok):
     """Why a line cannot be imported, quoting the text that did not read."""
     shown_date = F.coalesce(date_text, F.lit("NULL"))
