@@ -22,6 +22,7 @@ from ledgerlake.functions.text import contains_literal
 from ledgerlake.operators import edits
 from ledgerlake.operators.dimensions import CategoryDimension
 from ledgerlake.operators.ids import next_id_base, number_rows
+from ledgerlake.operators.vendors import rows_of_vendors
 
 ROW_ACTIONS = ("recategorize", "set_amount", "set_memo", "amortize")
 ID_ACTIONS = ROW_ACTIONS + ("flag", "unflag")
@@ -130,10 +131,9 @@ def apply_edit_requests(
     by_id_ok = req.where(F.col("action").isin(*ROW_ACTIONS) & F.col("_refusal").isNull()).withColumn("id", F.col("transaction_id"))
 
     vendor_req = edit_requests.where((F.col("action") == "recategorize_vendor") & F.col("vendor").isNotNull())
-    rows = ledger.where(F.col("description").isNotNull()).select(F.col("id"), F.col("household_id").alias("_h"), "description")
-    matched = rows.join(
+    matched = rows_of_vendors(
+        ledger.select("id", "household_id", "description"),
         vendor_req.select("request_id", "action", "household_id", "vendor", "category", "amount", "memo", "months"),
-        (rows._h == F.col("household_id")) & contains_literal(rows.description, F.col("vendor")),
     )
     events = _event(by_id_ok).unionByName(_event(matched))
     grouped = events.groupBy("id").agg(F.array_sort(F.collect_list("e")).alias("events"))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ledgerlake.constants import NOTE_RECATEGORIZED, NOTE_SET_NULL
 from ledgerlake.functions.dates import month_of
 from ledgerlake.functions.money import STORED_MONEY
-from ledgerlake.functions.text import contains_literal, text_or_none
+from ledgerlake.functions.text import text_or_none
 from ledgerlake.operators.dimensions import CategoryDimension
+from ledgerlake.operators.vendors import rows_of_vendors
 
 
 def requests_for(edit_requests: DataFrame, *actions: str) -> DataFrame:
@@ -86,11 +87,9 @@ def refused_by_id(ledger: DataFrame, edit_requests: DataFrame, *actions: str) ->
 def vendor_matches(ledger: DataFrame, edit_requests: DataFrame) -> DataFrame:
     """(ledger row, request) pairs where the row's description contains the request's vendor literally."""
     req = requests_for(edit_requests, "recategorize_vendor").where(F.col("vendor").isNotNull()).select(
-        "request_id", F.col("household_id").alias("rh"), "vendor", F.col("category").alias("new_category")
+        "request_id", "household_id", "vendor", F.col("category").alias("new_category")
     )
-    rows = ledger.where(F.col("description").isNotNull()).select("id", "household_id", "description", "category", "memo")
-    joined = rows.join(req, (rows.household_id == req.rh) & contains_literal(rows.description, req.vendor))
-    return joined.drop("rh")
+    return rows_of_vendors(ledger.select("id", "household_id", "description", "category", "memo"), req)
 
 
 def recategorize_vendor(ledger: DataFrame, edit_requests: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from ledgerlake.constants import CATEGORY_GROUPS, NO_BUDGET, ROUTINE
 from ledgerlake.functions.dates import in_period, month_of
 from ledgerlake.functions.money import to_money
-from ledgerlake.functions.text import budget_phrase, contains_literal, normalize_description
+from ledgerlake.functions.text import budget_phrase, normalize_description
 from ledgerlake.operators.dimensions import CategoryDimension
 from ledgerlake.operators.summary import monthly_rollup
+from ledgerlake.operators.vendors import rows_of_vendors
 
 VENDOR_ACTIONS = ("recategorize_vendor", "map_vendor")
 
@@ -106,15 +107,10 @@ def vendor_requests(edit_requests: DataFrame, actions=VENDOR_ACTIONS) -> DataFra
 def vendor_transactions(ledger: DataFrame, edit_requests: DataFrame) -> DataFrame:
     """Ledger rows of the request's household whose description contains the vendor literally.
 
-    An equi-join on household with a substring condition; the request side
-    is small, so adaptive execution broadcasts it and every ledger partition
-    checks its own rows.
+    See ``rows_of_vendors`` for how requests and rows meet.
     """
-    req = vendor_requests(edit_requests).select("request_id", F.col("household_id").alias("rh"), "vendor")
-    rows = ledger.where(F.col("description").isNotNull()).select(
-        "id", "household_id", "txn_date", "description", "amount", "category"
-    )
-    joined = rows.join(req, (rows.household_id == req.rh) & contains_literal(rows.description, req.vendor))
+    rows = ledger.select("id", "household_id", "txn_date", "description", "amount", "category")
+    joined = rows_of_vendors(rows, vendor_requests(edit_requests).select("request_id", "household_id", "vendor"))
     return joined.select("request_id", "id", "household_id", "txn_date", "description", "amount", "category")
 
 

@@ -3,8 +3,9 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerlake.operators import edits
+from ledgerlake.operators import edits, vendors
 from ledgerlake.plans import edits as plans
+from ledgerlake.sources.tables import Tables
 from ledgerlake.sqlref import reference_sql
 from tests.oracle import assert_same_rows
 
@@ -96,3 +97,11 @@ def test_budgets_truncate_and_adjustments_repeat(spark):
                        dict(request_id=4, action="adjust", household_id=1, month=dt.date(2024, 3, 1), amount=Decimal("-5.00"), description="fix")])
     assert [r.budget for r in edits.set_budgets(req, cats).collect()] == [99]
     assert len(edits.add_adjustments(req).collect()) == 2
+
+
+def test_many_vendor_requests_find_the_same_rows(spark, sf001, monkeypatch):
+    t = Tables(spark, sf001)
+    few = edits.recategorize_vendor(t.ledger, t.edit_requests)
+    monkeypatch.setattr(vendors, "MOST_SENT_REQUESTS", 3)
+    many = edits.recategorize_vendor(t.ledger, t.edit_requests)
+    assert few.count() > 0 and few.exceptAll(many).count() == 0 == many.exceptAll(few).count()
