@@ -1,7 +1,8 @@
 """Licence scans by canonical digest.
 
-A text's canonical form has no case, punctuation or copyright lines, and one
-spelling for words that are written in two ways. Documents whose entire text is
+A text's canonical form has no case, punctuation or copyright statements, and one
+spelling for words that are written in two ways. Statements are taken out by line
+and, for texts whose lines have been broken anew, by paragraph. Documents whose entire text is
 a known licence are found by joining the digests of canonical forms; lines and
 file headers that only refer to a licence are matched against the canonical forms
 of the known notices. All of it is column expressions.
@@ -59,6 +60,16 @@ Software.
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
 """
     + _ISC_WARRANTY,
+    "Zlib": """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it
+and redistribute it freely, subject to the following restrictions:
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If
+you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not
+required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
+3. This notice may not be removed or altered from any source distribution.
+""",
     "0BSD": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted.
 """
@@ -104,18 +115,47 @@ NOTICES = {
 }
 
 
+# A copyright statement names a year or holds its place; "copyright license" and list items "(c)" are no statements.
+STATEMENT = r"[\W_]*(copyright( \(c\)| ©)?|\(c\)|©) *[\[<{(]?(yyyy|year|\d{4})"
+RESERVED = r"[\W_]*all rights reserved\W*"
+
+
+def with_one_spelling(words: Column) -> Column:
+    """Words parted by single spaces, with one spelling for those that are written in two ways."""
+    padded = F.concat(F.lit(" "), words, F.lit(" "))
+    return reduce(lambda x, pair: F.replace(x, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")), EQUIVALENT.items(), padded)
+
+
+def _words(plain: Column) -> Column:
+    return F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
+
+
+def lower_text(text: Column) -> Column:
+    """Text in lower case; null counts as empty."""
+    return F.lower(F.coalesce(text, F.lit("")))
+
+
+def may_state_copyright(plain: Column) -> Column:
+    return reduce(Column.__or__, [F.contains(plain, F.lit(x)) for x in ("copyright", "(c)", "©", "all rights reserved")])
+
+
 def canonical_lines(text: Column) -> Column:
-    """The canonical form with its line breaks; copyright lines are left empty and null counts as empty."""
-    plain = F.lower(F.coalesce(text, F.lit("")))
-    stated = F.contains(plain, F.lit("copyright")) | F.contains(plain, F.lit("(c)")) | F.contains(plain, F.lit("©")) | F.contains(plain, F.lit("all rights reserved"))
-    without = F.regexp_replace(plain, r"(?m)^[\W_]*(copyright( \(c\)| ©)? (?!owner|holder|notice|law).*|\(c\) .*|© .*|all rights reserved\W*)$", "")
-    words = F.concat(F.lit(" "), F.regexp_replace(F.when(stated, without).otherwise(plain), r"[^\p{L}\p{N}\n]+", " "), F.lit(" "))
-    return reduce(lambda x, pair: F.replace(x, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")), EQUIVALENT.items(), words)
+    """The canonical form with its line breaks; lines that begin with a copyright statement are left empty."""
+    plain = lower_text(text)
+    without = F.regexp_replace(plain, f"(?m)^({STATEMENT}.*|{RESERVED})$", "")
+    return with_one_spelling(_words(F.when(may_state_copyright(plain), without).otherwise(plain)))
+
+
+def canonical_paragraphs(text: Column) -> Column:
+    """The canonical form without paragraphs that begin with a copyright statement, so that it doesn't matter where lines end."""
+    plain = lower_text(text)
+    kept = F.filter(F.split(plain, r"\n[ \t\r]*\n"), lambda x: ~F.rlike(x, F.lit(f"^({STATEMENT}|{RESERVED}$)")))
+    return _words(F.when(may_state_copyright(plain), F.array_join(kept, "\n")).otherwise(plain))
 
 
 def one_line(lines: Column) -> Column:
     """A canonical form as one run of words."""
-    return F.trim(F.regexp_replace(lines, r"\s+", " "))
+    return F.trim(with_one_spelling(F.trim(F.regexp_replace(lines, r"\s+", " "))))
 
 
 def canonical_digest(lines: Column) -> Column:
@@ -136,7 +176,8 @@ def known_licences(spark: SparkSession, texts: dict[str, str] | None = None) ->
     """Columns digest and licence, for ``texts`` by name or the licences and notices above."""
     rows = [(text, name) for name, text in texts.items()] if texts is not None else licence_texts() + [*HEADERS.items(), *NOTICES.items()]
     table = spark.createDataFrame(rows, "text string, licence string")
-    return table.groupBy(canonical_digest(canonical_lines(F.col("text"))).alias("digest")).agg(F.min("licence").alias("licence"))
+    forms = F.array(*(canonical_digest(form(F.col("text"))) for form in (canonical_lines, canonical_paragraphs)))
+    return table.select("licence", F.explode(forms).alias("digest")).groupBy("digest").agg(F.min("licence").alias("licence"))
 
 
 def notice_map(spark: SparkSession) -> Column:
@@ -162,7 +203,10 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     repeats, empty if there are none).
     """
     known = known_licences(docs.sparkSession) if known is None else known
-    lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
+    lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"), canonical_digest(canonical_paragraphs(F.col("text"))).alias("wrapped"))
     named = F.transform(F.split("lines", "\n"), lambda line: F.try_element_at(notice_map(docs.sparkSession), F.trim(line)))
-    scanned = lines.select("doc_id", canonical_digest(F.col("lines")).alias("digest"), F.array_sort(F.array_distinct(F.array_compact(F.concat(named, header_licences(docs.sparkSession, F.col("lines")))))).alias("notices"))
-    return scanned.join(known, "digest", "left").select("doc_id", "digest", "licence", "notices")
+    notices = F.array_sort(F.array_distinct(F.array_compact(F.concat(named, header_licences(docs.sparkSession, F.col("lines"))))))
+    scanned = lines.select("doc_id", canonical_digest(F.col("lines")).alias("digest"), "wrapped", notices.alias("notices"))
+    by_lines = scanned.join(known, "digest", "left")
+    found = by_lines.join(known.toDF("wrapped", "of_wrapped"), "wrapped", "left")
+    return found.select("doc_id", "digest", F.coalesce("licence", "of_wrapped").alias("licence"), "notices")

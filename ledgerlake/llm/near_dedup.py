@@ -31,7 +31,7 @@ from ledgerlake.llm.words import mix64, word_hashes
 
 BLOCK_NODES = 2_000  # nodes of a band compared with as many others at a time
 BLOCK_SHINGLES = 1 << 20  # shingles on either side of a block that confirms links
-GROUP_ROWS = 20_000  # rows of small blocks that share one Python call
+GROUP_ROWS = 1_000  # rows of small blocks that share one Python call
 
 
 def _digest(shingles: np.ndarray) -> tuple[int, int]:
@@ -229,7 +229,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents that give their component its id, with all their columns; a doc_id with several texts stays if one of them does."""
+    """The documents that give their component its id, with all their columns; a doc_id with several texts stays if one of them does.
+
+    Null and empty texts, and those without words, are near nothing and stay; all
+    rows of a doc_id share their fate; an empty table stays empty.
+    """
     found = near_duplicates(docs, shingle_words, percent)
     dropped = found.groupBy(F.col("doc_id").alias("dropped_id")).agg(F.bool_or("kept").alias("stays")).where("not stays").select("dropped_id")
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")  # docs may have any column names

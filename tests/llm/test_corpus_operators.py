@@ -2,6 +2,8 @@
 
 import hashlib
 import os
+import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -64,6 +66,25 @@ def test_near_duplicates(docs, none):
         near = [j for j, other in sets.items() if own and 100 * len(own & other) >= 80 * len(own | other)]
         assert (found[i].n_shingles, found[i].component_id) == (len(own), min([i, *near]))
     assert near_dedup.near_duplicates(none).count() == 0
+    kept = near_dedup.keep_one_of_each(docs.withColumn("dropped_id", F.lit(5)).where("doc_id != 11"))
+    assert kept.columns == [*docs.columns, "dropped_id"] and kept.select("doc_id").distinct().count() == sum(r.kept for r in {i: r for i, r in found.items()}.values())
+
+
+def test_near_duplicates_in_crowded_bands(spark, monkeypatch):
+    # Made-up copies of a few texts with more and more changes: different sets share bands, and small blocks part them.
+    monkeypatch.setattr(near_dedup, "BLOCK_NODES", 8)
+    texts = []
+    for i in range(120):
+        words = sentence(i % 4, 60).split()
+        for at in np.random.default_rng(i).integers(0, 60, i // 30):
+            words[at] = f"new{i}"
+        texts.append((i, " ".join(words)))
+    sets = {i: {tuple(w[k : k + 3]) for k in range(len(w) - 2)} for i, t in texts for w in [t.split()]}
+    root = {i: i for i in sets}
+    for _ in range(9):
+        root = {i: min(root[j] for j in sets if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])) for i in sets}
+    found = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), shingle_words=3, percent=85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
 def test_suffix_arrays():
@@ -151,6 +172,20 @@ def test_entire_texts_of_longer_licences(spark):
     assert [(r.licence, r.notices) for r in found] == [(name, notices) for _, name, notices in texts]
 
 
+def test_licences_are_found_however_lines_are_broken(spark):
+    texts, rows = licences.licence_texts(), []
+    for text, name in texts:
+        paragraphs = [" ".join(x.split()) for x in re.split(r"\n[ \t]*\n", text)]
+        wrapped = "\n\n".join(textwrap.fill(x, 60, break_long_words=False, break_on_hyphens=False) for x in paragraphs)
+        rows += [(len(rows) + k, name, form) for k, form in enumerate((text, "\n\n".join(paragraphs), wrapped, "Copyright 2021 A. Nobody\nand others\n\n" + wrapped))]
+    table = spark.createDataFrame(rows, "doc_id long, name string, text string")
+    found = licences.scan_licences(table).join(table, "doc_id").collect()
+    assert {(r.name, r.doc_id) for r in found if r.licence != r.name} == set() and len(found) == len(rows)
+    # A licence with a changed word is none.
+    changed = spark.createDataFrame([(1, texts[0][0].replace("free of charge", "for a charge"))], "doc_id long, text string")
+    assert licences.scan_licences(changed).first().licence is None
+
+
 def test_language_model(docs, none):
     held = every_nth("doc_id", 10, 0)
     found = suffix_tree.score_documents(docs, held).collect()
