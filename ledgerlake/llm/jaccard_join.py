@@ -97,6 +97,8 @@ def _from_texts(docs: DataFrame, nodes: DataFrame, size: int, rows_of, schema: s
 
     wanted = nodes.select("node", "h1", "h2", F.col("doc_id").alias("of"))
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("of")))
+    # Rows may repeat; those of one doc_id are in one place already, so this moves nothing.
+    texts = texts.withColumn("digest", F.xxhash64("text")).dropDuplicates(["doc_id", "node", "digest"])
     return texts.select("node", "h1", "h2", "text").mapInArrow(run, schema)
 
 
@@ -213,14 +215,16 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
 
     def rare(node: int, shingles: np.ndarray) -> list[pa.Array]:
         keys = rarest_shingles(shingles, levels, percent).view(np.int64)
-        return [pa.array(keys), pa.array(np.full(len(keys), node))]
+        return [pa.array(keys), pa.array(np.full(len(keys), node)), pa.array(np.full(len(keys), len(shingles), np.int32))]
 
-    keys = stored(_from_texts(docs, nodes, shingle_words, rare, "shingle long, node long"), "rare-shingles")
-    pivots = keys.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot != last").drop("last")
-    members = stored(keys.join(pivots, "shingle").select("pivot", "node").distinct(), "regions")
+    keys = stored(_from_texts(docs, nodes, shingle_words, rare, "shingle long, node long, n int"), "rare-shingles")
+    pivots = keys.groupBy("shingle").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes"), F.min("n").alias("least"), F.max("n").alias("most"))
+    # Two documents of too different sizes can't be linked.
+    pivots = pivots.where((F.col("nodes") > 2) | ((F.col("nodes") == 2) & (100 * F.col("least") >= percent * F.col("most")))).select("shingle", "pivot")
+    members = stored(keys.select("shingle", "node").join(pivots, "shingle").select("pivot", "node").distinct(), "regions")
     inside = nodes.join(members.select("node").distinct(), "node", "left_semi")
     whole = _from_texts(docs, inside, shingle_words, lambda node, x: [pa.array([node]), pa.array([x.tobytes()])], "node long, shingles binary")
-    sets = stored(whole.dropDuplicates(["node"]), "shingle-sets")
+    sets = stored(whole, "shingle-sets")
     distances = _to_pivots(members, sets, percent)
     first = connected_components(distances.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b")))
 
