@@ -5,8 +5,9 @@ apart from a third, the pivot, bounds what they are apart from each other.
 
 1. Two linked documents share one of their rarest shingles. Of the documents that
    hold such a shingle the first is the pivot; those that share a pivot are a region.
-2. Every document is compared with its pivots. This links most copies, and gives
-   each document its distance from the centre of each of its regions.
+2. Every document is compared with its pivots, except where two documents alone
+   share a shingle and differ too much by a few bits kept of each. This links most
+   copies, and gives each document its distance from the centre of its regions.
 3. Regions that still hold several components are cut into rings as wide as the
    largest distance of a link. Linked documents lie in one ring or in neighbouring
    ones, so each ring is joined with the documents at its outer boundary.
@@ -38,7 +39,7 @@ PIVOTS = 8  # that divide a ring, and each of its cells in turn
 LEAF = 24  # documents that are compared in full
 _SLACK = 1e-9  # more than the rounding of a distance
 
-_SETS = "doc_id long, n_shingles long, h1 long, h2 long, slice int, counts binary"
+_SETS = "doc_id long, n_shingles long, h1 long, h2 long, parity binary, slice int, counts binary"
 
 
 def set_digest(shingles: np.ndarray) -> list[int]:
@@ -46,26 +47,45 @@ def set_digest(shingles: np.ndarray) -> list[int]:
     return np.array([mix64(shingles).sum(), mix64(shingles + np.uint64(0x632BE59BD9B4E019)).sum()], np.uint64).view(np.int64).tolist()
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """For each of a power of 2 of buckets, at least as many as shingles, whether it holds an odd number of them.
+
+    Two sets differ in at least as many shingles as such bits.
+    """
+    buckets = 1 << max(6, int(len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little")
+
+
+def may_be_linked(left: np.ndarray, right: np.ndarray, total: int, percent: int) -> bool:
+    """Whether two sets with these parity bits and ``total`` shingles may have the similarity; never False for linked ones."""
+    width = min(len(left), len(right))
+    differing = np.bitwise_xor.reduce(left.reshape(-1, width)) ^ np.bitwise_xor.reduce(right.reshape(-1, width))
+    # With d different shingles the similarity is (total - d) / (total + d).
+    return int(np.bitwise_count(differing).sum()) * (100 + percent) <= (100 - percent) * total
+
+
 def document_sets(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
-    """Each document's number of shingles and their digest (none without words), and how common the shingles of each bucket are.
+    """Each document's number of shingles, their digest and parity bits (none without words), and how common the shingles of each bucket are.
 
     The second is a level from 0 to 255 per bucket, four for each doubling.
     """
 
     def run(batches):
         counts = np.zeros(1 << BUCKET_BITS, np.int64)
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
         table = lambda columns: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [x.split()[0] for x in _SETS.split(", ")])
         for batch in batches:
             for some in text_slices(batch.column("text")):
                 rows = []
                 for doc_id, found in zip(batch.column("doc_id")[some].to_pylist(), shingle_sets(batch.column("text")[some], size)):
                     np.add.at(counts, (found >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), 1)
-                    rows.append((doc_id, len(found), *(set_digest(found) if len(found) else (None, None)), None, None))
+                    known = (*set_digest(found), parity_bits(found).tobytes()) if len(found) else (None, None, None)
+                    rows.append((doc_id, len(found), *known, None, None))
                 yield table(list(zip(*rows)))
         if counts.any():
             none = [None] * SLICES
-            yield table([none, none, none, none, range(SLICES), [x.tobytes() for x in np.split(counts, SLICES)]])
+            yield table([none, none, none, none, none, range(SLICES), [x.tobytes() for x in np.split(counts, SLICES)]])
 
     found = stored(docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, _SETS), "document-sets")
     add = lambda rows: pd.DataFrame({"slice": rows["slice"].iloc[:1], "counts": [sum(np.frombuffer(x, np.int64) for x in rows["counts"]).tobytes()]})
@@ -102,6 +122,21 @@ def _from_texts(docs: DataFrame, nodes: DataFrame, size: int, rows_of, schema: s
     return texts.select("node", "h1", "h2", "text").mapInArrow(run, schema)
 
 
+def _possible_links(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs of a node and a pivot that may be linked by their parity bits, and those that are ``crowded``."""
+
+    def run(batches):
+        for batch in batches:
+            bits = lambda name: (np.frombuffer(x.as_buffer(), np.uint8) for x in batch.column(name))
+            columns = zip(batch.column("crowded").to_pylist(), bits("left"), bits("right"), batch.column("total").to_pylist())
+            yield batch.select(["pivot", "node", "crowded"]).filter(pa.array([crowded or may_be_linked(a, b, n, percent) for crowded, a, b, n in columns], pa.bool_()))
+
+    left = nodes.select("node", F.col("parity").alias("left"), F.col("n_shingles").alias("m"))
+    right = nodes.select(F.col("node").alias("pivot"), F.col("parity").alias("right"), F.col("n_shingles").alias("n"))
+    joined = pairs.join(left, "node").join(right, "pivot").where(F.col("crowded") | (100 * F.least("m", "n") >= percent * F.greatest("m", "n")))
+    return joined.select("pivot", "node", "crowded", "left", "right", (F.col("m") + F.col("n")).alias("total")).mapInArrow(run, "pivot long, node long, crowded boolean")
+
+
 def _to_pivots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """For each member of a region its distance from the pivot, and whether it is linked with it."""
 
@@ -115,8 +150,8 @@ def _to_pivots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             distance, linked = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([batch.column("pivot"), batch.column("node"), pa.array(distance, pa.float64()), pa.array(linked, pa.bool_())], ["pivot", "node", "distance", "linked"])
 
-    pivots = sets.join(members.where("node = pivot").select("node"), "node", "left_semi")
-    joined = members.where("node != pivot").join(sets.toDF("node", "left"), "node").join(pivots.toDF("pivot", "right"), "pivot")
+    pivots = sets.join(members.select(F.col("pivot").alias("node")).distinct(), "node", "left_semi")
+    joined = members.join(sets.toDF("node", "left"), "node").join(pivots.toDF("pivot", "right"), "pivot")
     return stored(joined.select("pivot", "node", "left", "right").mapInArrow(run, "pivot long, node long, distance double, linked boolean"), "pivot-distances")
 
 
@@ -210,26 +245,27 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     component_id.
     """
     documents, levels = document_sets(docs, shingle_words)
-    nodes = documents.where("h1 is not null").groupBy("h1", "h2").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    nodes = documents.where("h1 is not null").groupBy("h1", "h2").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity"))
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
 
     def rare(node: int, shingles: np.ndarray) -> list[pa.Array]:
         keys = rarest_shingles(shingles, levels, percent).view(np.int64)
-        return [pa.array(keys), pa.array(np.full(len(keys), node)), pa.array(np.full(len(keys), len(shingles), np.int32))]
-
-    keys = stored(_from_texts(docs, nodes, shingle_words, rare, "shingle long, node long, n int"), "rare-shingles")
-    pivots = keys.groupBy("shingle").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes"), F.min("n").alias("least"), F.max("n").alias("most"))
-    # Two documents of too different sizes can't be linked.
-    pivots = pivots.where((F.col("nodes") > 2) | ((F.col("nodes") == 2) & (100 * F.col("least") >= percent * F.col("most")))).select("shingle", "pivot")
-    members = stored(keys.select("shingle", "node").join(pivots, "shingle").select("pivot", "node").distinct(), "regions")
-    inside = nodes.join(members.select("node").distinct(), "node", "left_semi")
+        return [pa.array(keys), pa.array(np.full(len(keys), node))]
+
+    keys = stored(_from_texts(docs, nodes, shingle_words, rare, "shingle long, node long"), "rare-shingles")
+    pivots = keys.groupBy("shingle").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes")).where("nodes > 1")
+    pairs = keys.join(pivots, "shingle").where("node != pivot").groupBy("pivot", "node").agg(F.max(F.col("nodes") > 2).alias("crowded"))
+    # Where only two share a shingle, nobody else needs to know how far apart they are.
+    members = stored(_possible_links(pairs, nodes, percent), "regions")
+    inside = nodes.join(members.select("node").union(members.select("pivot")).distinct(), "node", "left_semi")
     whole = _from_texts(docs, inside, shingle_words, lambda node, x: [pa.array([node]), pa.array([x.tobytes()])], "node long, shingles binary")
     sets = stored(whole, "shingle-sets")
     distances = _to_pivots(members, sets, percent)
     first = connected_components(distances.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b")))
 
     parts = stored(nodes.select("node", "n_shingles").join(first, "node", "left").withColumn("root", F.coalesce("root", "node")), "first-components")
-    places = stored(distances.select("pivot", "node", "distance").join(parts, "node"), "places-in-regions")  # without the pivots, which have been compared with all
+    crowded = members.where("crowded").select("pivot", "node")
+    places = stored(distances.select("pivot", "node", "distance").join(crowded, ["pivot", "node"]).join(parts, "node"), "places-in-regions")  # without the pivots, which have been compared with all
     second = connected_components(_join_regions(places, sets, percent))
 
     merged = parts.select("node", F.col("root").alias("part")).join(second.withColumnRenamed("node", "part"), "part", "left")

@@ -112,6 +112,20 @@ def test_cells_of_a_region_lose_no_link():
     assert len(np.unique(part)) == len(np.unique(region.part)) == len({*zip(part, region.part)})
 
 
+def test_parity_bits_never_rule_out_a_link():
+    rng = np.random.default_rng(6)
+    ruled_out = 0
+    for n in (1, 2, 5, 40, 64, 65, 130, 700):
+        for kept in np.linspace(0, 1, 15):
+            a = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64))
+            b = np.unique(np.concatenate([a[: int(kept * n)], rng.integers(0, 1 << 63, int((1 - kept) * n * 1.3)).astype(np.uint64)]))
+            shared = len(np.intersect1d(a, b))
+            possible = jaccard_join.may_be_linked(jaccard_join.parity_bits(a), jaccard_join.parity_bits(b), len(a) + len(b), 80) if len(b) else False
+            assert possible or 100 * shared < 80 * (len(a) + len(b) - shared)
+            ruled_out += not possible
+    assert ruled_out > 60
+
+
 def test_whitening(spark):
     rng = np.random.default_rng(8)
     vectors = rng.standard_normal((500, 12)) * np.linspace(2, 0.3, 12) + 1
