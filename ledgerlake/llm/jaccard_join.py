@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.near_dedup import shingle_sets
 from ledgerlake.llm.tables import stored
-from ledgerlake.llm.words import mix64, text_slices
+from ledgerlake.llm.words import mix64, text_batches
 
 BUCKET_BITS = 20  # shingles are counted in this many bits' worth of buckets: a table of fixed size
 SLICES = 32  # parts in which those counts are added up
@@ -75,14 +75,13 @@ def document_sets(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
         counts = np.zeros(1 << BUCKET_BITS, np.int64)
         kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
         table = lambda columns: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [x.split()[0] for x in _SETS.split(", ")])
-        for batch in batches:
-            for some in text_slices(batch.column("text")):
-                rows = []
-                for doc_id, found in zip(batch.column("doc_id")[some].to_pylist(), shingle_sets(batch.column("text")[some], size)):
-                    np.add.at(counts, (found >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), 1)
-                    known = (*set_digest(found), parity_bits(found).tobytes()) if len(found) else (None, None, None)
-                    rows.append((doc_id, len(found), *known, None, None))
-                yield table(list(zip(*rows)))
+        for batch in text_batches(batches):
+            rows = []
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"), size)):
+                np.add.at(counts, (found >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), 1)
+                known = (*set_digest(found), parity_bits(found).tobytes()) if len(found) else (None, None, None)
+                rows.append((doc_id, len(found), *known, None, None))
+            yield table(list(zip(*rows)))
         if counts.any():
             none = [None] * SLICES
             yield table([none, none, none, none, none, range(SLICES), [x.tobytes() for x in np.split(counts, SLICES)]])
@@ -101,25 +100,35 @@ def rarest_shingles(shingles: np.ndarray, levels: np.ndarray, percent: int) -> n
     return shingles[order[: len(shingles) - least_shared + 1]]
 
 
-def _from_texts(docs: DataFrame, nodes: DataFrame, size: int, rows_of, schema: str) -> DataFrame:
-    """rows_of(node, shingles) for each node, from the text of one document that has its set."""
-    names = [x.split()[0] for x in schema.split(", ")]
+def rare_shingles(docs: DataFrame, nodes: DataFrame, levels: np.ndarray, size: int, percent: int) -> DataFrame:
+    """A row for each of a node's rarest shingles."""
 
     def run(batches):
-        for batch in batches:
-            for some in text_slices(batch.column("text")):
-                h1, h2, node = (batch.column(x)[some].to_pylist() for x in ("h1", "h2", "node"))
-                sets = enumerate(shingle_sets(batch.column("text")[some], size))
-                # A doc_id may have other texts as well.
-                found = [rows_of(node[k], x) for k, x in sets if len(x) and set_digest(x) == [h1[k], h2[k]]]
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.concat_arrays(x) for x in zip(*found)], names)
+        for batch in text_batches(batches):
+            sets = [x for x in shingle_sets(batch.column("text"), size) if len(x)]
+            h1, h2 = zip(*map(set_digest, sets)) if sets else ((), ())
+            rarest = [rarest_shingles(x, levels, percent).view(np.int64) for x in sets]
+            yield pa.RecordBatch.from_arrays([pa.array(h1, pa.int64()), pa.array(h2, pa.int64()), pa.array(rarest, pa.list_(pa.int64()))], ["h1", "h2", "rarest"])
+
+    found = docs.select("text").mapInArrow(run, "h1 long, h2 long, rarest array<long>").groupBy("h1", "h2").agg(F.first("rarest").alias("rarest"))
+    return stored(found.join(nodes.select("h1", "h2", "node"), ["h1", "h2"]).select("node", F.explode("rarest").alias("shingle")), "rare-shingles")
+
+
+def whole_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """The shingles of each node, from the text of one document that has its set."""
+
+    def run(batches):
+        for batch in text_batches(batches):
+            h1, h2, node = (batch.column(x).to_pylist() for x in ("h1", "h2", "node"))
+            # A doc_id may have other texts as well.
+            found = [(node[k], x.tobytes()) for k, x in enumerate(shingle_sets(batch.column("text"), size)) if len(x) and set_digest(x) == [h1[k], h2[k]]]
+            yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.int64()), pa.array([x for _, x in found], pa.binary())], ["node", "shingles"])
 
     wanted = nodes.select("node", "h1", "h2", F.col("doc_id").alias("of"))
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("of")))
     # Rows may repeat; those of one doc_id are in one place already, so this moves nothing.
     texts = texts.withColumn("digest", F.xxhash64("text")).dropDuplicates(["doc_id", "node", "digest"])
-    return texts.select("node", "h1", "h2", "text").mapInArrow(run, schema)
+    return stored(texts.select("node", "h1", "h2", "text").mapInArrow(run, "node long, shingles binary"), "shingle-sets")
 
 
 def _possible_links(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -248,18 +257,13 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     nodes = documents.where("h1 is not null").groupBy("h1", "h2").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity"))
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
 
-    def rare(node: int, shingles: np.ndarray) -> list[pa.Array]:
-        keys = rarest_shingles(shingles, levels, percent).view(np.int64)
-        return [pa.array(keys), pa.array(np.full(len(keys), node))]
-
-    keys = stored(_from_texts(docs, nodes, shingle_words, rare, "shingle long, node long"), "rare-shingles")
+    keys = rare_shingles(docs, nodes, levels, shingle_words, percent)
     pivots = keys.groupBy("shingle").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes")).where("nodes > 1")
     pairs = keys.join(pivots, "shingle").where("node != pivot").groupBy("pivot", "node").agg(F.max(F.col("nodes") > 2).alias("crowded"))
     # Where only two share a shingle, nobody else needs to know how far apart they are.
     members = stored(_possible_links(pairs, nodes, percent), "regions")
     inside = nodes.join(members.select("node").union(members.select("pivot")).distinct(), "node", "left_semi")
-    whole = _from_texts(docs, inside, shingle_words, lambda node, x: [pa.array([node]), pa.array([x.tobytes()])], "node long, shingles binary")
-    sets = stored(whole, "shingle-sets")
+    sets = whole_sets(docs, inside, shingle_words)
     distances = _to_pivots(members, sets, percent)
     first = connected_components(distances.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b")))
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.sketches import band_keys, estimated_jaccard, least_estimate, registers, rows_per_band, shingle_set
 from ledgerlake.llm.tables import stored
-from ledgerlake.llm.words import mix64, word_hashes
+from ledgerlake.llm.words import mix64, text_batches, word_hashes
 
 BLOCK_NODES = 2_000  # nodes of a band compared with as many others at a time
 BLOCK_SHINGLES = 1 << 20  # shingles on either side of a block that confirms links
@@ -49,7 +49,7 @@ def sketch_table(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, n_shingles, the set's digest (h1, h2) and its registers, stored once; no digest without words."""
 
     def run(batches):
-        for batch in batches:
+        for batch in text_batches(batches):
             rows = []
             for found in shingle_sets(batch.column("text"), size):
                 rows.append((len(found), *_digest(found), registers(found).tobytes()) if len(found) else (0, None, None, None))
@@ -169,7 +169,7 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     """The shingle sets of nodes, from the text of one document of each."""
 
     def run(batches):
-        for batch in batches:
+        for batch in text_batches(batches):
             h1, h2 = batch.column("h1").to_pylist(), batch.column("h2").to_pylist()
             found = [(k, x.tobytes()) for k, x in enumerate(shingle_sets(batch.column("text"), size)) if len(x) and _digest(x) == (h1[k], h2[k])]
             yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array([k for k, _ in found], pa.int64())), pa.array([x for _, x in found], pa.binary())], ["node", "shingles"])

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.tables import stored
 from ledgerlake.llm.tokens import text_tokenizer, read_spec
+from ledgerlake.llm.words import text_batches
 
 CAPACITY = 1024
 GROUPS = 1000  # rounded lengths; more of them waste less and take longer to plan
@@ -157,7 +158,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     def run(batches):
         tokenizer, end = text_tokenizer(spec), end_id.to_bytes(4, "little")
         seen, part = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in text_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 ids = tokenizer.encode(text or "") + end

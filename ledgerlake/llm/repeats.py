@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.suffixes import permuted_common_prefixes, suffix_array
 from ledgerlake.llm.tables import stored
-from ledgerlake.llm.words import byte_values, mix64, text_buffers
+from ledgerlake.llm.words import byte_values, mix64, text_batches, text_buffers
 
 LENGTH = 200
 GRAMS = (32, 128, 184, LENGTH)  # bytes of a gram, from the first cut to the last
@@ -113,7 +113,7 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     """text_id, digest, doc_id of one document, number of copies and the grams' hashes for every distinct text with a string."""
 
     def run(batches):
-        for batch in batches:
+        for batch in text_batches(batches):
             data, starts = text_buffers(batch.column("text"))
             found = [cut(data[a:b], GRAMS[0]) for a, b in zip(starts[:-1], starts[1:])]
             keys = [np.concatenate([x[2], x[2][x[0] < 0]]).view(np.int64) for x in found]  # a gram that repeats within its segment counts twice
@@ -143,7 +143,7 @@ def _text_segments(docs: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = texts.select("text_id", F.col("digest").alias("of_digest"), "of", "copies").join(wanted, "text_id")
 
     def run(batches):
-        for batch in batches:
+        for batch in text_batches(batches):
             data, starts = text_buffers(batch.column("text"))
             rows = []
             for k, (text_id, copies, grams) in enumerate(zip(batch.column("text_id").to_pylist(), batch.column("copies").to_pylist(), batch.column("grams"))):
@@ -271,7 +271,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     runs = repeated_runs(whole.select(F.col("doc_id").cast("long").alias("doc_id"), "digest", "text"))
 
     def run(batches):
-        for batch in batches:
+        for batch in text_batches(batches):
             data, starts = text_buffers(batch.column("text"))
             rows = []
             for k, found in enumerate(batch.column("runs")):

@@ -76,6 +76,11 @@ def text_slices(column: pa.Array) -> Iterator[slice]:
     return (slice(int(a), int(b)) for a, b in zip(cuts[:-1], cuts[1:]))
 
 
+def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow batches with a column ``text``, cut into ones of bounded size (see ``text_slices``)."""
+    return (batch.slice(rows.start, rows.stop - rows.start) for batch in batches for rows in text_slices(batch.column("text")))
+
+
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for each word of a column in order, and each row's first word (one more entry than rows)."""
     data, starts = text_buffers(column)
