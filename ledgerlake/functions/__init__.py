@@ -1,40 +0,0 @@
-"""Column expressions shared by the operators.
-
-Every helper returns a built-in Spark ``Column`` so that the work stays in
-the JVM and inside whole-stage code generation.
-"""
-
-from ledgerlake.functions.dates import month_bounds, month_of, parse_mdy, period_start
-from ledgerlake.functions.money import (
-    MONEY,
-    STORED_MONEY,
-    cents,
-    from_cents,
-    parse_plain_decimal,
-    to_money,
-)
-from ledgerlake.functions.stats import percentile_cents
-from ledgerlake.functions.text import (
-    budget_phrase,
-    contains_literal,
-    normalize_description,
-    text_or_none,
-)
-
-__all__ = [
-    "MONEY",
-    "STORED_MONEY",
-    "budget_phrase",
-    "cents",
-    "contains_literal",
-    "from_cents",
-    "month_bounds",
-    "month_of",
-    "normalize_description",
-    "parse_mdy",
-    "parse_plain_decimal",
-    "percentile_cents",
-    "period_start",
-    "text_or_none",
-    "to_money",
-]
