@@ -1,20 +1,22 @@
 """Language-model scores by a probabilistic suffix tree over words.
 
-The tree's states are contexts of up to two preceding words. A context becomes a
+The tree's states are contexts of one or more preceding words. A context becomes a
 state if the words that follow it diverge enough from those that follow its own
-suffix. Next-word distributions give up a discount that goes to the suffix, down
-to smoothed word frequencies, so every text has a probability. Each word is scored
-by the longest state that its preceding words end with.
-
-Every word of the corpus is counted. Sequences are kept from a fixed number of
-occurrences upward, however large the corpus is. The tree is a distributed table:
-batches of documents send their distinct sequences to be counted and get back what
-the tree knows of these alone.
+suffix; longer contexts are tried beneath states until none passes this test.
+Next-word distributions give up a discount that goes to the suffix, down to
+smoothed word frequencies, so every text has a probability. Each word is scored by
+the longest state that its preceding words end with.
+
+The corpus stays where it is, as batches of numbered words. For each level of the
+tree every batch asks once for each of its distinct sequences, in packed form, and
+gets back what the whole corpus knows of it. So a frequent word costs no more than
+one entry per batch, and no task holds the tree.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,25 +25,41 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import stored
+from ledgerlake.llm.tables import stored, stored_by
 from ledgerlake.llm.words import mix64, word_hashes
-from ledgerlake.operators.ids import number_rows
 
-LEAST_COUNT = 4  # occurrences from which a word or a sequence of words is kept
+LEAST_COUNT = 4  # occurrences from which a sequence of words is kept
 DISCOUNT = 0.75
 DIVERGENCE = 12.0  # nats by which a context must improve its followers' probability over its suffix
 PRIOR = 0.1  # added to every word's count
 END = 1  # stands for the end of a document among the word hashes
 BLOCK_TOKENS = 1 << 20  # tokens of a batch of documents, more only if one document has more
 BUCKET_TOKENS = 1 << 21  # tokens whose sequences are counted together
-BITS = 32  # of a kept word's number; two of them fit in a long
-_LOW = (1 << BITS) - 1
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-_CODED = "batch long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, codes binary, words array<long>, counts array<long>"
+_CODED = "batch long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, codes binary, words binary, tokens long, learned long"
+_REQUEST = "bucket long, batch long, size long, keys binary, sums array<binary>"
+_ANSWER = "of_batch long, step int, bucket long, size long, answer binary, found long"
+_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+
+
+def _names(schema: str) -> list[str]:
+    return [x.split()[0] for x in schema.split(", ")]
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compress numbers after putting their first bytes together, then their second ones, and so on."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, n: int, kind: str) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, int(n) * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, -1).T).view(kind).ravel()
 
 
 def coded_documents(docs: DataFrame, held_out: Column) -> DataFrame:
-    """Batches of documents as numbers into the batch's own distinct words, with the words' counts outside of held-out documents."""
+    """Batches of documents as numbers into the batch's own distinct words, stored by batch."""
 
     def run(batches):
         k = 0
@@ -52,27 +70,16 @@ def coded_documents(docs: DataFrame, held_out: Column) -> DataFrame:
             sizes = np.diff(first) + 1
             hashes = np.insert(hashes, first[1:], np.uint64(END))  # each document ends with a token of its own
             doc_ids, all_held = batch.column("doc_id").to_pylist(), np.array(batch.column("held_out").to_pylist(), bool)
-            one = lambda x, kind: pa.array([x], pa.list_(kind))
             for docs, tokens in _blocks(sizes):
                 lengths, held = sizes[docs], all_held[docs]
                 words, codes = np.unique(hashes[tokens], return_inverse=True)
-                counts = np.bincount(codes[np.repeat(~held, lengths)], minlength=len(words))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([(TaskContext.get().partitionId() << 32) + k], pa.int64()), one(doc_ids[docs], pa.int64()), one(held, pa.bool_()),
-                        one(lengths, pa.int64()), pa.array([pa.compress(codes.astype("<u4").tobytes(), "zstd", asbytes=True)], pa.binary()), one(words.view(np.int64), pa.int64()), one(counts, pa.int64()),
-                    ],
-                    [x.split()[0] for x in _CODED.split(", ")],
-                )
+                row = ((TaskContext.get().partitionId() << 32) + k, doc_ids[docs], held, lengths, _pack(codes.astype("<u4")), words.tobytes(), len(codes), int(lengths[~held].sum()))
+                kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
+                yield pa.RecordBatch.from_arrays([pa.array([x], kind) for x, kind in zip(row, kinds)], _names(_CODED))
                 k += 1
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    return stored(rows.mapInArrow(run, _CODED), "coded-documents")
-
-
-def _codes(data: bytes, lengths: np.ndarray) -> np.ndarray:
-    """The numbers of a batch's tokens among its distinct words, given how many each document has."""
-    return np.frombuffer(pa.decompress(data, 4 * int(lengths.sum()), "zstd", asbytes=True), "<u4")
+    return stored_by(rows.mapInArrow(run, _CODED), "batch", "coded-documents")
 
 
 def _blocks(lengths: np.ndarray) -> Iterator[tuple[slice, slice]]:
@@ -83,107 +90,136 @@ def _blocks(lengths: np.ndarray) -> Iterator[tuple[slice, slice]]:
         yield slice(a, b), slice(int(ends[a] - lengths[a]), int(ends[b - 1]))
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted key is in the sorted keys; -1 where it isn't."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
-
-
-_NUMBERED = "batch long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, codes binary, numbers array<long>, counts array<long>"
-_REQUEST = "bucket long, batch long, size long, contexts binary, lasts binary, counts binary"
-
-
-def _numbered(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    """A batch with its words' numbers (0 if too rare) and counts in the whole corpus."""
-    found = np.zeros((2, len(right)), np.int64)
-    found[:, right["place"]] = right["number"], right["count"]
-    return left.drop(columns=["words", "counts"]).assign(numbers=[found[0]], counts=[found[1]])
+@dataclass(frozen=True)
+class Corpus:
+    """What every batch has to know: all tokens, those to learn from, and how many different ones these are."""
 
+    tokens: int
+    learned: int = 0
+    distinct: int = 0
 
-def _tokens(row: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A batch's tokens: numbers among its distinct words, numbers in the corpus, and places in their documents."""
-    lengths = np.asarray(row["lengths"])
-    codes = _codes(row["codes"], lengths)
-    return codes, np.asarray(row["numbers"])[codes], np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    @property
+    def key_bits(self) -> int:
+        """Bits of a sequence's key: two sequences share one less than once in a million times."""
+        return min(64, max(40, self.tokens.bit_length() + 20))
 
+    def base(self, counts: np.ndarray) -> np.ndarray:
+        """Smoothed frequencies; without any document to learn from, all tokens are equally unlikely."""
+        return (counts + PRIOR) / (self.learned + PRIOR * (self.distinct + 1))
 
-def _pairs(numbers: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """For each token, the number of the pair that ends with it; 0 if there is none or a word is rare."""
-    pairs = np.zeros(len(numbers), np.int64)
-    pairs[1:] = np.where((place[1:] > 0) & (numbers[1:] > 0) & (numbers[:-1] > 0), (numbers[:-1] << BITS) | numbers[1:], 0)
-    return pairs
 
+class Batch:
+    """A batch's tokens on their way through the levels of the tree.
 
-def _triples(pairs: np.ndarray, place: np.ndarray, kept: np.ndarray) -> np.ndarray:
-    """For each token, the place of the pair before it in ``kept`` (sorted) and its own number; -1 if not both of its pairs are kept."""
-    at = _find(kept, pairs)
-    triples = np.full(len(pairs), -1)
-    triples[1:] = np.where((place[1:] > 1) & (at[1:] >= 0) & (at[:-1] >= 0), (at[:-1] << BITS) | (pairs[1:] & _LOW), -1)
-    return triples
-
-
-def _requests(buckets: int):
-    """A function from a batch and its kept pairs (none yet: None) to its distinct pairs or triples, dealt to buckets by their hash."""
-
-    def run(left: pd.DataFrame, right: pd.DataFrame | None = None) -> pd.DataFrame:
-        row = left.iloc[0]
-        _, numbers, place = _tokens(row)
-        sequences = _pairs(numbers, place)
-        kept = None if right is None else np.sort(right["pair"].to_numpy(np.int64))
-        if kept is not None:
-            sequences = _triples(sequences, place, kept)
-        there = sequences > 0
-        learned = np.repeat(~np.asarray(row["held_out"], bool), row["lengths"])[there]
-        distinct, which = np.unique(sequences[there], return_inverse=True)
-        counts = np.bincount(which, weights=learned, minlength=len(distinct)).astype("<u4")
-        contexts, lasts = distinct >> BITS, (distinct & _LOW).astype("<u4")
-        if kept is not None:
-            contexts = kept[contexts]
-        bucket = (mix64(mix64(contexts.view(np.uint64)) + lasts) % np.uint64(buckets)).astype(np.int64)
-        order = np.argsort(bucket, kind="stable")
-        first = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-        packed = lambda x: pa.compress(x.tobytes(), "zstd", asbytes=True)
-        rows = [(int(bucket[at[0]]), row["batch"], len(at), packed(contexts[at]), packed(lasts[at]), packed(counts[at])) for at in np.split(order, first[1:]) if len(at)]
-        return pd.DataFrame(rows, columns=[x.split()[0] for x in _REQUEST.split(", ")])
-
-    return run
-
-
-def _count(rows: pd.DataFrame) -> pd.DataFrame:
-    """The sequences of a bucket that are frequent enough, and the batches that hold them."""
-    read = lambda name, kind: np.concatenate([np.frombuffer(pa.decompress(x, int(n) * np.dtype(kind).itemsize, "zstd", asbytes=True), kind) for x, n in zip(rows[name], rows["size"])])
-    contexts, lasts = read("contexts", "<i8"), read("lasts", "<u4")
-    order = np.lexsort((lasts, contexts))
-    contexts, lasts = contexts[order], lasts[order]
-    first = np.flatnonzero(np.concatenate(([True], (contexts[1:] != contexts[:-1]) | (lasts[1:] != lasts[:-1]))))
-    totals = np.add.reduceat(read("counts", "<u4")[order].astype(np.int64), first)
-    batches, ends = np.repeat(rows["batch"].to_numpy(), rows["size"])[order], np.append(first[1:], len(order))
-    kept = np.flatnonzero(totals >= LEAST_COUNT)
-    return pd.DataFrame({"context": contexts[first[kept]], "last": lasts[first[kept]].astype(np.int64), "count": totals[kept], "batches": [batches[first[i] : ends[i]] for i in kept]})
-
-
-def count_sequences(requests: DataFrame, purpose: str) -> DataFrame:
-    """context, last, count and batches of every sequence that the documents to learn from hold often enough."""
-    return stored(requests.groupBy("bucket").applyInPandas(_count, "context long, last long, count long, batches array<long>"), purpose)
-
-
-def fit_level(sequences: DataFrame, purpose: str) -> tuple[DataFrame, DataFrame]:
-    """The contexts that are states, with what each leaves to its suffix (rest), and the last words' own and mixed chances.
+    Steps alternate: step 0 asks how often each word occurs; then each level asks
+    how often its sequences occur (odd steps), and which of their contexts are
+    states (even steps).
+    """
 
-    ``sequences`` has context, last, count, context_count and lower, the last word's
-    chance after the context's suffix.
+    def __init__(self, row: pd.Series, answers: pd.DataFrame, corpus: Corpus):
+        self.row, self.corpus = row, corpus
+        self.answers = {step: rows.sort_values("bucket") for step, rows in answers.groupby("step")}
+        self.lengths, self.held = np.asarray(row["lengths"]), np.asarray(row["held_out"], bool)
+        self.words = np.frombuffer(row["words"], "<u8")
+        self.codes = _unpack(row["codes"], row["tokens"], "<u4")
+        self.learned = np.repeat(~self.held, self.lengths)
+
+    def answer(self, step: int, kind: str) -> np.ndarray:
+        rows = self.answers.get(step)
+        return np.empty(0, kind) if rows is None else np.concatenate([_unpack(x, n, kind) for x, n in zip(rows["answer"], rows["size"])])
+
+    def follow(self, steps: int) -> tuple[np.ndarray, list[np.ndarray]] | None:
+        """With the answers of so many steps, the next one's distinct keys in order and what is to be summed for each."""
+        if not steps:
+            return self.words, [np.bincount(self.codes[self.learned], minlength=len(self.words))]
+        self.counts = self.answer(0, "<i8") >> 1
+        self.chances = self.corpus.base(self.counts)[self.codes]
+        place = np.arange(len(self.codes)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
+        # For the sequence of this level's length that ends at each token: its key, and how often it occurs (0: too rare).
+        keys, kept = self.words[self.codes], np.where(self.counts >= LEAST_COUNT, self.counts, 0)[self.codes]
+        at = np.flatnonzero(place > 0)
+        for step in range(1, steps + 1, 2):
+            at = at[kept[at - 1] > 0]
+            ends = at[kept[at] > 0]  # a longer sequence is never more frequent
+            longer = mix64(keys[ends - 1] * _FACTOR + self.words[self.codes[ends]]) >> np.uint64(64 - self.corpus.key_bits)
+            distinct, first, which = np.unique(longer, return_index=True, return_inverse=True)
+            if step == steps:
+                return distinct, [np.bincount(which[self.learned[ends]], minlength=len(distinct))]
+            answer = self.answer(step, "<i8")
+            counts = answer >> 1
+            contexts, of = np.unique(keys[at - 1], return_inverse=True)
+            if step + 1 == steps:
+                mine = np.flatnonzero(answer & 1)
+                where = ends[first[mine]]
+                share, own, lower = counts[mine] / kept[where - 1], (counts[mine] - DISCOUNT) / kept[where - 1], self.chances[where]
+                of = np.searchsorted(contexts, keys[where - 1])
+                return contexts, [np.bincount(of, x, len(contexts)) for x in (counts[mine], share, own, lower, counts[mine] * np.log(own / lower))]
+            rests = self.answer(step + 1, "<f4").astype(float)[of]
+            found = np.zeros(len(self.codes), np.int64)
+            found[ends] = counts[which]
+            own = np.where(found[at] > 0, (found[at] - DISCOUNT) / kept[at - 1], 0.0)
+            self.chances[at] = np.where(rests > 0, own + rests * self.chances[at], self.chances[at])
+            keys, kept = np.zeros(len(self.codes), np.uint64), found
+            keys[ends] = longer
+            at = at[rests > 0]
+            at = at[place[at] > (step + 1) // 2]
+        return None
+
+    def requests(self, steps: int, buckets: int) -> pd.DataFrame:
+        """The next step's keys, dealt to buckets by their first bits."""
+        keys, sums = self.follow(steps)
+        bits = 64 if steps in (0, 2) else self.corpus.key_bits  # single words keep their whole hash
+        bucket = ((keys >> np.uint64(bits - 32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+        rows = [(bucket[a], self.row["batch"], b - a, _pack(np.diff(keys[a:b], prepend=np.uint64(0))), [_pack(x[a:b].astype("<f4" if x.dtype == float else "<i8")) for x in sums]) for a, b in zip(cuts[:-1], cuts[1:])]
+        return pd.DataFrame(rows, columns=_names(_REQUEST))
+
+    def scores(self, steps: int) -> pd.DataFrame:
+        self.follow(steps)
+        first = np.cumsum(self.lengths) - self.lengths
+        per_token = ((self.counts > 0)[self.codes].astype(np.int64), np.log10(self.corpus.base(self.counts))[self.codes], np.log10(self.chances))
+        known, base, score = (np.add.reduceat(x, first) for x in per_token)
+        columns = [pd.array(self.row["doc_ids"], "Int64"), self.held, self.lengths, known, self.corpus.learned, base, score]
+        return pd.DataFrame(dict(zip(_names(_SCORES), columns)))
+
+
+def frequent(least: int) -> Callable:
+    """Answers with twice the count of each key that is frequent enough, plus 1 for the first batch that asks."""
+
+    def decide(which: np.ndarray, first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, int]:
+        kept = np.where(counts >= least, counts, 0).astype("<i8")
+        answer = 2 * kept[which]
+        answer[first] += kept > 0
+        return answer, int(np.count_nonzero(kept))
+
+    return decide
+
+
+def states(which: np.ndarray, first: np.ndarray, count, share, own, lower, gain) -> tuple[np.ndarray, int]:
+    """Answers with what each context leaves to its suffix, or 0 if it is no state.
+
+    The sums run over the context's frequent followers; its other ones count as one.
     """
-    sequences = stored(sequences.withColumn("own", (F.col("count") - DISCOUNT) / F.col("context_count")), f"{purpose}-sequences")
-    rests = sequences.groupBy("context").agg(F.least(F.greatest(1 - F.sum("own"), F.lit(1e-9)), F.lit(1.0)).alias("rest"))
-    gained = F.sum(F.col("count") * F.ln((F.col("own") + F.col("rest") * F.col("lower")) / F.col("lower")))
-    lost = F.greatest(F.max("context_count") - F.sum("count"), F.lit(0)) * F.ln(F.max("rest"))
-    states = sequences.join(rests, "context").groupBy("context").agg(F.max("rest").alias("rest"), (gained + lost).alias("divergence"))
-    states = stored(states.where(F.col("divergence") >= DIVERGENCE).select("context", "rest"), f"{purpose}-states")
-    own = F.when(F.col("rest").isNull(), 0.0).otherwise(F.col("own"))
-    chances = sequences.join(states, "context", "left").select("context", "last", "count", own.alias("own"), (own + F.coalesce("rest", F.lit(1.0)) * F.col("lower")).alias("chance"))
-    return states, chances
+    rest = np.clip(1 - own, 1e-9, 1)
+    others = np.where(share > 0, count / np.where(share > 0, share, 1) - count, 0)
+    gain = gain + np.where(others > 0.5, others * np.log(rest / np.clip(1 - lower, 1e-9, 1)), 0)
+    rest = np.where((share > 0) & (gain >= DIVERGENCE), rest, 0).astype("<f4")
+    return rest[which], int(np.count_nonzero(rest))
+
+
+def _answered(rows: pd.DataFrame, step: int, decide: Callable) -> pd.DataFrame:
+    """Add up a bucket's requests by key, and answer each in its own order."""
+    rows = rows.sort_values("batch")
+    sizes = rows["size"].to_numpy()
+    keys = np.concatenate([np.cumsum(_unpack(x, n, "<u8"), dtype=np.uint64) for x, n in zip(rows["keys"], sizes)])
+    _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+    kind = "<f4" if step and step % 2 == 0 else "<i8"
+    sums = [np.bincount(which, np.concatenate([_unpack(x, n, kind) for x, n in zip(column, sizes)]), len(first)) for column in zip(*rows["sums"])]
+    answer, found = decide(which, first, *sums)
+    ends = np.cumsum(sizes)
+    answers = [_pack(answer[end - n : end]) for end, n in zip(ends, sizes)]
+    found = np.where(np.arange(len(rows)) == 0, found, 0)
+    return pd.DataFrame({"of_batch": rows["batch"], "step": step, "bucket": rows["bucket"], "size": sizes, "answer": answers, "found": found})
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -196,66 +232,24 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     alone) and score.
     """
     coded = coded_documents(docs, held_out)
-    listed = coded.select("batch", F.posexplode("words").alias("place", "word"), "counts").select(F.col("batch").alias("of_batch"), "place", "word", F.get("counts", F.col("place")).alias("count"))
-    totals = stored(listed.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-    n_tokens, n_words = totals.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
-    by_count = lambda counts: (counts + PRIOR) / (n_tokens + PRIOR * (n_words + 1))  # without any document to learn from, all tokens are equally unlikely
-    common = number_rows(totals.where(F.col("count") >= LEAST_COUNT), [F.col("count").desc(), "word"], "number", rerunnable=True).select("word", "count", "number")
-    words = stored(common.unionByName(totals.where(F.col("count") < LEAST_COUNT).withColumn("number", F.lit(0).cast("long"))), "numbered-words")
-    known = listed.drop("count").join(words, "word").select("of_batch", "place", "number", "count")
-    numbered = stored(coded.groupBy("batch").cogroup(known.groupBy("of_batch")).applyInPandas(_numbered, _NUMBERED), "numbered-documents")
-
-    ask = _requests(n_tokens // BUCKET_TOKENS + 1)
-    pairs = count_sequences(numbered.mapInPandas(lambda frames: (ask(frame.iloc[i : i + 1]) for frame in frames for i in range(len(frame))), _REQUEST), "pairs")
-    pair = (F.shiftleft("context", BITS).bitwiseOR(F.col("last"))).alias("pair")
-    contexts = words.where("number > 0").select(F.col("number").alias("context"), F.col("count").alias("context_count"))
-    lasts = words.where("number > 0").select(F.col("number").alias("last"), by_count(F.col("count")).alias("lower"))
-    word_states, pair_chances = fit_level(pairs.drop("batches").join(contexts, "context").join(lasts, "last"), "pair")
-
-    holders = pairs.select(F.explode("batches").alias("of_batch"), pair)
-    triples = count_sequences(numbered.groupBy("batch").cogroup(holders.groupBy("of_batch")).applyInPandas(ask, _REQUEST), "triples")
-    contexts = pairs.select(pair.alias("context"), F.col("count").alias("context_count"))
-    lasts = pair_chances.select(F.col("context").alias("middle"), "last", F.col("chance").alias("lower"))
-    found = triples.drop("batches").withColumn("middle", F.col("context").bitwiseAND(F.lit(_LOW)))
-    pair_states, triple_chances = fit_level(found.join(contexts, "context").join(lasts, ["middle", "last"]).drop("middle"), "triple")
-
-    # What the tree knows of each batch's words, pairs and triples.
-    of_words = numbered.select(F.col("batch").alias("of_batch"), F.explode("numbers").alias("context")).where("context > 0").join(word_states, "context")
-    of_words = of_words.select("of_batch", F.lit(1).alias("length"), "context", F.lit(0).cast("long").alias("last"), F.lit(0.0).alias("own"), "rest")
-    of_pairs = pairs.select("context", "last", "batches", pair).join(pair_chances.select("context", "last", "own"), ["context", "last"]).join(pair_states.withColumnRenamed("context", "pair"), "pair", "left")
-    of_pairs = of_pairs.select(F.explode("batches").alias("of_batch"), F.lit(2).alias("length"), F.col("pair").alias("context"), F.lit(0).cast("long").alias("last"), "own", F.coalesce("rest", F.lit(1.0)).alias("rest"))
-    of_triples = triples.select("context", "last", "batches").join(triple_chances.where("own > 0").select("context", "last", "own"), ["context", "last"])
-    of_triples = of_triples.select(F.explode("batches").alias("of_batch"), F.lit(3).alias("length"), "context", "last", "own", F.lit(1.0).alias("rest"))
-
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        row = left.iloc[0]
-        codes, numbers, place = _tokens(row)
-        lengths, counts = np.asarray(row["lengths"]), np.asarray(row["counts"])
-        one, two, three = (right[right["length"] == n].sort_values(["context", "last"]) for n in (1, 2, 3))
-
-        def looked_up(keys: np.ndarray, values: pd.Series, wanted: np.ndarray, other: float) -> np.ndarray:
-            at = _find(keys, wanted)
-            return np.where(at >= 0, np.append(values.to_numpy(float), other)[at], other)
-
-        kept = two["context"].to_numpy(np.int64)
-        pairs = _pairs(numbers, place)
-        triples = _triples(pairs, place, kept)
-        base = by_count(counts)[codes]
-        chances = base.copy()
-        later = np.flatnonzero(place > 0)
-        rests = looked_up(one["context"].to_numpy(np.int64), one["rest"], np.asarray(row["numbers"]), 1.0)[codes]
-        chances[later] = looked_up(kept, two["own"], pairs[later], 0.0) + rests[later - 1] * chances[later]
-        later = np.flatnonzero(place > 1)
-        keys = (_find(kept, three["context"].to_numpy(np.int64)) << BITS) | three["last"].to_numpy(np.int64)
-        chances[later] = looked_up(keys, three["own"], triples[later], 0.0) + looked_up(kept, two["rest"], pairs[later - 1], 1.0) * chances[later]
-        first = np.cumsum(lengths) - lengths
-        n_known, base, score = (np.add.reduceat(x, first) for x in ((counts > 0)[codes].astype(np.int64), np.log10(base), np.log10(chances)))
-        return pd.DataFrame(
-            {
-                "doc_id": pd.array(row["doc_ids"], "Int64"), "held_out": row["held_out"], "n_tokens": lengths, "n_known": n_known,
-                "train_tokens": n_tokens, "base_score": base, "score": score,
-            }
-        )
-
-    columns = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return numbered.groupBy("batch").cogroup(of_words.unionByName(of_pairs).unionByName(of_triples).groupBy("of_batch")).applyInPandas(run, columns)
+    tokens, learned = coded.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("learned"), F.lit(0))).first()
+    corpus, buckets = Corpus(tokens, learned), tokens // BUCKET_TOKENS + 1
+    answers = docs.sparkSession.createDataFrame([], _ANSWER)
+
+    def per_batch(work: Callable[[Batch], pd.DataFrame], schema: str) -> DataFrame:
+        known = corpus
+        run = lambda left, right: work(Batch(left.iloc[0], right, known))
+        return coded.groupBy("batch").cogroup(answers.groupBy("of_batch")).applyInPandas(run, schema)
+
+    def ask(step: int, decide: Callable) -> int:
+        nonlocal answers
+        requests = per_batch(lambda batch: batch.requests(step, buckets), _REQUEST)
+        new = stored(requests.groupBy("bucket").applyInPandas(lambda rows: _answered(rows, step, decide), _ANSWER), f"tree-step-{step}")
+        answers = answers.unionByName(new)
+        return new.agg(F.coalesce(F.sum("found"), F.lit(0))).first()[0]
+
+    corpus = Corpus(tokens, learned, ask(0, frequent(1)))
+    steps = 1
+    while ask(steps, frequent(LEAST_COUNT)) and ask(steps + 1, states):
+        steps += 2
+    return per_batch(lambda batch: batch.scores(steps), _SCORES)

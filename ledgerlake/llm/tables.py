@@ -12,3 +12,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_by(df: DataFrame, key: str, purpose: str) -> DataFrame:
+    """Like ``stored``, but bucketed by ``key``: grouping by it, also together with other tables, then leaves these rows in place."""
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    name = f"stored_{path.rpartition('-')[2]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.option("compression", "zstd").bucketBy(buckets, key).saveAsTable(name, path=path)
+    found = spark.table(name)
+    found.schema  # resolves the table while the catalog has its name
+    spark.sql(f"DROP TABLE {name}")  # of a table with a path of its own, this leaves the files
+    return found
