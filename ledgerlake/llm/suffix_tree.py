@@ -2,7 +2,8 @@
 
 The tree's states are contexts of one or more preceding words. A context becomes a
 state if the words that follow it diverge enough from those that follow its own
-suffix; longer contexts are tried beneath states until none passes this test.
+suffix; longer contexts are tried beneath states until none passes this test or
+the greatest length is reached.
 Next-word distributions give up a discount that goes to the suffix, down to
 smoothed word frequencies, so every text has a probability. Each word is scored by
 the longest state that its preceding words end with.
@@ -29,6 +30,7 @@ from ledgerlake.llm.tables import stored, stored_by
 from ledgerlake.llm.words import mix64, word_hashes
 
 LEAST_COUNT = 4  # occurrences from which a sequence of words is kept
+LONGEST_CONTEXT = 4  # words; where one word repeats many times, ever longer contexts would pass the test
 DISCOUNT = 0.75
 DIVERGENCE = 12.0  # nats by which a context must improve its followers' probability over its suffix
 PRIOR = 0.1  # added to every word's count
@@ -47,6 +49,11 @@ def _names(schema: str) -> list[str]:
     return [x.split()[0] for x in schema.split(", ")]
 
 
+def _kind(step: int) -> str:
+    """The type of a step's numbers: counts of sequences, or sums and shares of contexts."""
+    return "<f4" if step and step % 2 == 0 else "<i8"
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Compress numbers after putting their first bytes together, then their second ones, and so on."""
     return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), "zstd", asbytes=True)
@@ -124,44 +131,48 @@ class Batch:
         self.codes = _unpack(row["codes"], row["tokens"], "<u4")
         self.learned = np.repeat(~self.held, self.lengths)
 
-    def answer(self, step: int, kind: str) -> np.ndarray:
+    def answer(self, step: int) -> np.ndarray:
         rows = self.answers.get(step)
-        return np.empty(0, kind) if rows is None else np.concatenate([_unpack(x, n, kind) for x, n in zip(rows["answer"], rows["size"])])
+        return np.empty(0, _kind(step)) if rows is None else np.concatenate([_unpack(x, n, _kind(step)) for x, n in zip(rows["answer"], rows["size"])])
 
     def follow(self, steps: int) -> tuple[np.ndarray, list[np.ndarray]] | None:
         """With the answers of so many steps, the next one's distinct keys in order and what is to be summed for each."""
         if not steps:
             return self.words, [np.bincount(self.codes[self.learned], minlength=len(self.words))]
-        self.counts = self.answer(0, "<i8") >> 1
+        self.counts = self.answer(0) >> 1
         self.chances = self.corpus.base(self.counts)[self.codes]
         place = np.arange(len(self.codes)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
-        # For the sequence of this level's length that ends at each token: its key, and how often it occurs (0: too rare).
-        keys, kept = self.words[self.codes], np.where(self.counts >= LEAST_COUNT, self.counts, 0)[self.codes]
+        # The distinct sequences of this level's length, how often each occurs (0: too rare), and which one ends at each token.
+        keys, kept, ids = self.words, np.where(self.counts >= LEAST_COUNT, self.counts, 0), self.codes
         at = np.flatnonzero(place > 0)
         for step in range(1, steps + 1, 2):
-            at = at[kept[at - 1] > 0]
-            ends = at[kept[at] > 0]  # a longer sequence is never more frequent
-            longer = mix64(keys[ends - 1] * _FACTOR + self.words[self.codes[ends]]) >> np.uint64(64 - self.corpus.key_bits)
-            distinct, first, which = np.unique(longer, return_index=True, return_inverse=True)
+            at = at[kept[ids[at - 1]] > 0]
+            context, frequent = ids[at - 1], kept[ids[at]] > 0  # a longer sequence is never more frequent
+            ends, before = at[frequent], context[frequent]
+            longer = mix64(keys[before] * _FACTOR + self.words[self.codes[ends]]) >> np.uint64(64 - self.corpus.key_bits)
+            distinct, which = np.unique(longer, return_inverse=True)
             if step == steps:
                 return distinct, [np.bincount(which[self.learned[ends]], minlength=len(distinct))]
-            answer = self.answer(step, "<i8")
+            answer = self.answer(step)
             counts = answer >> 1
-            contexts, of = np.unique(keys[at - 1], return_inverse=True)
+            asked = np.bincount(context, minlength=len(keys)) > 0
             if step + 1 == steps:
+                one = np.zeros(len(distinct), np.int64)
+                one[which] = np.arange(len(which))  # any place of each sequence
                 mine = np.flatnonzero(answer & 1)
-                where = ends[first[mine]]
-                share, own, lower = counts[mine] / kept[where - 1], (counts[mine] - DISCOUNT) / kept[where - 1], self.chances[where]
-                of = np.searchsorted(contexts, keys[where - 1])
-                return contexts, [np.bincount(of, x, len(contexts)) for x in (counts[mine], share, own, lower, counts[mine] * np.log(own / lower))]
-            rests = self.answer(step + 1, "<f4").astype(float)[of]
-            found = np.zeros(len(self.codes), np.int64)
-            found[ends] = counts[which]
-            own = np.where(found[at] > 0, (found[at] - DISCOUNT) / kept[at - 1], 0.0)
-            self.chances[at] = np.where(rests > 0, own + rests * self.chances[at], self.chances[at])
-            keys, kept = np.zeros(len(self.codes), np.uint64), found
-            keys[ends] = longer
-            at = at[rests > 0]
+                of, lower = before[one[mine]], self.chances[ends[one[mine]]]
+                share, own = counts[mine] / kept[of], (counts[mine] - DISCOUNT) / kept[of]
+                return keys[asked], [np.bincount(of, x, len(keys))[asked] for x in (counts[mine], share, own, lower, counts[mine] * np.log(own / lower))]
+            rests = np.zeros(len(keys))
+            rests[asked] = self.answer(step + 1)
+            own = np.zeros(len(at))
+            own[frequent] = np.where(counts > 0, counts - DISCOUNT, 0)[which] / kept[before]
+            beneath = rests[context] > 0
+            at = at[beneath]
+            self.chances[at] = own[beneath] + rests[context[beneath]] * self.chances[at]
+            ids = np.full(len(self.codes), len(distinct))  # a last entry stands for sequences that were not asked for
+            ids[ends] = which
+            keys, kept = np.append(distinct, np.uint64(0)), np.append(counts, 0)
             at = at[place[at] > (step + 1) // 2]
         return None
 
@@ -171,7 +182,7 @@ class Batch:
         bits = 64 if steps in (0, 2) else self.corpus.key_bits  # single words keep their whole hash
         bucket = ((keys >> np.uint64(bits - 32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
         cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
-        rows = [(bucket[a], self.row["batch"], b - a, _pack(np.diff(keys[a:b], prepend=np.uint64(0))), [_pack(x[a:b].astype("<f4" if x.dtype == float else "<i8")) for x in sums]) for a, b in zip(cuts[:-1], cuts[1:])]
+        rows = [(bucket[a], self.row["batch"], b - a, _pack(np.diff(keys[a:b], prepend=np.uint64(0))), [_pack(x[a:b].astype(_kind(steps))) for x in sums]) for a, b in zip(cuts[:-1], cuts[1:])]
         return pd.DataFrame(rows, columns=_names(_REQUEST))
 
     def scores(self, steps: int) -> pd.DataFrame:
@@ -213,8 +224,7 @@ def _answered(rows: pd.DataFrame, step: int, decide: Callable) -> pd.DataFrame:
     sizes = rows["size"].to_numpy()
     keys = np.concatenate([np.cumsum(_unpack(x, n, "<u8"), dtype=np.uint64) for x, n in zip(rows["keys"], sizes)])
     _, first, which = np.unique(keys, return_index=True, return_inverse=True)
-    kind = "<f4" if step and step % 2 == 0 else "<i8"
-    sums = [np.bincount(which, np.concatenate([_unpack(x, n, kind) for x, n in zip(column, sizes)]), len(first)) for column in zip(*rows["sums"])]
+    sums = [np.bincount(which, np.concatenate([_unpack(x, n, _kind(step)) for x, n in zip(column, sizes)]), len(first)) for column in zip(*rows["sums"])]
     answer, found = decide(which, first, *sums)
     ends = np.cumsum(sizes)
     answers = [_pack(answer[end - n : end]) for end, n in zip(ends, sizes)]
@@ -222,7 +232,7 @@ def _answered(rows: pd.DataFrame, step: int, decide: Callable) -> pd.DataFrame:
     return pd.DataFrame({"of_batch": rows["batch"], "step": step, "bucket": rows["bucket"], "size": sizes, "answer": answers, "found": found})
 
 
-def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, longest_context: int = LONGEST_CONTEXT) -> DataFrame:
     """Log10 probabilities of every document's whole text, learned from those that are not held out.
 
     Tokens are the words (A-Z in lower case) and one end. A null text counts as
@@ -250,6 +260,6 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
     corpus = Corpus(tokens, learned, ask(0, frequent(1)))
     steps = 1
-    while ask(steps, frequent(LEAST_COUNT)) and ask(steps + 1, states):
+    while steps < 2 * longest_context and ask(steps, frequent(LEAST_COUNT)) and ask(steps + 1, states):
         steps += 2
     return per_batch(lambda batch: batch.scores(steps), _SCORES)

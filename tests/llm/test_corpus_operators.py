@@ -5,7 +5,8 @@ import os
 import re
 import textwrap
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -196,6 +197,66 @@ def test_language_model(docs, none):
     assert suffix_tree.score_documents(none, held).count() == 0
 
 
+def log_chances(texts, learned, longest):
+    """For each text its base score and its score, from plain counts of all sequences of words."""
+    tokens = {i: [*(t or "").lower().split(), None] for i, t in texts.items()}
+    seen = Counter(tuple(t[a : a + n]) for i, t in tokens.items() if i in learned for n in range(1, longest + 2) for a in range(len(t) - n + 1))
+    total, distinct = sum(c for s, c in seen.items() if len(s) == 1), sum(len(s) == 1 for s in seen)
+    followers = defaultdict(list)
+    for s in seen:
+        followers[s[:-1]].append(s[-1])
+
+    @cache
+    def known(s):
+        return seen[s] >= suffix_tree.LEAST_COUNT and (len(s) == 1 or known(s[1:]) and possible(s[:-1]))
+
+    @cache
+    def possible(context):
+        return known(context) and (len(context) == 1 or state(context[1:]) > 0)
+
+    @cache
+    def state(context):
+        """What a context leaves to its suffix; 0 if it is no state."""
+        own = {w: (seen[*context, w] - suffix_tree.DISCOUNT) / seen[context] for w in followers[context] if known((*context, w))} if possible(context) else {}
+        if not own:
+            return 0
+        lower = {w: chance(context[1:], w) for w in own}
+        gain = sum(seen[*context, w] * np.log(p / lower[w]) for w, p in own.items())
+        others = seen[context] - sum(seen[*context, w] for w in own)
+        rest = max(1 - sum(own.values()), 1e-9)
+        gain += others * np.log(rest / max(1 - sum(lower.values()), 1e-9))
+        return rest if gain >= suffix_tree.DIVERGENCE else 0
+
+    @cache
+    def chance(context, word):
+        if not context:
+            return (seen[word,] + suffix_tree.PRIOR) / (total + suffix_tree.PRIOR * (distinct + 1))
+        lower = chance(context[1:], word)
+        if not state(context):
+            return lower
+        own = (seen[*context, word] - suffix_tree.DISCOUNT) / seen[context] if known((*context, word)) else 0
+        return own + state(context) * lower
+
+    scores = lambda t, n: sum(np.log10(chance(tuple(t[max(0, k - n) : k]), w)) for k, w in enumerate(t))
+    return {i: (scores(t, 0), scores(t, longest)) for i, t in tokens.items()}
+
+
+@pytest.mark.parametrize("batches", [1, 5])
+def test_language_model_equals_plain_counts(spark, batches):
+    # Made-up text of a few hundred phrases, so that longer contexts tell something.
+    rng = np.random.default_rng(8)
+    phrases = [sentence(seed, 5) for seed in range(40)]
+    texts = {i: " ".join(rng.choice(phrases, 30)) for i in range(60)} | {60: None, 61: "", 62: "KA ka " * 30, 63: "never seen"}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(batches)
+    found = {r.doc_id: r for r in suffix_tree.score_documents(table, F.col("doc_id") % 10 == 3, longest_context=3).collect()}
+    expected = log_chances(texts, {i for i in texts if i % 10 != 3}, 3)
+    assert len(found) == len(texts)
+    np.testing.assert_allclose([found[i].base_score for i in texts], [expected[i][0] for i in texts], rtol=1e-9)
+    np.testing.assert_allclose([found[i].score for i in texts], [expected[i][1] for i in texts], rtol=1e-5)
+    shorter = suffix_tree.score_documents(table, F.col("doc_id") % 10 == 3, longest_context=1).where("held_out").agg(F.sum("score")).first()[0]
+    assert sum(r.score for r in found.values() if r.held_out) > shorter
+
+
 def test_rare_sequences_of_a_large_corpus_are_kept(spark):
     # Made-up text: six documents share a phrase among 1.2 million other words.
     phrase = "the quiet heron waits"
