@@ -21,15 +21,18 @@ with the same shingles are one node throughout.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.near_dedup import shingle_sets
-from ledgerlake.llm.tables import stored
+from ledgerlake.llm.tables import stored, stored_by
 from ledgerlake.llm.words import mix64, text_batches
 
 BUCKET_BITS = 20  # shingles are counted in this many bits' worth of buckets: a table of fixed size
@@ -115,20 +118,43 @@ def rare_shingles(docs: DataFrame, nodes: DataFrame, levels: np.ndarray, size: i
 
 
 def whole_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """The shingles of each node, from the text of one document that has its set."""
+    """The shingles of each node (``owner``), from the text of one document that has its set, bucketed by ``place``."""
 
     def run(batches):
         for batch in text_batches(batches):
-            h1, h2, node = (batch.column(x).to_pylist() for x in ("h1", "h2", "node"))
+            place, h1, h2, node = (batch.column(x).to_pylist() for x in ("place", "h1", "h2", "node"))
             # A doc_id may have other texts as well.
-            found = [(node[k], x.tobytes()) for k, x in enumerate(shingle_sets(batch.column("text"), size)) if len(x) and set_digest(x) == [h1[k], h2[k]]]
-            yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.int64()), pa.array([x for _, x in found], pa.binary())], ["node", "shingles"])
+            found = [(place[k], node[k], x.tobytes()) for k, x in enumerate(shingle_sets(batch.column("text"), size)) if len(x) and set_digest(x) == [h1[k], h2[k]]]
+            columns = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], ["place", "owner", "shingles"])
+
+    texts = docs.select(_place(F.col("doc_id").cast("long")), "text").join(nodes.select("node", "h1", "h2", _place(F.col("doc_id"))), "place")
+    # Rows may repeat; those of one place are together already, so this moves nothing, nor does storing them by place.
+    texts = texts.withColumn("digest", F.xxhash64("text")).dropDuplicates(["place", "node", "digest"])
+    return stored_by(texts.select("place", "node", "h1", "h2", "text").mapInArrow(run, "place long, owner long, shingles binary"), "place", "shingle-sets")
+
+
+def _place(doc_id: Column) -> Column:
+    return F.coalesce(doc_id, F.lit(0)).alias("place")
+
 
-    wanted = nodes.select("node", "h1", "h2", F.col("doc_id").alias("of"))
-    texts = docs.selectExpr("cast(doc_id as long) doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("of")))
-    # Rows may repeat; those of one doc_id are in one place already, so this moves nothing.
-    texts = texts.withColumn("digest", F.xxhash64("text")).dropDuplicates(["doc_id", "node", "digest"])
-    return stored(texts.select("node", "h1", "h2", "text").mapInArrow(run, "node long, shingles binary"), "shingle-sets")
+def _with_sets(rows: DataFrame, node: str, name: str, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """``rows`` with the shingles of a column's nodes, which stay where they are stored."""
+    placed = rows.join(nodes.select(F.col("node").alias(node), _place(F.col("doc_id"))), node)
+    # An equality would be a second key of the join, by which the sets aren't stored.
+    same = (F.col("owner") >= F.col(node)) & (F.col("owner") <= F.col(node))
+    return placed.join(sets.withColumnRenamed("shingles", name), "place").where(same).drop("place", "owner")
+
+
+def _in_rounds(rows: DataFrame, key: Column, nodes: DataFrame, run: Callable[[DataFrame], DataFrame], purpose: str) -> DataFrame:
+    """What ``run`` makes of all rows, in so many rounds that each moves about as many shingles as the nodes have once.
+
+    Rows with the same ``key``, a whole number, are in the same round.
+    """
+    weigh = lambda table: table.agg(F.sum("n_shingles")).first()[0] or 0
+    rounds = int(-(-weigh(rows.join(nodes.select("node", "n_shingles"), "node")) // max(1, weigh(nodes)))) or 1
+    tables = [stored(run(rows.where(F.pmod(key, F.lit(rounds)) == k)), purpose) for k in range(rounds)]
+    return reduce(DataFrame.unionByName, tables)
 
 
 def _possible_links(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -146,7 +172,7 @@ def _possible_links(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFra
     return joined.select("pivot", "node", "crowded", "left", "right", (F.col("m") + F.col("n")).alias("total")).mapInArrow(run, "pivot long, node long, crowded boolean")
 
 
-def _to_pivots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _to_pivots(members: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """For each member of a region its distance from the pivot, and whether it is linked with it."""
 
     def run(batches):
@@ -159,9 +185,11 @@ def _to_pivots(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             distance, linked = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays([batch.column("pivot"), batch.column("node"), pa.array(distance, pa.float64()), pa.array(linked, pa.bool_())], ["pivot", "node", "distance", "linked"])
 
-    pivots = sets.join(members.select(F.col("pivot").alias("node")).distinct(), "node", "left_semi")
-    joined = members.join(sets.toDF("node", "left"), "node").join(pivots.toDF("pivot", "right"), "pivot")
-    return stored(joined.select("pivot", "node", "left", "right").mapInArrow(run, "pivot long, node long, distance double, linked boolean"), "pivot-distances")
+    def compare(pairs: DataFrame) -> DataFrame:
+        joined = _with_sets(_with_sets(pairs, "node", "left", nodes, sets), "pivot", "right", nodes, sets)
+        return joined.select("pivot", "node", "left", "right").mapInArrow(run, "pivot long, node long, distance double, linked boolean")
+
+    return _in_rounds(members.select("pivot", "node"), F.xxhash64("pivot", "node"), nodes, compare, "pivot-distances")
 
 
 class Region:
@@ -221,7 +249,7 @@ def _join_blocks(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64").drop_duplicates()
 
 
-def _join_regions(places: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _join_regions(places: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between components (a, b), from the regions' members: pivot, node, distance, root, n_shingles."""
     ring = F.floor(F.col("distance") / (1 - percent / 100) + _SLACK).cast("int")
     # Each ring also gets the members of the next one.
@@ -236,11 +264,11 @@ def _join_regions(places: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     mains = rows.where("root = main").select("pivot", "ring", (-1 - own("main_blocks")).alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"), "node", "root")
     others = rows.where("root != main").withColumn("own", own("blocks")).withColumn("with", F.explode(F.sequence(-F.col("main_blocks"), F.col("blocks") - 1)))
     others = others.select("pivot", "ring", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"), "node", "root")
-    dealt = mains.unionByName(others)
+    dealt = stored(mains.unionByName(others), "dealt-regions")
     total = dealt.join(places.select("node", "n_shingles").distinct(), "node").agg(F.sum("n_shingles")).first()[0] or 0
-    group = F.pmod(F.xxhash64("pivot", "ring", "i", "j"), F.lit(int(4 * total // BLOCK_SHINGLES + 1))).alias("group")
-    joined = dealt.join(sets, "node").groupBy(group).applyInPandas(lambda x: _join_blocks(x, percent), "a long, b long")
-    return joined.distinct()
+    group = F.pmod(F.xxhash64("pivot", "ring", "i", "j"), F.lit(int(4 * total // BLOCK_SHINGLES + 1)))
+    join = lambda rows: _with_sets(rows, "node", "shingles", nodes, sets).groupBy("group").applyInPandas(lambda x: _join_blocks(x, percent), "a long, b long")
+    return _in_rounds(dealt.withColumn("group", group), F.xxhash64("group"), nodes, join, "links-in-regions").distinct()
 
 
 def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -262,15 +290,15 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     pairs = keys.join(pivots, "shingle").where("node != pivot").groupBy("pivot", "node").agg(F.max(F.col("nodes") > 2).alias("crowded"))
     # Where only two share a shingle, nobody else needs to know how far apart they are.
     members = stored(_possible_links(pairs, nodes, percent), "regions")
-    inside = nodes.join(members.select("node").union(members.select("pivot")).distinct(), "node", "left_semi")
+    inside = stored(nodes.join(members.select("node").union(members.select("pivot")).distinct(), "node", "left_semi").drop("parity"), "nodes-in-regions")
     sets = whole_sets(docs, inside, shingle_words)
-    distances = _to_pivots(members, sets, percent)
+    distances = _to_pivots(members, inside, sets, percent)
     first = connected_components(distances.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b")))
 
     parts = stored(nodes.select("node", "n_shingles").join(first, "node", "left").withColumn("root", F.coalesce("root", "node")), "first-components")
     crowded = members.where("crowded").select("pivot", "node")
     places = stored(distances.select("pivot", "node", "distance").join(crowded, ["pivot", "node"]).join(parts, "node"), "places-in-regions")  # without the pivots, which have been compared with all
-    second = connected_components(_join_regions(places, sets, percent))
+    second = connected_components(_join_regions(places, inside, sets, percent))
 
     merged = parts.select("node", F.col("root").alias("part")).join(second.withColumnRenamed("node", "part"), "part", "left")
     final = nodes.select("node", "h1", "h2", "doc_id").join(merged.select("node", F.coalesce("root", "part").alias("root")), "node")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerlake.session import scratch_path
+from ledgerlake.session import scratch_path, without_shuffle_files
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back, so that a lost executor never reruns the plan above."""
     path = scratch_path(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    with without_shuffle_files(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -20,7 +21,8 @@ def stored_by(df: DataFrame, key: str, purpose: str) -> DataFrame:
     path = scratch_path(spark, purpose)
     name = f"stored_{path.rpartition('-')[2]}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.option("compression", "zstd").bucketBy(buckets, key).saveAsTable(name, path=path)
+    with without_shuffle_files(spark):
+        df.write.option("compression", "zstd").bucketBy(buckets, key).saveAsTable(name, path=path)
     found = spark.table(name)
     found.schema  # resolves the table while the catalog has its name
     spark.sql(f"DROP TABLE {name}")  # of a table with a path of its own, this leaves the files
