@@ -243,7 +243,9 @@ def month_summary_all_months(
 
     Statistics cover the whole history, so they repeat across a household's
     months; only the month, its total and the budget status vary. The
-    budget is the household's current one.
+    budget is the household's current one. A household's span becomes a row per
+    month only after the joins that could send it to every task: Spark takes such
+    rows for as few as the spans.
     """
     dim = CategoryDimension.from_frame(categories)
     rollup = monthly_rollup(ledger, materialize=True)
@@ -252,15 +254,15 @@ def month_summary_all_months(
         rollup.where(F.col("month").isNotNull())
         .groupBy("household_id")
         .agg(F.min("month").alias("first"), F.max("month").alias("last"))
-        .select("household_id", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     )
-    grid = dim.explode_for(spans).select("household_id", "month", "category")
+    months = F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH")))
     sums = rollup.where(F.col("month").isNotNull() & dim.is_known(F.col("category"))).select(
         "household_id", "month", "category", F.abs(F.col("total")).alias("period_sum")
     )
     out = (
-        grid.join(stats, ["household_id", "category"], "inner")
-        .join(sums, ["household_id", "month", "category"], "left")
-        .join(_budget_lookup(budgets, dim, exclude_budgets), ["household_id", "category"], "left")
+        stats.join(_budget_lookup(budgets, dim, exclude_budgets), ["household_id", "category"], "left")
+        .join(spans, "household_id")
+        .withColumn("month", months)
+        .join(sums.hint("merge"), ["household_id", "month", "category"], "left")
     )
     return _finish_summary(out)
