@@ -3,6 +3,7 @@
 import datetime as dt
 
 from ledgerlake.operators import summary
+from ledgerlake.streaming.jobs import ALERT_SCHEMA, SPENT_SCHEMA, first_overruns
 
 DAY = dt.date(2024, 1, 5)
 
@@ -25,3 +26,13 @@ def test_months_of_a_span_are_never_sent_to_every_task(spark, capsys):
         if "BroadcastExchange" in line:
             below = next((j for j in range(k + 1, len(lines)) if depth(lines[j]) <= depth(line)), len(lines))
             assert not any("explode(sequence" in x for x in lines[k:below])
+
+
+def test_overruns_continue_earlier_totals(spark):
+    key = (1, "Food", dt.date(2024, 1, 1))
+    rows = spark.createDataFrame([(*key, 12, DAY, -300, 10), (*key, 11, DAY, -500, 10), (*key, 13, DAY, -900, 10), (2, *key[1:], 14, DAY, -9900, 10)],
+                                 "household_id long, category string, month date, id long, txn_date date, cents long, budget int")
+    spent = spark.createDataFrame([(*key, -100), (*key, -150)], SPENT_SCHEMA)
+    raised = spark.createDataFrame([(2, *key[1:], 3, DAY, None, 10)], ALERT_SCHEMA)
+    found = first_overruns(rows, spent, raised)
+    assert [(r.household_id, r.id, str(r.running_total)) for r in found.collect()] == [(1, 12, "10.50")]
