@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from ledgerlake.operators import summary
+from ledgerlake.operators import reports, summary
+from ledgerlake.operators.vendors import vendor_texts
 from ledgerlake.streaming.jobs import ALERT_SCHEMA, SPENT_SCHEMA, first_overruns
 
 DAY = dt.date(2024, 1, 5)
@@ -36,3 +37,11 @@ def test_overruns_continue_earlier_totals(spark):
     raised = spark.createDataFrame([(2, *key[1:], 3, DAY, None, 10)], ALERT_SCHEMA)
     found = first_overruns(rows, spent, raised)
     assert [(r.household_id, r.id, str(r.running_total)) for r in found.collect()] == [(1, 12, "10.50")]
+
+
+def test_vendor_texts_are_searched_for_once(spark):
+    requests = spark.createDataFrame([(k, 1, "Cafe") for k in range(5)], "request_id long, household_id long, vendor string")
+    assert vendor_texts(requests).count() == 1
+    ledger = spark.createDataFrame([(1, 1, DAY, "My Cafe", 5, "Food"), (2, 2, DAY, "Cafe", 5, "Food")], "id long, household_id long, txn_date date, description string, amount int, category string")
+    found = reports.vendor_transactions(ledger, requests.selectExpr("*", "'map_vendor' action", "'Food' category"))
+    assert sorted((r.request_id, r.id) for r in found.collect()) == [(k, 1) for k in range(5)]
