@@ -23,9 +23,13 @@ def repeated_rows(df: DataFrame, keys: list[str], require_all: bool = False) ->
 
 
 def missing_reference(df: DataFrame, col: str, target: DataFrame, target_col: str) -> DataFrame:
-    """Rows whose non-NULL ``col`` has no match in ``target``."""
-    keys = target.select(F.col(target_col).alias(col)).where(F.col(col).isNotNull()).distinct()
-    return df.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
+    """Rows whose non-NULL ``col`` has no match in ``target``.
+
+    Both tables are sorted and merged: a large ``target`` has few bytes per key on
+    disk, so Spark might send all its keys to every task.
+    """
+    keys = target.select(F.col(target_col).alias(col)).where(F.col(col).isNotNull())
+    return df.where(F.col(col).isNotNull()).join(keys.hint("merge"), col, "left_anti")
 
 
 def _violations(rows: DataFrame, check: str, table: str, key_col: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from ledgerlake.operators import reports, summary
+from ledgerlake.operators import quality, reports, summary
 from ledgerlake.operators.vendors import vendor_texts
 from ledgerlake.streaming.jobs import ALERT_SCHEMA, SPENT_SCHEMA, first_overruns
 
@@ -45,3 +45,9 @@ def test_vendor_texts_are_searched_for_once(spark):
     ledger = spark.createDataFrame([(1, 1, DAY, "My Cafe", 5, "Food"), (2, 2, DAY, "Cafe", 5, "Food")], "id long, household_id long, txn_date date, description string, amount int, category string")
     found = reports.vendor_transactions(ledger, requests.selectExpr("*", "'map_vendor' action", "'Food' category"))
     assert sorted((r.request_id, r.id) for r in found.collect()) == [(k, 1) for k in range(5)]
+
+
+def test_referenced_keys_are_not_sent_to_every_task(spark, capsys):
+    found = quality.missing_reference(spark.createDataFrame([(1,), (9,), (None,)], "k long"), "k", spark.range(5), "id")
+    assert [r.k for r in found.collect()] == [9]
+    assert "Broadcast" not in plan_of(found, capsys)
