@@ -1,6 +1,6 @@
 """Approximate statistics for peer comparison across many households.
 
-Sketch-based aggregates (quantile summaries, HyperLogLog++) combine
+Sketch-based aggregates (quantile summaries, HyperLogLog) combine
 partial results map-side and keep a bounded state per group, so they stay
 cheap however many rows a group holds.
 """
@@ -39,11 +39,18 @@ def approx_category_percentiles(ledger: DataFrame, categories: DataFrame, accura
     )
 
 
-def approx_distinct_vendors(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate number of distinct descriptions per household and year (HyperLogLog++)."""
+def approx_distinct_vendors(ledger: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Approximate number of distinct descriptions per household and year (HyperLogLog sketches).
+
+    The standard error is about 0.8% with 2^14 registers. A sketch of few
+    descriptions holds only those, and Spark sorts the rows where a task has many
+    groups, so memory doesn't grow with the number of households.
+    """
     rows = ledger.where(F.col("txn_date").isNotNull())
+    # Sketches skip empty text, which is a description like any other; its hash isn't skipped.
+    vendor = F.when(F.col("description").isNotNull(), F.xxhash64("description"))
     return rows.groupBy("household_id", F.year("txn_date").alias("year")).agg(
-        F.approx_count_distinct("description", rsd).cast("bigint").alias("distinct_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg(vendor, F.lit(log_registers))).cast("bigint").alias("distinct_estimate")
     )
 
 

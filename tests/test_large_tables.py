@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from ledgerlake.operators import quality, reports, summary
+from ledgerlake.operators import approx, quality, reports, summary
 from ledgerlake.operators.vendors import vendor_texts
 from ledgerlake.streaming.jobs import ALERT_SCHEMA, SPENT_SCHEMA, first_overruns
 
@@ -51,3 +51,10 @@ def test_referenced_keys_are_not_sent_to_every_task(spark, capsys):
     found = quality.missing_reference(spark.createDataFrame([(1,), (9,), (None,)], "k long"), "k", spark.range(5), "id")
     assert [r.k for r in found.collect()] == [9]
     assert "Broadcast" not in plan_of(found, capsys)
+
+
+def test_vendor_sketches_hold_only_what_they_saw(spark, capsys):
+    rows = [(1, DAY, x) for x in ("a", "b", "b", "", None)] + [(2, DAY, None)]
+    found = approx.approx_distinct_vendors(spark.createDataFrame(rows, "household_id long, txn_date date, description string"))
+    assert {r.household_id: r.distinct_estimate for r in found.collect()} == {1: 3, 2: 0}
+    assert "ObjectHashAggregate" in plan_of(found, capsys)  # falls back to sorting, so it holds few sketches at once
