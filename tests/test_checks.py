@@ -71,3 +71,12 @@ def test_versions_differ_where_rows_do(spark):
 def test_changes_between_stored_ledgers(spark, sf001):
     path = f"{sf001}/ledger.parquet"
     assert checks.ledger_changes(spark, path, path).count() == 0
+
+
+def test_only_differing_rows_of_versions_are_joined(spark):
+    rows = [(i, "a", None) for i in range(-70, 200)]
+    old = spark.createDataFrame(rows, "id long, x string, y string")
+    new = spark.createDataFrame([(-64, "a", "a"), (-63, None, None), (130, "b", None), (500, "a", None), *(r for r in rows if r[0] not in (-64, -63, 130, 7))], old.schema)
+    before, after = versions._rows_that_differ(old, new, "id")
+    assert sorted(r.id for r in before.collect()) == [-64, -63, 7, 130]
+    assert sorted(r.id for r in after.collect()) == [-64, -63, 130, 500]
