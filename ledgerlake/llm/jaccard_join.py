@@ -3,10 +3,11 @@
 The distance (1 - shared / united shingles) is a metric, so what two documents are
 apart from a third, the pivot, bounds what they are apart from each other.
 
-1. Two linked documents share one of their rarest shingles. Of the documents that
-   hold such a shingle the first is the pivot; those that share a pivot are a region.
+1. Shingle sets are cut into parts, so many that two linked documents share one of
+   their rarest parts. Of the documents that hold such a part the first is the pivot;
+   those that share a pivot are a region.
 2. Every document is compared with its pivots, except where two documents alone
-   share a shingle and differ too much by a few bits kept of each. This links most
+   share a part and differ too much by a few bits kept of each. This links most
    copies, and gives each document its distance from the centre of its regions.
 3. Regions that still hold several components are cut into rings as wide as the
    largest distance of a link. Linked documents lie in one ring or in neighbouring
@@ -31,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
-from ledgerlake.llm.near_dedup import shingle_sets
+from ledgerlake.llm.sketches import shingle_sets
 from ledgerlake.llm.tables import stored, stored_by
 from ledgerlake.llm.words import mix64, text_batches
 
@@ -71,7 +72,8 @@ def may_be_linked(left: np.ndarray, right: np.ndarray, total: int, percent: int)
 def document_sets(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
     """Each document's number of shingles, their digest and parity bits (none without words), and how common the shingles of each bucket are.
 
-    The second is a level from 0 to 255 per bucket, four for each doubling.
+    The second is a level per bucket: 0 up to twice the average, then one more for
+    each doubling.
     """
 
     def run(batches):
@@ -93,28 +95,52 @@ def document_sets(docs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
     add = lambda rows: pd.DataFrame({"slice": rows["slice"].iloc[:1], "counts": [sum(np.frombuffer(x, np.int64) for x in rows["counts"]).tobytes()]})
     sums = found.where("slice is not null").select("slice", "counts").groupBy("slice").applyInPandas(add, "slice int, counts binary").collect()
     counts = np.frombuffer(b"".join(x for _, x in sorted(sums)), np.int64) if sums else np.zeros(1 << BUCKET_BITS, np.int64)
-    return found.where("slice is null").drop("slice", "counts"), np.minimum(4 * np.log2(counts + 1), 255).astype(np.uint8)
+    return found.where("slice is null").drop("slice", "counts"), np.ceil(np.log2(np.maximum(counts / max(2 * counts.mean(), 1), 1))).astype(np.uint8)
 
 
-def rarest_shingles(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
-    """So many of a set's rarest shingles that any linked set has one of them among its own rarest."""
-    order = np.lexsort((shingles, levels[(shingles >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]))
-    least_shared = -(-percent * len(shingles) // 100)
-    return shingles[order[: len(shingles) - least_shared + 1]]
+def most_different(size: int, other: int, percent: int) -> int:
+    """In how many shingles two linked sets of these sizes may differ."""
+    return (100 - percent) * (size + other) // (100 + percent)
 
 
-def rare_shingles(docs: DataFrame, nodes: DataFrame, levels: np.ndarray, size: int, percent: int) -> DataFrame:
-    """A row for each of a node's rarest shingles."""
+def rarest_parts(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """Keys for the rarest parts of a set, of which any linked set has one as well.
+
+    The hashes' range is cut into more parts than linked sets may have different
+    shingles, so that some parts of theirs are equal. How many parts there are goes
+    by the smaller set's size up to the next power of 2. A part of several shingles
+    is hardly ever shared by chance, however many documents there are.
+    """
+    size, found = len(shingles), []
+    mixed = mix64(shingles)
+    for bits in range((-(-percent * size // 100)).bit_length(), size.bit_length() + 1):
+        largest = (1 << bits) - 1  # of the smaller sets
+        differing = most_different(largest, 100 * largest // percent, percent)
+        parts = differing + 1 + max(differing // 3, min(4, 4 * differing))
+        part = ((shingles >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        first = np.flatnonzero(np.diff(part, prepend=-1))
+        content, level = np.zeros(parts, np.uint64), np.full(parts, 255, np.uint8)  # an empty part is the most common one
+        content[part[first]] = np.add.reduceat(mixed, first)
+        level[part[first]] = np.minimum.reduceat(levels[(shingles >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)], first)
+        keys = mix64(content + mix64(np.arange(parts, dtype=np.uint64) + np.uint64(bits << 32)))
+        # Linked sets differ in so many parts at most; of the others the rarest is among the first of both.
+        most = most_different(size, largest if bits < size.bit_length() else 100 * size // percent, percent)
+        found.append(keys[np.lexsort((keys, -np.bincount(part, minlength=parts), level))[: most + 1]])
+    return np.concatenate(found)
+
+
+def rare_parts(docs: DataFrame, nodes: DataFrame, levels: np.ndarray, size: int, percent: int) -> DataFrame:
+    """A row for each of a node's rarest parts."""
 
     def run(batches):
         for batch in text_batches(batches):
             sets = [x for x in shingle_sets(batch.column("text"), size) if len(x)]
             h1, h2 = zip(*map(set_digest, sets)) if sets else ((), ())
-            rarest = [rarest_shingles(x, levels, percent).view(np.int64) for x in sets]
+            rarest = [rarest_parts(x, levels, percent).view(np.int64) for x in sets]
             yield pa.RecordBatch.from_arrays([pa.array(h1, pa.int64()), pa.array(h2, pa.int64()), pa.array(rarest, pa.list_(pa.int64()))], ["h1", "h2", "rarest"])
 
     found = docs.select("text").mapInArrow(run, "h1 long, h2 long, rarest array<long>").groupBy("h1", "h2").agg(F.first("rarest").alias("rarest"))
-    return stored(found.join(nodes.select("h1", "h2", "node"), ["h1", "h2"]).select("node", F.explode("rarest").alias("shingle")), "rare-shingles")
+    return stored(found.join(nodes.select("h1", "h2", "node"), ["h1", "h2"]).select("node", F.explode("rarest").alias("part")), "rare-parts")
 
 
 def whole_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
@@ -285,10 +311,10 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     nodes = documents.where("h1 is not null").groupBy("h1", "h2").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("parity").alias("parity"))
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
 
-    keys = rare_shingles(docs, nodes, levels, shingle_words, percent)
-    pivots = keys.groupBy("shingle").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes")).where("nodes > 1")
-    pairs = keys.join(pivots, "shingle").where("node != pivot").groupBy("pivot", "node").agg(F.max(F.col("nodes") > 2).alias("crowded"))
-    # Where only two share a shingle, nobody else needs to know how far apart they are.
+    keys = rare_parts(docs, nodes, levels, shingle_words, percent)
+    pivots = keys.groupBy("part").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes")).where("nodes > 1")
+    pairs = keys.join(pivots, "part").where("node != pivot").groupBy("pivot", "node").agg(F.max(F.col("nodes") > 2).alias("crowded"))
+    # Where only two share a part, nobody else needs to know how far apart they are.
     members = stored(_possible_links(pairs, nodes, percent), "regions")
     inside = stored(nodes.join(members.select("node").union(members.select("pivot")).distinct(), "node", "left_semi").drop("parity"), "nodes-in-regions")
     sets = whole_sets(docs, inside, shingle_words)

@@ -112,6 +112,30 @@ def test_cells_of_a_region_lose_no_link():
     assert len(np.unique(part)) == len(np.unique(region.part)) == len({*zip(part, region.part)})
 
 
+@pytest.mark.parametrize("percent", [60, 80, 85])
+def test_linked_sets_share_a_rare_part(percent):
+    rng = np.random.default_rng(8)
+    levels = np.zeros(1 << jaccard_join.BUCKET_BITS, np.uint8)
+    drawn = lambda n: np.unique(rng.integers(0, 1 << 64, n, dtype=np.uint64))
+    for n in [*range(1, 70), 127, 128, 129, 500]:
+        for share in np.linspace(0, 1, 6):
+            a = drawn(n)
+            gone = int(share * (100 - percent) * n // 100)  # from a; then as much is new in b as a link allows
+            new = 100 * (n - gone) // percent - n
+            b = np.unique(np.concatenate([a[rng.permutation(n)[gone:]], drawn(new)]))
+            assert 100 * (n - gone) >= percent * (n + new)
+            assert np.intersect1d(*(jaccard_join.rarest_parts(x, levels, percent) for x in (a, b))).size
+
+
+def test_other_sets_hardly_ever_share_a_rare_part():
+    # Any two of these sets have two shingles in common, and each shingle is in ten sets.
+    rng = np.random.default_rng(9)
+    known = np.unique(rng.integers(0, 1 << 64, 20_000, dtype=np.uint64))
+    levels = np.zeros(1 << jaccard_join.BUCKET_BITS, np.uint8)
+    keys = np.concatenate([jaccard_join.rarest_parts(np.sort(rng.choice(known, 200, replace=False)), levels, 80) for _ in range(1000)])
+    assert len(keys) - len(np.unique(keys)) < 0.05 * len(keys)
+
+
 def test_parity_bits_never_rule_out_a_link():
     rng = np.random.default_rng(6)
     ruled_out = 0
