@@ -6,9 +6,9 @@ a band are candidates. Links are confirmed on whole shingle sets in two passes:
 1. Every document of a band is compared with one of them, the hub. This joins
    almost all of a group of copies with a number of comparisons in proportion to
    its size.
-2. Documents of a band that are still in different components and look similar by
-   their registers have their components compared member by member, so that no
-   link is lost.
+2. Bands whose documents are still in different components are joined in full, so
+   that no link is lost. Links found there connect components at once, so there are
+   never more of them than documents.
 
 Documents with the same shingle set are one node throughout. Hot bands and large
 components are compared in blocks of bounded size.
@@ -16,8 +16,6 @@ components are compared in blocks of bounded size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -25,13 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
-from ledgerlake.llm.sketches import band_keys, estimated_jaccard, least_estimate, registers, rows_per_band, shingle_set
+from ledgerlake.llm.jaccard_join import Region
+from ledgerlake.llm.sketches import band_keys, estimated_jaccard, least_estimate, registers, rows_per_band, shingle_sets
 from ledgerlake.llm.tables import stored
-from ledgerlake.llm.words import mix64, text_batches, word_hashes
+from ledgerlake.llm.words import mix64, text_batches
 
 BLOCK_NODES = 2_000  # nodes of a band compared with as many others at a time
 BLOCK_SHINGLES = 1 << 20  # shingles on either side of a block that confirms links
-GROUP_ROWS = 1_000  # rows of small blocks that share one Python call
 
 
 def _digest(shingles: np.ndarray) -> tuple[int, int]:
@@ -39,12 +37,6 @@ def _digest(shingles: np.ndarray) -> tuple[int, int]:
     return tuple(np.array([shingles.sum(), mix64(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum()], np.uint64).view(np.int64).tolist())
 
 
-def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """Each text's shingle set, from all of its words."""
-    words, first = word_hashes(column)
-    return (shingle_set(words[a:b], size) for a, b in zip(first[:-1], first[1:]))
-
-
 def sketch_table(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, n_shingles, the set's digest (h1, h2) and its registers, stored once; no digest without words."""
 
@@ -90,24 +82,12 @@ def _similar_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFram
     return joined.select("a", "b", "left", "right", larger.alias("size")).mapInArrow(run, "a long, b long")
 
 
-def _cross_pairs(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Pairs of components that may hold a link, from blocks of bands: nodes with component, hub mark, size and registers."""
-    found = []
+def _cross_links(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between components, from blocks of bands: no more for each than connect its components."""
+    found: list[tuple[int, int]] = []
     for _, block in rows.groupby(["band", "i", "j"], sort=False):
-        size, part, hub = block["n_shingles"].to_numpy(), block["root"].to_numpy(), block["is_hub"].to_numpy()
-        sketch = np.frombuffer(b"".join(block["registers"]), np.uint16).reshape(len(block), -1)
-        done: set[tuple[int, int]] = set()
-        for k in range(len(block) - 1):
-            others = np.flatnonzero((part[k + 1 :] != part[k]) & ~hub[k + 1 :]) + k + 1
-            if hub[k] or not len(others):
-                continue  # the hub has been compared with all
-            larger = np.maximum(size[others], size[k])
-            fits = 100 * np.minimum(size[others], size[k]) >= percent * larger
-            others, larger = others[fits], larger[fits]
-            close = others[estimated_jaccard(sketch[others], sketch[k]) >= least_estimate(percent / 100, larger)]
-            done.update((min(part[k], x), max(part[k], x)) for x in np.unique(part[close]))
-        found += done
-    return pd.DataFrame(sorted(set(found)), columns=["a", "b"], dtype="int64")
+        found += Region([np.frombuffer(x, np.uint64) for x in block["shingles"]], block["root"].to_numpy(), percent).join()
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64").drop_duplicates()
 
 
 def linked(probe: np.ndarray, values: np.ndarray, owners: np.ndarray, sizes: np.ndarray, percent: int) -> bool:
@@ -206,17 +186,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     alone = nodes.select(F.col("node").alias("root"), "node", "n_shingles")
     first = connected_components(_confirmed(close, alone, sets, percent))
 
-    parts = stored(nodes.select("node", "n_shingles", "registers").join(first, "node", "left").withColumn("root", F.coalesce("root", "node")), "first-components")
+    parts = stored(nodes.select("node", "n_shingles").join(first, "node", "left").withColumn("root", F.coalesce("root", "node")), "first-components")
     rows = mates.where("members > 2").join(parts, "node")
-    mixed = rows.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("band")
-    blocks = F.ceil(F.col("members") / BLOCK_NODES).cast("int")
+    mixed = rows.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.sum("n_shingles").alias("weight")).where("low != high").select("band", "weight")
+    blocks = F.greatest(F.ceil(F.col("members") / BLOCK_NODES), F.ceil(F.col("weight") / BLOCK_SHINGLES)).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     rows = rows.join(mixed, "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    rows = rows.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "root", (F.col("node") == F.col("hub")).alias("is_hub"), "n_shingles", "registers")
-    groups = max(1, mates.where("members > 2").count() // GROUP_ROWS)
+    rows = stored(rows.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "root", "node", "n_shingles"), "mixed-bands")
+    groups = int(4 * (rows.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_SHINGLES) + 1
     group = F.pmod(F.xxhash64("band", "i", "j"), F.lit(groups)).alias("group")
-    cross = stored(rows.groupBy(group).applyInPandas(lambda x: _cross_pairs(x, percent), "a long, b long").distinct(), "cross-pairs")
-    second = connected_components(_confirmed(cross, parts.select("root", "node", "n_shingles"), sets, percent))
+    cross = rows.join(sets, "node").select("band", "i", "j", "root", "shingles").groupBy(group).applyInPandas(lambda x: _cross_links(x, percent), "a long, b long")
+    second = connected_components(cross)
 
     merged = parts.select("node", F.col("root").alias("part")).join(second.withColumnRenamed("node", "part"), "part", "left")
     final = nodes.select("node", "h1", "h2", "doc_id").join(merged.select("node", F.coalesce("root", "part").alias("root")), "node")

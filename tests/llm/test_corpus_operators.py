@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from ledgerlake.llm import bpe, exact_dedup, licences, near_dedup, neighbours, packing, quality, records, repeats, suffix_tree, suffixes
 from ledgerlake.llm.jobs import every_nth, tokenizer_file
+from ledgerlake.llm.tables import stored
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "pe", "ri", "so") for b in ("", "ta", "ve", "xo", "zu", "ña")]
 
@@ -88,6 +89,27 @@ def test_near_duplicates_in_crowded_bands(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_a_large_group_of_similar_texts_makes_few_rows(spark, monkeypatch):
+    # Made-up copies that share about 68% of their shingles: all look alike, hardly any are linked.
+    counts = {}
+
+    def counted(df, purpose):
+        found = stored(df, purpose)
+        counts[purpose] = found.count()
+        return found
+
+    monkeypatch.setattr(near_dedup, "stored", counted)
+    texts = []
+    for i in range(400):
+        words = [f"w{k}" for k in range(200)]
+        for at in np.random.default_rng(i).choice(20, 4, replace=False):
+            words[10 * at + i % 5] = f"new{i}"
+        texts.append((i, " ".join(words)))
+    found = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert found.where("kept").count() > 300
+    assert max(counts.values()) < 60 * len(texts), counts
+
+
 def test_suffix_arrays():
     rng = np.random.default_rng(4)
     for _ in range(300):
