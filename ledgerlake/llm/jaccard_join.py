@@ -28,7 +28,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
@@ -39,6 +39,7 @@ from ledgerlake.llm.words import mix64, text_batches
 BUCKET_BITS = 20  # shingles are counted in this many bits' worth of buckets: a table of fixed size
 SLICES = 32  # parts in which those counts are added up
 BLOCK_SHINGLES = 1 << 18  # of the documents on either side of a comparison
+GROUP_SHINGLES = 1 << 20  # of the blocks that are compared together, sets that several of them hold counted each time
 PIVOTS = 8  # that divide a ring, and each of its cells in turn
 LEAF = 24  # documents that are compared in full
 _SLACK = 1e-9  # more than the rounding of a distance
@@ -269,9 +270,12 @@ class Region:
 
 
 def _join_blocks(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    sets, roots = [np.frombuffer(x, np.uint64) for x in rows["shingles"]], rows["root"].to_numpy()
+    blocks, members = np.concatenate(rows["blocks"].to_numpy()), np.repeat(np.arange(len(rows)), rows["blocks"].map(len))
+    order = np.argsort(blocks, kind="stable")
     found: list[tuple[int, int]] = []
-    for _, block in rows.groupby(["pivot", "ring", "i", "j"], sort=False):
-        found += Region([np.frombuffer(x, np.uint64) for x in block["shingles"]], block["root"].to_numpy(), percent).join()
+    for block in np.split(members[order], np.flatnonzero(np.diff(blocks[order])) + 1):
+        found += Region([sets[k] for k in block], roots[block], percent).join()
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64").drop_duplicates()
 
 
@@ -287,14 +291,19 @@ def _join_regions(places: DataFrame, nodes: DataFrame, sets: DataFrame, percent:
     rows = stored(rows.join(sizes, ["pivot", "ring"]), "open-regions")
     # The largest component isn't compared with itself: each of its blocks (i < 0) meets those of the others, which also meet each other.
     own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
-    mains = rows.where("root = main").select("pivot", "ring", (-1 - own("main_blocks")).alias("i"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"), "node", "root")
+    mains = rows.where("root = main").withColumn("i", -1 - own("main_blocks")).withColumn("j", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     others = rows.where("root != main").withColumn("own", own("blocks")).withColumn("with", F.explode(F.sequence(-F.col("main_blocks"), F.col("blocks") - 1)))
-    others = others.select("pivot", "ring", F.least("own", "with").alias("i"), F.greatest("own", "with").alias("j"), "node", "root")
-    dealt = stored(mains.unionByName(others), "dealt-regions")
-    total = dealt.join(places.select("node", "n_shingles").distinct(), "node").agg(F.sum("n_shingles")).first()[0] or 0
-    group = F.pmod(F.xxhash64("pivot", "ring", "i", "j"), F.lit(int(4 * total // BLOCK_SHINGLES + 1)))
+    others = others.withColumn("i", F.least("own", "with")).withColumn("j", F.greatest("own", "with"))
+    dealt = [x.select("main", F.xxhash64("pivot", "ring", "i", "j").alias("block"), "node", "root", "n_shingles") for x in (mains, others)]
+    dealt = stored(dealt[0].unionByName(dealt[1]), "dealt-regions")
+    # Regions around the same component have most of their members in common, so a group takes as many of them as it can hold, and each set once.
+    around = dealt.groupBy("main").agg(F.sum("n_shingles").alias("weight"))
+    total = around.agg(F.sum("weight")).first()[0] or 0
+    share = F.pmod(F.col("block"), F.ceil(F.col("weight") / GROUP_SHINGLES))
+    group = F.pmod(F.xxhash64("main", share), F.lit(int(4 * total // BLOCK_SHINGLES + 1)))
+    members = dealt.join(around, "main").groupBy(group.alias("group"), "node").agg(F.first("root").alias("root"), F.collect_list("block").alias("blocks"))
     join = lambda rows: _with_sets(rows, "node", "shingles", nodes, sets).groupBy("group").applyInPandas(lambda x: _join_blocks(x, percent), "a long, b long")
-    return _in_rounds(dealt.withColumn("group", group), F.xxhash64("group"), nodes, join, "links-in-regions").distinct()
+    return _in_rounds(stored(members, "grouped-regions"), F.xxhash64("group"), nodes, join, "links-in-regions").distinct()
 
 
 def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -312,8 +321,9 @@ def jaccard_components(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
 
     keys = rare_parts(docs, nodes, levels, shingle_words, percent)
-    pivots = keys.groupBy("part").agg(F.min("node").alias("pivot"), F.count("*").alias("nodes")).where("nodes > 1")
-    pairs = keys.join(pivots, "part").where("node != pivot").groupBy("pivot", "node").agg(F.max(F.col("nodes") > 2).alias("crowded"))
+    holders = Window.partitionBy("part")  # so the keys move once; a join with their pivots would move them again
+    shared = keys.select("node", F.min("node").over(holders).alias("pivot"), F.count("*").over(holders).alias("nodes"))
+    pairs = shared.where("nodes > 1 and node != pivot").groupBy("pivot", "node").agg(F.max(F.col("nodes") > 2).alias("crowded"))
     # Where only two share a part, nobody else needs to know how far apart they are.
     members = stored(_possible_links(pairs, nodes, percent), "regions")
     inside = stored(nodes.join(members.select("node").union(members.select("pivot")).distinct(), "node", "left_semi").drop("parity"), "nodes-in-regions")

@@ -92,6 +92,23 @@ def test_similarity_join_finds_every_link(spark, monkeypatch, leaf, block):
     assert jaccard_join.jaccard_components(docs.where("false")).count() == 0
 
 
+def test_similarity_join_moves_each_set_once_to_a_group(spark, monkeypatch):
+    # Made-up copies with changes: the regions around a component have most members in common.
+    rng = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(i, edited(rng, base, i % 6)) for i in range(120)], "doc_id long, text string")
+    moved, in_rounds = [], jaccard_join._in_rounds
+
+    def watch(rows, key, nodes, run, purpose):
+        if purpose == "links-in-regions":
+            moved.extend((r.group, r.node) for r in rows.collect())
+        return in_rounds(rows, key, nodes, run, purpose)
+
+    monkeypatch.setattr(jaccard_join, "_in_rounds", watch)
+    jaccard_join.jaccard_components(docs)
+    assert moved and len(moved) == len(set(moved))
+
+
 def test_cells_of_a_region_lose_no_link():
     rng = np.random.default_rng(3)
     sets = []
