@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import stored, stored_by
+from ledgerlake.llm.tables import gathered_by, stored_by
 from ledgerlake.llm.words import mix64, word_hashes
 
 LEAST_COUNT = 4  # occurrences from which a sequence of words is kept
@@ -135,19 +135,26 @@ class Batch:
         rows = self.answers.get(step)
         return np.empty(0, _kind(step)) if rows is None else np.concatenate([_unpack(x, n, _kind(step)) for x, n in zip(rows["answer"], rows["size"])])
 
-    def follow(self, steps: int) -> tuple[np.ndarray, list[np.ndarray]] | None:
-        """With the answers of so many steps, the next one's distinct keys in order and what is to be summed for each."""
+    def follow(self, steps: int, score: bool = False) -> tuple[np.ndarray, list[np.ndarray]] | None:
+        """With the answers of so many steps, the next one's distinct keys in order and what is to be summed for each.
+
+        To ``score``, nothing more is asked for. Only this and the question for
+        states need the tokens' probabilities.
+        """
         if not steps:
             return self.words, [np.bincount(self.codes[self.learned], minlength=len(self.words))]
         self.counts = self.answer(0) >> 1
-        self.chances = self.corpus.base(self.counts)[self.codes]
+        weigh = score or steps % 2 == 0
+        if weigh:
+            self.chances = self.corpus.base(self.counts)[self.codes]
         place = np.arange(len(self.codes)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
         # The distinct sequences of this level's length, how often each occurs (0: too rare), and which one ends at each token.
         keys, kept, ids = self.words, np.where(self.counts >= LEAST_COUNT, self.counts, 0), self.codes
         at = np.flatnonzero(place > 0)
-        for step in range(1, steps + 1, 2):
-            at = at[kept[ids[at - 1]] > 0]
-            context, frequent = ids[at - 1], kept[ids[at]] > 0  # a longer sequence is never more frequent
+        for step in range(1, steps if score else steps + 1, 2):
+            known = (kept > 0)[ids]
+            at = at[known[at - 1]]
+            context, frequent = ids[at - 1], known[at]  # a longer sequence is never more frequent
             ends, before = at[frequent], context[frequent]
             longer = mix64(keys[before] * _FACTOR + self.words[self.codes[ends]]) >> np.uint64(64 - self.corpus.key_bits)
             distinct, which = np.unique(longer, return_inverse=True)
@@ -165,11 +172,12 @@ class Batch:
                 return keys[asked], [np.bincount(of, x, len(keys))[asked] for x in (counts[mine], share, own, lower, counts[mine] * np.log(own / lower))]
             rests = np.zeros(len(keys))
             rests[asked] = self.answer(step + 1)
-            own = np.zeros(len(at))
-            own[frequent] = np.where(counts > 0, counts - DISCOUNT, 0)[which] / kept[before]
-            beneath = rests[context] > 0
+            beneath = (rests > 0)[context]
+            if weigh:
+                own = np.zeros(len(at))
+                own[frequent] = np.where(counts > 0, counts - DISCOUNT, 0)[which] / kept[before]
+                self.chances[at[beneath]] = own[beneath] + rests[context[beneath]] * self.chances[at[beneath]]
             at = at[beneath]
-            self.chances[at] = own[beneath] + rests[context[beneath]] * self.chances[at]
             ids = np.full(len(self.codes), len(distinct))  # a last entry stands for sequences that were not asked for
             ids[ends] = which
             keys, kept = np.append(distinct, np.uint64(0)), np.append(counts, 0)
@@ -186,7 +194,7 @@ class Batch:
         return pd.DataFrame(rows, columns=_names(_REQUEST))
 
     def scores(self, steps: int) -> pd.DataFrame:
-        self.follow(steps)
+        self.follow(steps, score=True)
         first = np.cumsum(self.lengths) - self.lengths
         per_token = ((self.counts > 0)[self.codes].astype(np.int64), np.log10(self.corpus.base(self.counts))[self.codes], np.log10(self.chances))
         known, base, score = (np.add.reduceat(x, first) for x in per_token)
@@ -254,12 +262,12 @@ def score_documents(docs: DataFrame, held_out: Column, longest_context: int = LO
     def ask(step: int, decide: Callable) -> int:
         nonlocal answers
         requests = per_batch(lambda batch: batch.requests(step, buckets), _REQUEST)
-        new = stored(requests.groupBy("bucket").applyInPandas(lambda rows: _answered(rows, step, decide), _ANSWER), f"tree-step-{step}")
-        answers = answers.unionByName(new)
-        return new.agg(F.coalesce(F.sum("found"), F.lit(0))).first()[0]
-
-    corpus = Corpus(tokens, learned, ask(0, frequent(1)))
-    steps = 1
-    while steps < 2 * longest_context and ask(steps, frequent(LEAST_COUNT)) and ask(steps + 1, states):
-        steps += 2
+        answers = add(requests.groupBy("bucket").applyInPandas(lambda rows: _answered(rows, step, decide), _ANSWER))
+        return answers.where(F.col("step") == step).agg(F.coalesce(F.sum("found"), F.lit(0))).first()[0]
+
+    with gathered_by(docs.sparkSession, "of_batch", "tree-answers") as add:
+        corpus = Corpus(tokens, learned, ask(0, frequent(1)))
+        steps = 1
+        while steps < 2 * longest_context and ask(steps, frequent(LEAST_COUNT)) and ask(steps + 1, states):
+            steps += 2
     return per_batch(lambda batch: batch.scores(steps), _SCORES)

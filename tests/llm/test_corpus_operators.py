@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from ledgerlake.llm import bpe, exact_dedup, licences, near_dedup, neighbours, packing, quality, records, repeats, suffix_tree, suffixes
 from ledgerlake.llm.jobs import every_nth, tokenizer_file
-from ledgerlake.llm.tables import stored
+from ledgerlake.llm.tables import gathered_by, stored, stored_by
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "pe", "ri", "so") for b in ("", "ta", "ve", "xo", "zu", "ña")]
 
@@ -345,3 +345,14 @@ def test_queries_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "nearest_in_block", limited)
     monkeypatch.setattr(neighbours, "BLOCK_ROWS", 50)
     assert len(whole) == 2000 and sorted(neighbours.nearest_neighbours(table, table).collect()) == sorted(whole)
+
+
+def test_rows_gathered_in_steps_stay_with_their_key(spark):
+    batches = stored_by(spark.range(20).selectExpr("id as batch"), "batch", "batches")
+    with gathered_by(spark, "of_batch", "answers") as add:
+        for step in range(3):
+            answers = add(spark.range(40).selectExpr("id % 20 as of_batch", f"{step} as step"))
+    count = lambda left, right: left.assign(n=len(right))
+    found = batches.groupBy("batch").cogroup(answers.groupBy("of_batch")).applyInPandas(count, "batch long, n long")
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, found.collect())) == [(i, 6) for i in range(20)]
